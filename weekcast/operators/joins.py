@@ -1,0 +1,22 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension side that is broadcast after a row-count check. Larger
+# sides are left to the planner (sort-merge join, with AQE splitting skew).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops reading once
+    the bound is passed, so it stays cheap even when the side is large.
+    Above the bound the frame is returned unhinted and Spark shuffles.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
