@@ -48,9 +48,20 @@ class FiscalWindow:
 
     def spine(self) -> F.Column:
         """A literal array of ``struct(ds, fiscal_week)`` to explode per series key."""
-        return F.array(
-            *[F.struct(F.lit(d).alias("ds"), F.lit(fw).alias("fiscal_week")) for d, fw in self.weeks]
+        items = ", ".join(
+            f"named_struct('ds', DATE'{d.isoformat()}', 'fiscal_week', {int(fw)})" for d, fw in self.weeks
         )
+        return F.expr(f"array({items})")
+
+    def positions(self, column: str = "ds") -> F.Column:
+        """1-based position of a week-start date within the window, null outside it."""
+        items = ", ".join(f"DATE'{d.isoformat()}', {i}" for i, (d, _) in enumerate(self.weeks, start=1))
+        return F.expr(f"map({items})")[F.col(column)].cast("int")
+
+    def fiscal_week_of(self, column: str = "ds") -> F.Column:
+        """Fiscal week of a week-start date of the window."""
+        items = ", ".join(f"DATE'{d.isoformat()}', {int(fw)}" for d, fw in self.weeks)
+        return F.expr(f"map({items})")[F.col(column)].cast("int")
 
     def date_key_filter(self, column: str = "date_key") -> F.Column:
         """A range predicate on the fact table's date key, pushed into the Parquet scan."""

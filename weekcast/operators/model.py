@@ -32,7 +32,6 @@ from pyspark.sql import types as T
 
 from weekcast.config import ForecastConfig
 from weekcast.operators.holidays import holiday_flags_exact
-from weekcast.operators.joins import broadcast_if_small
 
 MIN_ABS_SLOPE = 1e-6
 LOGIT_CLIP = (0.01, 0.99)
@@ -85,7 +84,7 @@ def _holiday_sum(effects: F.Column, names: F.Column) -> F.Column:
 def flag_dates(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Attach the sorted array of holiday names dated exactly on each row's ``ds``."""
     flags = holiday_flags_exact(rows.select("ds").distinct(), holidays)
-    return rows.join(broadcast_if_small(flags), "ds", "left").withColumn(
+    return rows.join(flags, "ds", "left").withColumn(
         "holidays", F.coalesce(F.col("holidays"), F.array().cast("array<string>"))
     ).drop("n_holidays")
 
@@ -106,21 +105,28 @@ def fit_closed_form(cleaned: DataFrame, holidays: DataFrame, key: str, config: F
     """
     w = Window.partitionBy(key)
     obs = flag_dates(cleaned.filter(F.col("y").isNotNull()).select(key, "ds", "y"), holidays)
-    obs = (
-        obs.withColumn("t0", F.min("ds").over(w))
-        .withColumn("t_span_days", F.datediff(F.max("ds").over(w), F.col("t0")))
-        .withColumn("n_obs", F.count(F.lit(1)).over(w).cast("int"))
-        .withColumn("_ymin", F.min("y").over(w))
-        .withColumn("_ymax", F.max("y").over(w))
-        .withColumn("floor", F.when(F.col("_ymin") < 0, F.lit(0.0)).otherwise(F.col("_ymin") * 0.8))
-        .withColumn("cap", F.col("_ymax") * 1.1)
-        .withColumn("_t", time_index(F.col("ds"), F.col("t0"), F.col("t_span_days")))
+    obs = obs.select(
+        "*",
+        F.min("ds").over(w).alias("t0"),
+        F.datediff(F.max("ds").over(w), F.min("ds").over(w)).alias("t_span_days"),
+        F.count(F.lit(1)).over(w).cast("int").alias("n_obs"),
+        F.min("y").over(w).alias("_ymin"),
+        F.max("y").over(w).alias("_ymax"),
+    )
+    obs = obs.select(
+        "*",
+        F.when(F.col("_ymin") < 0, F.lit(0.0)).otherwise(F.col("_ymin") * 0.8).alias("floor"),
+        (F.col("_ymax") * 1.1).alias("cap"),
+        time_index(F.col("ds"), F.col("t0"), F.col("t_span_days")).alias("_t"),
     )
     lo, hi = LOGIT_CLIP
     q = F.least(F.greatest(F.try_divide(F.col("y") - F.col("floor"), F.col("cap") - F.col("floor")), F.lit(lo)), F.lit(hi))
     obs = obs.withColumn("_logit", F.log(q / (F.lit(1.0) - q)))
-    k_raw = F.regr_slope("_logit", "_t").over(w)
-    obs = obs.withColumn("_kraw", k_raw).withColumn("_b", F.regr_intercept("_logit", "_t").over(w))
+    obs = obs.select(
+        "*",
+        F.regr_slope("_logit", "_t").over(w).alias("_kraw"),
+        F.regr_intercept("_logit", "_t").over(w).alias("_b"),
+    )
     k = (
         F.when(F.abs(F.col("_kraw")) >= MIN_ABS_SLOPE, F.col("_kraw"))
         .when(F.col("_kraw") < 0, F.lit(-MIN_ABS_SLOPE))
@@ -130,11 +136,10 @@ def fit_closed_form(cleaned: DataFrame, holidays: DataFrame, key: str, config: F
     trend = trend_expr(F.col("_t"), F.col("floor"), F.col("cap"), F.col("k"), F.col("m"))
     obs = obs.withColumn("_r", F.col("y") - trend)
     coefs = []
-    for n, (c, s) in enumerate(fourier_terms(F.col("ds"), config), start=1):
-        for name, x in ((f"_a{n}", c), (f"_b{n}", s)):
-            obs = obs.withColumn(name, F.try_divide(F.sum(F.col("_r") * x).over(w), F.sum(x * x).over(w)))
-            coefs.append(name)
-    obs = obs.withColumn("fourier", F.array(*[F.col(c) for c in coefs]))
+    for c, s in fourier_terms(F.col("ds"), config):
+        for x in (c, s):
+            coefs.append(F.try_divide(F.sum(F.col("_r") * x).over(w), F.sum(x * x).over(w)))
+    obs = obs.withColumn("fourier", F.array(*coefs))
     obs = obs.withColumn("_e", F.col("_r") - yearly_expr(F.col("fourier"), F.col("ds"), config))
 
     per_name = (
@@ -149,7 +154,8 @@ def fit_closed_form(cleaned: DataFrame, holidays: DataFrame, key: str, config: F
         "holiday_effects",
         F.coalesce(F.col("holiday_effects"), F.create_map().cast("map<string,double>")),
     )
-    resid = F.col("_e") - _holiday_sum(F.col("holiday_effects"), F.col("holidays"))
+    base = base.withColumn("_resid", F.col("_e") - _holiday_sum(F.col("holiday_effects"), F.col("holidays")))
+    resid = F.col("_resid")
     return base.groupBy(key).agg(
         F.first("n_obs").alias("n_obs"),
         F.first("t0").alias("t0"),

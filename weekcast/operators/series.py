@@ -22,9 +22,6 @@ LEVELS = {
     "dept": ("dept_code", "dept_name"),
 }
 
-# one row per day: a calendar covering 200 years is still tiny
-MAX_CALENDAR_DAYS = 366 * 200
-
 
 def level_columns(level: str) -> tuple[str, str]:
     try:
@@ -40,11 +37,17 @@ def at_level(products: DataFrame, level: str) -> DataFrame:
 
 
 def calendar_days(calendar: DataFrame, window: FiscalWindow | None = None) -> DataFrame:
-    """Days of the calendar (all, or those of ``window``) behind a size-checked broadcast."""
+    """Days of the calendar (all, or those of ``window``).
+
+    The calendar has one row per day, so the planner's size-checked
+    broadcast (``spark.sql.autoBroadcastJoinThreshold``, re-checked at run
+    time by adaptive execution) ships it to every fact task; a calendar too
+    large for that falls back to a shuffle join.
+    """
     days = day_weeks(calendar)
     if window is not None:
         days = days.filter(F.col("fiscal_week").between(window.start, window.end))
-    return broadcast_if_small(days, MAX_CALENDAR_DAYS)
+    return days
 
 
 def sale_facts(

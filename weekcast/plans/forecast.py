@@ -67,9 +67,7 @@ class ForecastRun:
     def holdout_actuals(self, keys: DataFrame | None = None) -> DataFrame:
         """Holdout weeks with ``week_no`` 1..n by date; zeros stay real zeros."""
         raw = self.raw_series(self.holdout_window, keys)
-        index = {d: i for i, d in enumerate(self.holdout_window.week_starts, start=1)}
-        mapping = F.create_map(*[x for d, i in index.items() for x in (F.lit(d), F.lit(i))])
-        return raw.withColumn("week_no", mapping[F.col("ds")].cast("int"))
+        return raw.withColumn("week_no", self.holdout_window.positions("ds"))
 
     def history(self, keys: DataFrame | None = None) -> DataFrame:
         return cleaning.history_counts(self.training_raw(keys), self.key)
@@ -134,7 +132,8 @@ class ForecastRun:
     def report(self, keys: DataFrame | None = None, method: str = "map",
                label_col: str | None = None) -> tuple[DataFrame, DataFrame]:
         """The annual report and the fitted models for ``keys`` (all keys when None)."""
-        cleaned = self.training(keys)
+        cleaned = checkpointed(self.training(keys))
+        keys = cleaned.select(self.key).distinct()
         models = self.fit(cleaned, method)
         bounds = self.bounds(cleaned)
         actuals = self.holdout_actuals(keys)
