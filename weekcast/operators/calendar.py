@@ -70,6 +70,20 @@ class FiscalWindow:
         return F.col(column).between(self.date_key_lo, self.date_key_hi)
 
 
+def calendar_weeks(calendar: DataFrame) -> list:
+    """All weeks of the calendar, in date order (a few hundred rows, read once per run)."""
+    return fiscal_weeks(calendar).orderBy("week_begin").collect()
+
+
+def window_of(weeks: list, start: int, end: int) -> FiscalWindow:
+    """The window of fiscal weeks ``start`` to ``end`` (inclusive) from collected weeks."""
+    rows = [r for r in weeks if start <= r["fiscal_week"] <= end]
+    weeks_ = tuple((r["week_begin"], r["fiscal_week"]) for r in rows)
+    lo = min((r["date_key_lo"] for r in rows), default=None)
+    hi = max((r["date_key_hi"] for r in rows), default=None)
+    return FiscalWindow(start, end, weeks_, lo, hi)
+
+
 def fiscal_window(calendar: DataFrame, start: int, end: int) -> FiscalWindow:
     """Read the weeks of fiscal weeks ``start`` to ``end`` (inclusive) from the calendar."""
     rows = (

@@ -265,16 +265,37 @@ MAP_MODEL_SCHEMA = T.StructType(
 )
 
 
-def fit_map(cleaned: DataFrame, holidays: DataFrame, key: str, config: ForecastConfig) -> DataFrame:
+# series fitted per task: about 0.1 s each, so a task runs for tens of seconds
+SERIES_PER_TASK = 200
+
+
+def fit_partitions(cleaned: DataFrame, key: str) -> int:
+    """Number of fit tasks: one per ``SERIES_PER_TASK`` series, at least the default parallelism.
+
+    The series table is small in bytes but expensive in compute, so the
+    size-based partition coalescing of adaptive execution would put every
+    fit into one task; an explicit count keeps the fits spread out.
+    """
+    spark = cleaned.sparkSession
+    n_series = cleaned.select(key).distinct().count()
+    base = max(spark.sparkContext.defaultParallelism, 1)
+    return max(base, -(-n_series // SERIES_PER_TASK))
+
+
+def fit_map(cleaned: DataFrame, holidays: DataFrame, key: str, config: ForecastConfig,
+            partitions: int | None = None) -> DataFrame:
     """Maximum a posteriori fit of the full model, one grouped NumPy solve per key.
 
     Each group holds one series (at most the training length in rows), so
     no group grows with the data. A series whose fit is not finite gets
-    ``status = 'failed'`` instead of failing the job.
+    ``status = 'failed'`` instead of failing the job. ``cleaned`` should be
+    materialised (it is counted to size the fit tasks).
     """
     from weekcast.operators.posterior import fit_group
 
+    n = partitions or fit_partitions(cleaned, key)
     obs = flag_dates(cleaned.filter(F.col("y").isNotNull()).select(key, "ds", "y"), holidays)
+    obs = obs.repartition(n, key)
     key_type = cleaned.schema[key].dataType
     schema = T.StructType([T.StructField(key, key_type)] + MAP_MODEL_SCHEMA.fields)
     settings = {

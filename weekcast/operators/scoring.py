@@ -39,6 +39,10 @@ def pair_steps(predicted: DataFrame, actuals: DataFrame, key: str) -> DataFrame:
     )
 
 
-def lower_median(values: F.Column) -> F.Column:
-    """The lower median: the smallest value with at least half of the values at or below it."""
-    return F.percentile_disc(values, 0.5)
+def lower_median(column: str) -> F.Column:
+    """The lower median: the smallest value with at least half of the values at or below it.
+
+    Exact; the aggregate keeps one count per distinct value, which stays
+    small for whole-number percent errors.
+    """
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})")

@@ -10,7 +10,6 @@ from weekcast.functions.columns import utc_date
 from weekcast.operators import analytics as an
 from weekcast.operators import calendar as cal
 from weekcast.operators import series
-from weekcast.operators.joins import broadcast_if_small
 from weekcast.session import run_dir
 from weekcast.sources.tables import load_tables
 
@@ -240,7 +239,7 @@ def load_sales_feed(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     t = load_tables(spark, tables_dir)
     days = t.calendar.select("date_key", "fiscal_week", "week_begin", F.lit(True).alias("_day"))
-    items = broadcast_if_small(t.products.select("item_key", "sku", F.lit(True).alias("_item")))
+    items = t.products.select("item_key", "sku", F.lit(True).alias("_item"))
     checked = t.sales.join(days, "date_key", "left").join(items, "item_key", "left")
     reason = (
         F.when(F.col("_day").isNull(), F.lit("unknown_date"))

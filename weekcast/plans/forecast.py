@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weekcast.config import DEFAULT, ForecastConfig
 from weekcast.functions.columns import clean_label
 from weekcast.operators import cleaning, model, report, requests, scoring, series
-from weekcast.operators.calendar import FiscalWindow, fiscal_window
+from weekcast.operators.calendar import FiscalWindow, calendar_weeks, window_of
 from weekcast.session import checkpointed
 from weekcast.sources.tables import RetailTables
 
@@ -31,13 +31,17 @@ class ForecastRun:
         self.key, self.name_col = series.level_columns(level)
 
     # ------------------------------------------------------------ windows
+    @cached_property
+    def calendar_weeks(self) -> list:
+        return calendar_weeks(self.tables.calendar)
+
     @cached_property
     def train_window(self) -> FiscalWindow:
-        return fiscal_window(self.tables.calendar, self.config.train_start, self.config.train_end)
+        return window_of(self.calendar_weeks, self.config.train_start, self.config.train_end)
 
     @cached_property
     def holdout_window(self) -> FiscalWindow:
-        return fiscal_window(self.tables.calendar, self.config.holdout_start, self.config.holdout_end)
+        return window_of(self.calendar_weeks, self.config.holdout_start, self.config.holdout_end)
 
     @property
     def last_train_week(self):
@@ -96,7 +100,7 @@ class ForecastRun:
             fitted = model.fit_map(cleaned, holidays, self.key, self.config)
         else:
             raise ValueError(f"unknown fit method {method!r}")
-        return checkpointed(fitted)
+        return checkpointed(fitted, f"models_{method}")
 
     @staticmethod
     def usable(models: DataFrame) -> DataFrame:
@@ -132,7 +136,7 @@ class ForecastRun:
     def report(self, keys: DataFrame | None = None, method: str = "map",
                label_col: str | None = None) -> tuple[DataFrame, DataFrame]:
         """The annual report and the fitted models for ``keys`` (all keys when None)."""
-        cleaned = checkpointed(self.training(keys))
+        cleaned = checkpointed(self.training(keys), "training_series")
         keys = cleaned.select(self.key).distinct()
         models = self.fit(cleaned, method)
         bounds = self.bounds(cleaned)

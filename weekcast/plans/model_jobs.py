@@ -114,7 +114,7 @@ def seasonal_naive_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximum a posteriori fit of every forecastable SKU, fitted in parallel per series."""
     run = _run(spark, tables_dir)
-    return run.fit(run.training(), "map").select(*MAP_COLUMNS)
+    return run.fit(checkpointed(run.training()), "map").select(*MAP_COLUMNS)
 
 
 def holdout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def accuracy_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("dept_code")
         .agg(
             F.count(F.lit(1)).alias("skus"),
-            scoring.lower_median(err).cast("bigint").alias("median_error"),
+            scoring.lower_median("percent_error").cast("bigint").alias("median_error"),
             F.try_divide(F.count_if(err <= 30).cast("double"), F.count(err).cast("double")).alias("share_within_30"),
             F.count_if(err.isNull()).alias("failed"),
         )
@@ -230,7 +230,7 @@ def changepoint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     the logistic exponent before and after it.
     """
     run = _run(spark, tables_dir)
-    models = run.usable(run.fit(run.training(), "map"))
+    models = run.usable(run.fit(checkpointed(run.training()), "map"))
     cps = models.select(
         "sku", "k", "t0", "t_span_days",
         F.posexplode(F.arrays_zip(F.col("changepoints").alias("s"), F.col("deltas").alias("delta"))).alias("idx", "cp"),

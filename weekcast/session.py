@@ -42,12 +42,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and cut its lineage.
+def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and return it read back.
 
-    Used where one expensive result (such as fitted models) feeds several
-    consumers: it is computed once and a lost executor re-reads it instead of
-    recomputing the whole plan.
+    Used where one expensive result (the cleaned series, fitted models) feeds
+    several consumers: it is computed once, its lineage is cut, a lost
+    executor re-reads it instead of recomputing the plan, and the planner
+    sees its real size.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
