@@ -291,8 +291,13 @@ def fit_map(cleaned: DataFrame, holidays: DataFrame, key: str, config: ForecastC
     ``status = 'failed'`` instead of failing the job. ``cleaned`` should be
     materialised (it is counted to size the fit tasks).
     """
-    from weekcast.operators.posterior import fit_group
+    from pyspark import cloudpickle
 
+    from weekcast.operators import posterior
+
+    # ship the solver with the task so Python workers need not import this package
+    cloudpickle.register_pickle_by_value(posterior)
+    fit_group = posterior.fit_group
     n = partitions or fit_partitions(cleaned, key)
     obs = flag_dates(cleaned.filter(F.col("y").isNotNull()).select(key, "ds", "y"), holidays)
     obs = obs.repartition(n, key)

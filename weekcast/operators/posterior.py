@@ -193,8 +193,8 @@ def _failed(key_name, key_value, n_obs) -> pd.DataFrame:
     )
 
 
-def fit_series(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings: dict) -> dict:
-    """Fit one series given days since 1970-01-01, values and holiday names per week."""
+def build_problem(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings: dict):
+    """The scaled problem of one series and what is needed to map it back to ``y`` units."""
     order = np.argsort(days)
     days, y = days[order], y[order]
     holiday_lists = [holiday_lists[i] for i in order]
@@ -206,8 +206,6 @@ def fit_series(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings: d
     floor = 0.0 if y_min < 0 else 0.8 * y_min
     cap = 1.1 * y_max
     scale = float(np.max(np.abs(y - floor))) or 1.0
-    ys = (y - floor) / scale
-    C = (cap - floor) / scale
 
     N, P = settings["fourier_order"], settings["year_days"]
     cols = []
@@ -220,35 +218,49 @@ def fit_series(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings: d
     X = np.column_stack(cols) if cols else np.zeros((n, 0))
     s = changepoint_grid(t, settings["n_changepoints"], settings["changepoint_range"])
     A = np.maximum(0.0, t[:, None] - s[None, :]) if len(s) else np.zeros((n, 0))
+    prob = SeriesProblem(t, (y - floor) / scale, (cap - floor) / scale, A, X)
+    meta = {"t0": t0, "span": span, "floor": floor, "cap": cap, "scale": scale, "names": names,
+            "changepoints": s, "fourier_order": N}
+    return prob, meta
 
-    prob = SeriesProblem(t, ys, C, A, X)
+
+def solve_problem(prob: SeriesProblem) -> tuple[np.ndarray, float, float, float]:
+    """Best start, then the staged solve; returns parameters, sigma, objective and start objective."""
     best = None
     for p in _start_points(prob):
         obj = prob.objective(p, prob.best_sigma(p), SMOOTHING_STAGES[-1])
         if np.isfinite(obj) and (best is None or obj < best[1]):
             best = (p, obj)
-    p = best[0]
-    sigma, obj = prob.best_sigma(p), best[1]
+    p, start_obj = best
+    sigma, obj = prob.best_sigma(p), start_obj
     for eps in SMOOTHING_STAGES:
         p, sigma, obj = prob.solve(p, eps)
+    return p, sigma, obj, start_obj
+
+
+def fit_series(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings: dict) -> dict:
+    """Fit one series given days since 1970-01-01, values and holiday names per week."""
+    prob, meta = build_problem(days, y, holiday_lists, settings)
+    p, sigma, obj, _ = solve_problem(prob)
     k, m, delta, beta = prob.split(p)
+    N, scale = meta["fourier_order"], meta["scale"]
     fourier = beta[: 2 * N] * scale
     effects = beta[2 * N :] * scale
     values = np.concatenate([[k, m, sigma], delta, fourier, effects])
-    ok = bool(np.all(np.isfinite(values))) and np.isfinite(obj) and cap > floor
+    ok = bool(np.all(np.isfinite(values))) and np.isfinite(obj) and meta["cap"] > meta["floor"]
     return {
         "status": "ok" if ok else "failed",
-        "n_obs": n,
-        "t0": EPOCH + dt.timedelta(days=t0),
-        "t_span_days": span,
-        "floor": floor,
-        "cap": cap,
+        "n_obs": prob.n,
+        "t0": EPOCH + dt.timedelta(days=meta["t0"]),
+        "t_span_days": meta["span"],
+        "floor": meta["floor"],
+        "cap": meta["cap"],
         "k": float(k),
         "m": float(m),
-        "changepoints": [float(v) for v in s],
+        "changepoints": [float(v) for v in meta["changepoints"]],
         "deltas": [float(v) for v in delta],
         "fourier": [float(v) for v in fourier],
-        "holiday_effects": {name: float(v) for name, v in zip(names, effects)},
+        "holiday_effects": {name: float(v) for name, v in zip(meta["names"], effects)},
         "sigma": float(sigma * scale),
         "log_posterior": float(-obj),
     }
