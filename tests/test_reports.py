@@ -76,3 +76,21 @@ def test_resume_lines_exclude_finished_skus(spark, small_dir):
     assert left.filter(F.col("sku").isin(list(finished))).count() == 0
     positions = left.groupBy("batch_name").agg(F.max("position").alias("p"), F.count(F.lit(1)).alias("n")).collect()
     assert all(r["p"] == r["n"] for r in positions)
+
+
+def test_request_file_keeps_order_repeats_and_raw_text(spark, scratch_dir):
+    from weekcast.operators.requests import parse_requests
+    from weekcast.sources.external import read_request_file
+
+    path = os.path.join(scratch_dir, "requests.csv")
+    # an uploaded list made up for the test, with padding, a spreadsheet float and junk
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("SKU\n200000004\n 200000017  \n200000004\n200000006.0\nN/A\n\n")
+    reqs = read_request_file(spark, path, batch_name="upload-1")
+    rows = reqs.orderBy("request_id").collect()
+    assert [r["line_no"] for r in rows] == list(range(1, len(rows) + 1))
+    assert [r["sku_raw"] for r in rows][:5] == ["200000004", " 200000017  ", "200000004", "200000006.0", "N/A"]
+    products = spark.createDataFrame([(1, 200000004), (2, 200000017)], "item_key bigint, sku bigint")
+    parsed = parse_requests(reqs, products, batch_limit=500).orderBy("request_id").collect()
+    assert [r["status"] for r in parsed][:5] == ["ok", "ok", "ok", "unknown", "invalid"]
+    assert [r["repeat"] for r in parsed][:3] == [False, False, True]

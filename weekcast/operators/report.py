@@ -52,13 +52,11 @@ def previous_rows(previous: DataFrame, key: str = "sku", label: str = "sku_descr
         key, label, "percent_error",
         *[F.col(f"w{i:02d}").alias(str(i)) for i in range(1, 53)],
     )
-    total = F.aggregate(
-        F.array(*[F.col(c) for c in WEEK_COLUMNS]), F.lit(0.0),
-        lambda acc, v: acc + F.coalesce(v, F.lit(0.0)),
+    best = Window.partitionBy(key).orderBy(
+        F.col("_total").desc_nulls_last(), F.col("percent_error").asc_nulls_last()
     )
-    best = Window.partitionBy(key).orderBy(F.col("_total").desc(), F.col("percent_error").asc_nulls_last())
     return (
-        renamed.withColumn("_total", total)
+        renamed.withColumn("_total", week_total(WEEK_COLUMNS))
         .withColumn("_rn", F.row_number().over(best))
         .filter(F.col("_rn") == 1)
         .drop("_rn")

@@ -393,6 +393,129 @@ WEEKLY_UNITS_WIDE = _with(FACTS, _series("sku", 201801, 201852)) + "\nSELECT key
 ) + "\nFROM series GROUP BY key"
 
 
+# ---------------------------------------------------------------- closed-form model
+
+
+def _angle(n: int) -> str:
+    """``2 pi n / 365.25`` as an exact double literal."""
+    import math
+
+    return f"CAST('{2.0 * math.pi * n / 365.25!r}' AS DOUBLE)"
+
+
+def _fourier_fit() -> str:
+    cols = []
+    for n in range(1, 11):
+        for fn, tag in (("cos", "a"), ("sin", "b")):
+            x = f"{fn}(CAST(ds - DATE '1970-01-01' AS DOUBLE) * {_angle(n)})"
+            cols.append(f"sum(r * {x}) / nullif(sum({x} * {x}), 0) AS {tag}{n}")
+    return ",\n         ".join(cols)
+
+
+def _yearly(prefix: str = "") -> str:
+    terms = []
+    for n in range(1, 11):
+        d = f"CAST({prefix}ds - DATE '1970-01-01' AS DOUBLE) * {_angle(n)}"
+        terms.append(f"a{n} * cos({d}) + b{n} * sin({d})")
+    return " + ".join(terms)
+
+
+def _closed_form(keys_sql: str | None = None) -> str:
+    """CTEs fitting the closed-form model of every cleaned series (optionally restricted)."""
+    source = "cleaned" if keys_sql is None else f"(SELECT * FROM cleaned WHERE key IN ({keys_sql}))"
+    return f"""obs AS (SELECT key, ds, y FROM {source} WHERE y IS NOT NULL),
+hol AS (SELECT DISTINCT holiday, ds FROM holiday_dates),
+fit_base AS (
+  SELECT key, min(ds) AS t0, CAST(max(ds) - min(ds) AS DOUBLE) AS span, min(y) AS y_min, max(y) AS y_max
+  FROM obs GROUP BY key),
+fit_bounds AS (
+  SELECT *, CASE WHEN y_min < 0 THEN 0.0 ELSE y_min * 0.8 END AS fit_floor, y_max * 1.1 AS fit_cap,
+         CASE WHEN y_min < 0 THEN 0.0 ELSE y_min * 0.8 END AS bt_floor, y_max * 1.2 AS bt_cap,
+         y_min * 0.8 AS fc_floor, y_max * 1.1 AS fc_cap
+  FROM fit_base),
+o1 AS (
+  SELECT o.key, o.ds, o.y, CAST(o.ds - b.t0 AS DOUBLE) / b.span AS t,
+         least(greatest((o.y - b.fit_floor) / nullif(b.fit_cap - b.fit_floor, 0), 0.01), 0.99) AS q
+  FROM obs o JOIN fit_bounds b USING (key)),
+reg AS (SELECT key, regr_slope(ln(q / (1.0 - q)), t) AS kraw, regr_intercept(ln(q / (1.0 - q)), t) AS b
+        FROM o1 GROUP BY key),
+km AS (
+  SELECT key, k, -b / k AS m FROM (
+    SELECT key, b, CASE WHEN abs(kraw) >= 1e-6 THEN kraw WHEN kraw < 0 THEN -1e-6 ELSE 1e-6 END AS k FROM reg)),
+resid AS (
+  SELECT o1.key, o1.ds,
+         o1.y - (f.fit_floor + (f.fit_cap - f.fit_floor) / (1.0 + exp(-(km.k * (o1.t - km.m))))) AS r
+  FROM o1 JOIN km USING (key) JOIN fit_bounds f USING (key)),
+fourier AS (
+  SELECT key,
+         {_fourier_fit()}
+  FROM resid GROUP BY key),
+rem AS (SELECT resid.key, resid.ds, r - ({_yearly('resid.')}) AS e FROM resid JOIN fourier USING (key)),
+effects AS (SELECT rem.key, hol.holiday, avg(rem.e) AS effect FROM rem JOIN hol USING (ds) GROUP BY ALL),
+models AS (SELECT * FROM fit_bounds JOIN km USING (key) JOIN fourier USING (key))"""
+
+
+def _predict(bound: str, steps_sql: str) -> str:
+    """``pred(key, ds, step, yhat)`` for the dates in ``steps_sql`` with the ``bound`` stage bounds."""
+    return f"""dates AS ({steps_sql}),
+pred AS (
+  SELECT d.key, d.ds, d.step,
+         m.{bound}_floor + (m.{bound}_cap - m.{bound}_floor)
+           / (1.0 + exp(-(m.k * (CAST(d.ds - m.t0 AS DOUBLE) / m.span - m.m))))
+         + ({_yearly('d.')})
+         + coalesce((SELECT sum(e.effect) FROM effects e JOIN hol h ON h.holiday = e.holiday
+                     WHERE e.key = d.key AND h.ds = d.ds), 0.0) AS yhat
+  FROM dates d JOIN models m USING (key))"""
+
+
+_LAST_WEEK = "(SELECT max(ds) FROM series_weeks)"
+_HISTORY_AND_FUTURE = f"""
+  SELECT key, ds, CAST((ds - {_LAST_WEEK}) / 7 AS INTEGER) AS step FROM cleaned
+  UNION ALL
+  SELECT k.key, CAST({_LAST_WEEK} + INTERVAL (7 * s.step) DAY AS DATE), CAST(s.step AS INTEGER)
+  FROM (SELECT DISTINCT key FROM models) k CROSS JOIN range(1, 79) s(step)"""
+_HOLDOUT_STEPS = f"""
+  SELECT k.key, CAST({_LAST_WEEK} + INTERVAL (7 * s.step) DAY AS DATE) AS ds, CAST(s.step AS INTEGER) AS step
+  FROM (SELECT DISTINCT key FROM models) k CROSS JOIN range(1, 23) s(step)"""
+
+PREDICT_CLOSED_FORM = _with(FACTS, TRAIN_SERIES, _cleaned(), _closed_form(),
+                            _predict("fc", _HISTORY_AND_FUTURE)) + """
+SELECT key AS sku, ds, step, yhat FROM pred"""
+
+_SCORE = """scored AS (
+  SELECT p.key,
+         CAST(round_even(100 * avg(abs((p.yhat - h.y) / nullif(p.yhat, 0))), 0) AS BIGINT) AS percent_error,
+         CAST(round_even(100 * avg(abs((p.yhat - h.y) / nullif(h.y, 0))), 0) AS BIGINT) AS percent_error_actual
+  FROM pred p JOIN (SELECT key, y, CAST(row_number() OVER (PARTITION BY key ORDER BY ds) AS INTEGER) AS week_no
+                    FROM holdout) h ON h.key = p.key AND h.week_no = p.step
+  GROUP BY p.key)"""
+
+BACKTEST_CLOSED_FORM = _with(FACTS, TRAIN_SERIES, HOLDOUT_SERIES, _cleaned(), _closed_form(),
+                             _predict("bt", _HOLDOUT_STEPS), _SCORE) + """
+SELECT m.key AS sku, s.percent_error, s.percent_error_actual
+FROM (SELECT DISTINCT key FROM models) m LEFT JOIN scored s USING (key)"""
+
+def _report_closed_form() -> str:
+    cols = ", ".join(f'max(f.yhat) FILTER (WHERE f.step = {26 + w}) AS "{w}"' for w in range(1, 53))
+    return _with(
+        FACTS, TRAIN_SERIES, HOLDOUT_SERIES, REQUESTS, _cleaned(), _closed_form("SELECT key FROM requested"),
+        _predict("bt", _HOLDOUT_STEPS), _SCORE,
+        _predict("fc", _HISTORY_AND_FUTURE).replace("dates AS (", "fc_dates AS (", 1)
+        .replace("pred AS (", "fc_pred AS (", 1).replace("FROM dates d", "FROM fc_dates d"),
+        """labels AS (SELECT sku AS key, regexp_replace(min(sku_description), '[^a-zA-Z0-9]+', ' ', 'g') AS label
+  FROM products GROUP BY sku)""",
+    ) + f"""
+SELECT m.key AS sku, l.label AS sku_description, s.percent_error, {cols}
+FROM (SELECT DISTINCT key FROM models) m
+JOIN fc_pred f ON f.key = m.key
+LEFT JOIN scored s ON s.key = m.key
+LEFT JOIN labels l ON l.key = m.key
+GROUP BY m.key, l.label, s.percent_error"""
+
+
+REPORT_CLOSED_FORM = _report_closed_form()
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL computing the same table."""
     return {
@@ -435,4 +558,7 @@ def reference_sql() -> dict[str, str]:
         "streaming_on_time_weekly_units": STREAMING_ON_TIME_WEEKLY_UNITS,
         "streaming_feed_dedup": STREAMING_FEED_DEDUP,
         "load_sales_feed": LOAD_SALES_FEED,
+        "predict_closed_form": PREDICT_CLOSED_FORM,
+        "backtest_closed_form": BACKTEST_CLOSED_FORM,
+        "report_closed_form": REPORT_CLOSED_FORM,
     }
