@@ -13,7 +13,7 @@ whole level into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT
@@ -35,20 +35,20 @@ def split_down(children: DataFrame, parents: DataFrame) -> DataFrame:
 
     ``children``: ``(key, parent, report_week, base)``; ``parents``:
     ``(parent, report_week, reconciled)``. Children of a parent without a
-    forecast keep their own.
+    forecast keep their own. The shares come from a grouped sum joined back,
+    so a parent with very many children never needs them in one task.
     """
-    by_parent = Window.partitionBy("parent", "report_week")
     positive = F.greatest(F.col("base"), F.lit(0.0))
-    shares = children.select(
-        "*",
-        F.sum(positive).over(by_parent).alias("_pos_total"),
-        F.count(F.lit(1)).over(by_parent).alias("_n"),
-    ).withColumn(
-        "_share",
-        F.when(F.col("_pos_total") > 0, positive / F.col("_pos_total")).otherwise(F.lit(1.0) / F.col("_n")),
+    totals = children.groupBy("parent", "report_week").agg(
+        F.sum(positive).alias("_pos_total"), F.count(F.lit(1)).alias("_n")
+    )
+    share = F.when(F.col("_pos_total") > 0, positive / F.col("_pos_total")).otherwise(F.lit(1.0) / F.col("_n"))
+    joined = (
+        children.join(totals, ["parent", "report_week"])
+        .withColumn("_share", share)
+        .join(parents.select("parent", "report_week", F.col("reconciled").alias("_parent")),
+              ["parent", "report_week"], "left")
     )
-    joined = shares.join(parents.select("parent", "report_week", F.col("reconciled").alias("_parent")),
-                         ["parent", "report_week"], "left")
     return joined.select(
         "key", "parent", "report_week", "base",
         F.coalesce(F.col("_share") * F.col("_parent"), F.col("base")).alias("reconciled"),

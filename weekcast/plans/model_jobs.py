@@ -222,12 +222,13 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_err.join(base_err, "sku", "left").select("sku", "model_error", "baseline_error", winner.alias("winner"))
 
 
-def changepoint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every fitted SKU: where its trend changed rate and by how much.
+def changepoint_summary(spark: SparkSession, tables_dir: str, material: float = 1e-3) -> DataFrame:
+    """For every fitted SKU: where its trend could change rate, and by how much it did.
 
-    One row per changepoint with a non-negligible change: its position in
-    scaled time and as a date, the change ``delta`` and the growth rate of
-    the logistic exponent before and after it.
+    One row per changepoint: its position in scaled time and as a date, the
+    change ``delta`` of the logistic growth rate, the rate before and after
+    it, and ``material`` when ``|delta|`` reaches ``material``. The sparse
+    prior on the changes sets most of them to zero.
     """
     run = _run(spark, tables_dir)
     models = run.usable(run.fit(checkpointed(run.training()), "map"))
@@ -246,8 +247,8 @@ def changepoint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("cp.delta").alias("delta"),
             (F.col("rate_after") - F.col("cp.delta")).alias("rate_before"),
             "rate_after",
+            (F.abs(F.col("cp.delta")) >= material).alias("material"),
         )
-        .filter(F.abs(F.col("delta")) > 1e-6)
     )
 
 
