@@ -137,3 +137,18 @@ def test_report_steps_follow_horizon(spark):
                                       F.col("id").cast("double").alias("yhat"))
     row = pivot_weeks(steps, "key", config).collect()[0]
     assert (row["1"], row["52"]) == (27.0, 78.0)
+
+
+def test_block_positions_equal_row_numbers(spark):
+    from pyspark.sql import Window
+
+    from weekcast.operators.ranking import position_in_group
+
+    # one hot group holding most rows, line numbers with gaps and a tie
+    rows = [("hot", n, n) for n in range(1, 200, 2)] + [("hot", 7, 1000), ("cold", 5, 2000), ("cold", 1, 2001)]
+    df = spark.createDataFrame(rows, "g string, line int, id long")
+    got = position_in_group(df, ["g"], "line", "id", block=8)
+    want = df.withColumn("want", F.row_number().over(Window.partitionBy("g").orderBy("line", "id")))
+    joined = got.join(want, ["g", "line", "id"])
+    assert joined.count() == len(rows)
+    assert joined.filter(F.col("position") != F.col("want")).count() == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.config import ForecastConfig
@@ -45,22 +45,21 @@ def assemble_report(labels: DataFrame, errors: DataFrame, wide: DataFrame, key:
 def previous_rows(previous: DataFrame, key: str = "sku", label: str = "sku_description") -> DataFrame:
     """An earlier run's report in the report layout, one row per key.
 
-    Week columns ``w01..w52`` become ``1..52``; a key written twice keeps the
-    row with the largest week total.
+    Week columns ``w01..w52`` become ``1..52``; a key written more than once
+    keeps the row with the largest week total (then the smallest error).
+    ``max_by`` combines map-side, so a key repeated on many rows is cheap.
     """
     renamed = previous.select(
         key, label, "percent_error",
         *[F.col(f"w{i:02d}").alias(str(i)) for i in range(1, 53)],
+    ).withColumn("_total", week_total(WEEK_COLUMNS))
+    rank = F.struct(
+        F.coalesce(F.col("_total"), F.lit(float("-inf"))).alias("t"),
+        (-F.coalesce(F.col("percent_error"), F.lit(2**62))).alias("e"),
     )
-    best = Window.partitionBy(key).orderBy(
-        F.col("_total").desc_nulls_last(), F.col("percent_error").asc_nulls_last()
-    )
-    return (
-        renamed.withColumn("_total", week_total(WEEK_COLUMNS))
-        .withColumn("_rn", F.row_number().over(best))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    payload = F.struct(*[F.col(c) for c in renamed.columns if c != key])
+    best = renamed.groupBy(key).agg(F.max_by(payload, rank).alias("_row"))
+    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in renamed.columns if c != key])
 
 
 def append_report(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -7,10 +7,11 @@ order the lines were uploaded, with repeated and unusable lines kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.functions.columns import parse_sku
+from weekcast.operators.ranking import position_in_group
 
 
 def parse_requests(requests: DataFrame, products: DataFrame, batch_limit: int | None) -> DataFrame:
@@ -20,29 +21,33 @@ def parse_requests(requests: DataFrame, products: DataFrame, batch_limit: int |
     ``unknown`` for a parsed SKU missing from products, ``invalid``
     otherwise), ``repeat`` (an earlier line of the batch has the same SKU)
     and ``in_batch_limit`` (among the first ``batch_limit`` lines of its batch
-    by line number; every line when the limit is None).
+    by line number; every line when the limit is None). Line ranks and first
+    occurrences come from block-wise ranks and grouped minimums, so one huge
+    batch or one SKU repeated on most lines is never handled by one task.
     """
     known = products.select(F.col("sku").alias("_known_sku")).distinct()
-    by_line = Window.partitionBy("batch_name").orderBy("line_no", "request_id")
-    same_sku = Window.partitionBy("batch_name", "sku")
     parsed = requests.withColumn("sku", parse_sku("sku_raw"))
-    limit_flag = (
-        F.lit(True) if batch_limit is None else F.row_number().over(by_line) <= F.lit(batch_limit)
+    first_line = (
+        parsed.filter(F.col("sku").isNotNull())
+        .groupBy("batch_name", "sku")
+        .agg(F.min("line_no").alias("_first_line"))
     )
+    if batch_limit is None:
+        ranked = parsed.withColumn("in_batch_limit", F.lit(True))
+    else:
+        ranked = position_in_group(parsed, ["batch_name"], "line_no", "request_id", "_line_rank")
+        ranked = ranked.withColumn("in_batch_limit", F.col("_line_rank") <= F.lit(batch_limit)).drop("_line_rank")
     return (
-        parsed.join(known, parsed["sku"] == known["_known_sku"], "left")
+        ranked.join(known, ranked["sku"] == known["_known_sku"], "left")
+        .join(first_line, ["batch_name", "sku"], "left")
         .withColumn(
             "status",
             F.when(F.col("sku").isNull(), F.lit("invalid"))
             .when(F.col("_known_sku").isNull(), F.lit("unknown"))
             .otherwise(F.lit("ok")),
         )
-        .withColumn(
-            "repeat",
-            F.col("sku").isNotNull() & (F.min("line_no").over(same_sku) < F.col("line_no")),
-        )
-        .withColumn("in_batch_limit", limit_flag)
-        .drop("_known_sku")
+        .withColumn("repeat", F.coalesce(F.col("_first_line") < F.col("line_no"), F.lit(False)))
+        .drop("_known_sku", "_first_line")
     )
 
 
@@ -94,8 +99,7 @@ def lines_to_resume(parsed: DataFrame, finished_skus: DataFrame) -> DataFrame:
     """
     done = finished_skus.select(F.col("sku").alias("_done")).distinct()
     left = parsed.join(done, parsed["sku"] == done["_done"], "left_anti")
-    by_line = Window.partitionBy("batch_name").orderBy("line_no", "request_id")
-    return left.withColumn("position", F.row_number().over(by_line).cast("int"))
+    return position_in_group(left, ["batch_name"], "line_no", "request_id")
 
 
 def batch_summary(parsed: DataFrame, eligible_skus: DataFrame) -> DataFrame:

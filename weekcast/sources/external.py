@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.operators.ranking import position_in_group
+
 
 def read_request_file(spark: SparkSession, path: str, column: str = "SKU",
                       batch_name: str | None = None) -> DataFrame:
@@ -14,8 +16,8 @@ def read_request_file(spark: SparkSession, path: str, column: str = "SKU",
     given name, else the file name), ``line_no`` (1-based line within the
     file), ``sku_raw`` (the column as text, untrimmed) and ``submitted_at``
     (null). File order comes from ``monotonically_increasing_id``, which
-    grows with the file split and the row inside it. Line numbers are ranks
-    within one uploaded file, a list of at most a few thousand lines.
+    grows with the file split and the row inside it; line numbers are ranks
+    of that id within each file, computed block by block.
     """
     raw = (
         spark.read.option("header", True)
@@ -27,11 +29,11 @@ def read_request_file(spark: SparkSession, path: str, column: str = "SKU",
         .withColumn("_file", F.input_file_name())
     )
     name = F.lit(batch_name) if batch_name else F.regexp_extract("_file", r"([^/]+)$", 1)
-    by_file = Window.partitionBy("_file").orderBy("request_id")
-    return raw.select(
+    numbered = position_in_group(raw, ["_file"], "request_id", "request_id", "line_no")
+    return numbered.select(
         "request_id",
         name.alias("batch_name"),
-        F.row_number().over(by_file).cast("int").alias("line_no"),
+        "line_no",
         "sku_raw",
         F.lit(None).cast("timestamp").alias("submitted_at"),
     )

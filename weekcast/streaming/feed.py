@@ -10,10 +10,10 @@ are offered:
   twice, and the stream checkpoint records which batches are done. The
   weekly table is one aggregation over the partials (distinct stores need
   the store grain, so partial counts cannot simply be added).
-* de-duplication: ``dropDuplicatesWithinWatermark`` on all columns with a
-  watermark on ``loaded_at``; copies share ``loaded_at``, so state for a row
-  can be dropped once the watermark passes it. The state store lives in the
-  checkpoint and survives a restart.
+* de-duplication: each micro-batch is de-duplicated on its own and
+  anti-joined against the rows already stored (see :class:`DedupSink`); the
+  stored table is the state, so it survives a restart, and no shuffle ever
+  gathers all copies of one row into a task.
 
 :func:`upsert_slices` keeps the same weekly table current in batch mode,
 slice by slice, touching only the weeks a slice changes.
@@ -85,6 +85,13 @@ def weekly_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def _read_or_none(spark: SparkSession, reader, path: str) -> DataFrame | None:
+    try:
+        return reader(path)
+    except AnalysisException:
+        return None
+
+
 class PartialsSink:
     """``foreachBatch`` sink writing each micro-batch's partial sums to its own partition."""
 
@@ -128,32 +135,56 @@ def run_weekly_units(stream: DataFrame, products: DataFrame, calendar: DataFrame
     return weekly_from_partials(spark.read.parquet(table))
 
 
-def run_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "2 days") -> DataFrame:
+class DedupSink:
+    """``foreachBatch`` sink appending each distinct feed row once.
+
+    A micro-batch is first de-duplicated on its own (an aggregation that
+    collapses copies map-side, so a row copied many times never crowds one
+    task), then anti-joined, nulls equal to nulls, against stored rows loaded
+    no earlier than the batch's oldest row, and written to its own
+    ``batch_id`` partition. A replayed batch excludes and replaces its own
+    partition, so a restart neither drops nor repeats a row, and the result
+    does not depend on the order in which batches arrive.
+    """
+
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        distinct = batch.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS)
+        oldest = distinct.agg(F.min("loaded_at").alias("lo")).collect()[0]["lo"]
+        stored = _read_or_none(spark, spark.read.parquet, self.out_dir)
+        if stored is not None and oldest is not None:
+            earlier = stored.filter((F.col("batch_id") != batch_id) & (F.col("loaded_at") >= F.lit(oldest)))
+            earlier = earlier.select([F.col(c).alias(f"_e_{c}") for c in FEED_COLUMNS])
+            same = [distinct[c].eqNullSafe(earlier[f"_e_{c}"]) for c in FEED_COLUMNS]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            distinct = distinct.join(earlier, cond, "left_anti")
+        distinct.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+
+
+def run_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Append each distinct feed row once to ``out_dir`` and return the table."""
     spark = stream.sparkSession
-    deduped = stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(FEED_COLUMNS)
     query = (
-        deduped.writeStream.format("parquet")
-        .option("path", out_dir)
+        stream.writeStream.foreachBatch(DedupSink(out_dir))
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(SALES_SCHEMA).parquet(out_dir)
+    stored = _read_or_none(spark, spark.read.parquet, out_dir)
+    if stored is None:
+        return spark.createDataFrame([], SALES_SCHEMA)
+    return stored.select(*FEED_COLUMNS)
 
 
 # ---------------------------------------------------------------- batch upsert
 
 
-def _read_or_none(spark: SparkSession, reader, path: str) -> DataFrame | None:
-    try:
-        return reader(path)
-    except AnalysisException:
-        return None
-
-
 def last_applied(spark: SparkSession, out_dir: str) -> str | None:
     """The last load slice merged into the table at ``out_dir``, if any."""
     marker = _read_or_none(spark, spark.read.json, f"{out_dir}/_applied")
