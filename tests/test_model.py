@@ -119,3 +119,20 @@ def test_closed_form_components_add_up(spark, small_dir):
     assert bad.count() == 0
     steps = parts.groupBy("sku").agg(F.min("step").alias("lo"), F.max("step").alias("hi")).distinct().collect()
     assert {(r["lo"], r["hi"]) for r in steps} == {(-103, 78)}
+
+
+def test_week_matching_credits_weekday_holidays(spark, small_dir):
+    from dataclasses import replace
+
+    from weekcast.plans.forecast import ForecastRun
+    from weekcast.session import checkpointed
+    from weekcast.sources.tables import load_tables
+
+    tables = load_tables(spark, small_dir)
+    names = {}
+    for match in ("exact", "week"):
+        run = ForecastRun(tables, replace(ForecastConfig(), holiday_match=match))
+        fitted = run.fit(checkpointed(run.training()), "closed_form")
+        names[match] = {k for r in fitted.select("holiday_effects").collect() for k in r[0]}
+    # weekday events (such as a Thursday) only get an effect when matched by week
+    assert names["exact"] < names["week"]

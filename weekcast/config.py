@@ -39,6 +39,9 @@ class ForecastConfig:
     changepoint_range: float = 0.8
     # z value of the two-sided 80 percent band
     band_z: float = 1.2816
+    # 'exact': a holiday counts only on a week whose start date it equals;
+    # 'week': a holiday counts for the fiscal week holding its date
+    holiday_match: str = "exact"
 
     @property
     def first_report_step(self) -> int:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from weekcast.sources.tables import HOLIDAYS_SCHEMA
 
-# The built-in US public holidays, names and dates exactly as the original
-# forecasting script lists them (35 rows). Labor Day 2017-09-03 and Columbus
-# Day 2015-10-08 look like year typos but are kept as written.
+# Built-in US public holidays used when the caller gives no holiday table:
+# names and dates as given (35 rows). Labor Day 2017-09-03 and Columbus Day
+# 2015-10-08 look like year typos but are kept as given.
 US_PUBLIC_HOLIDAYS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("New Year's Day", ("2017-01-01", "2018-01-01", "2019-01-01")),
     ("Birthday of Martin Luther King, Jr.", ("2017-01-16", "2018-01-15")),
@@ -89,6 +89,16 @@ def holiday_flags_week(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
     return _flags(weeks, hits)
 
 
+def holidays_on_week_starts(holidays: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Move each holiday to the start of the fiscal week holding its date.
+
+    Rows dated outside the calendar drop out. Exact matching on the result
+    then credits a holiday to its whole week.
+    """
+    days = calendar.select(F.col("calendar_date").alias("ds"), F.col("week_begin"))
+    return holidays.select("holiday", "ds").join(days, "ds").select("holiday", F.col("week_begin").alias("ds"))
+
+
 def normalized_name(c: F.Column) -> F.Column:
     """Holiday name trimmed, inner white-space runs made one space, lower-cased."""
     trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")

@@ -14,7 +14,7 @@ def abs_ratio(num: F.Column, den: F.Column) -> F.Column:
 
 
 def percent_error(pairs: DataFrame, key: str, yhat: str = "yhat", y: str = "y") -> DataFrame:
-    """Per key: the error measure of the original job and the textbook one.
+    """Per key: the report's error measure and the textbook one.
 
     ``percent_error = round_half_even(100 * mean |(yhat - y) / yhat|)`` over
     pairs with a non-zero forecast (it divides by the forecast, not the

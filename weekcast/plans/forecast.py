@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
 from weekcast.functions.columns import clean_label
-from weekcast.operators import cleaning, model, report, requests, scoring, series
+from weekcast.operators import cleaning, holidays, model, report, requests, scoring, series
 from weekcast.operators.calendar import FiscalWindow, calendar_weeks, window_of
 from weekcast.session import checkpointed
 from weekcast.sources.tables import RetailTables
@@ -91,9 +91,18 @@ class ForecastRun:
             self.key, F.col(f"{stage}_floor").alias("floor"), F.col(f"{stage}_cap").alias("cap")
         )
 
+    @cached_property
+    def model_holidays(self) -> DataFrame:
+        """The holiday table as the model sees it, per ``config.holiday_match``."""
+        if self.config.holiday_match == "exact":
+            return self.tables.holidays
+        if self.config.holiday_match == "week":
+            return holidays.holidays_on_week_starts(self.tables.holidays, self.tables.calendar)
+        raise ValueError(f"unknown holiday match {self.config.holiday_match!r}")
+
     def fit(self, cleaned: DataFrame, method: str = "map") -> DataFrame:
         """Fitted models, materialised once for every consumer."""
-        holidays = self.tables.holidays
+        holidays = self.model_holidays
         if method == "closed_form":
             fitted = model.fit_closed_form(cleaned, holidays, self.key, self.config)
         elif method == "map":
@@ -116,7 +125,7 @@ class ForecastRun:
         )
 
     def predict(self, models: DataFrame, dates: DataFrame, bounds: DataFrame) -> DataFrame:
-        return model.predict(models, dates, bounds, self.tables.holidays, self.key, self.config)
+        return model.predict(models, dates, bounds, self.model_holidays, self.key, self.config)
 
     def backtest(self, models: DataFrame, bounds: DataFrame, actuals: DataFrame) -> DataFrame:
         """Holdout error per key from steps ``1..holdout_steps`` with the backtest bounds."""

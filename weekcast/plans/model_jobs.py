@@ -36,7 +36,7 @@ def _run(spark: SparkSession, tables_dir: str, level: str = "sku") -> ForecastRu
 def fit_models_closed_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aggregate-only model fit of every forecastable SKU."""
     run = _run(spark, tables_dir)
-    return run.fit(run.training(), "closed_form").select(*CLOSED_FORM_COLUMNS)
+    return run.fit(checkpointed(run.training(), "training_series"), "closed_form").select(*CLOSED_FORM_COLUMNS)
 
 
 def _closed_form_predictions(run: ForecastRun):
