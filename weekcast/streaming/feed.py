@@ -194,6 +194,25 @@ def last_applied(spark: SparkSession, out_dir: str) -> str | None:
     return max(r["last_period"] for r in rows) if rows else None
 
 
+def _merge_slice(spark: SparkSession, slice_rows: DataFrame, slice_id: str, products: DataFrame,
+                 calendar: DataFrame, cells_dir: str, staging: str) -> None:
+    """Merge one slice into the stored partials, rewriting only the weeks it touches.
+
+    Partials keep the slice they came from, and a merge replaces the rows of
+    its own slice: applying a slice twice (a restart after a failure between
+    the merge and its record) leaves the table as applying it once.
+    """
+    new = weekly_partials(slice_rows, products, calendar).withColumn("slice", F.lit(slice_id))
+    merged = new
+    old = _read_or_none(spark, spark.read.parquet, cells_dir)
+    if old is not None:
+        touched = new.select("week_begin").distinct()
+        kept = old.join(touched, "week_begin", "left_semi").filter(F.col("slice") != slice_id)
+        merged = kept.unionByName(new)
+    merged.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").partitionBy("week_begin").parquet(cells_dir)
+
+
 def upsert_slices(feed: DataFrame, products: DataFrame, calendar: DataFrame, out_dir: str,
                   period: str = "day") -> DataFrame:
     """Merge the feed into a weekly table one load slice at a time.
@@ -202,7 +221,8 @@ def upsert_slices(feed: DataFrame, products: DataFrame, calendar: DataFrame, out
     order. Each slice is reduced to partial sums at ``(sku, week_begin,
     store)``, merged into the stored partials of the weeks it touches only
     (dynamic partition overwrite), and the last applied slice is recorded,
-    so a restart resumes after it. Returns the weekly table.
+    so a restart resumes after it; a slice merged twice counts once.
+    Returns the weekly table.
     """
     spark = feed.sparkSession
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[period]
@@ -210,26 +230,20 @@ def upsert_slices(feed: DataFrame, products: DataFrame, calendar: DataFrame, out
     slices = [r["_slice"] for r in sliced.select("_slice").distinct().orderBy("_slice").collect()]
     done = last_applied(spark, out_dir)
     cells_dir = f"{out_dir}/cells"
+    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    for i, s in enumerate(slices):
-        if done is not None and s <= done:
-            continue
-        new = weekly_partials(sliced.filter(F.col("_slice") == s).drop("_slice"), products, calendar)
-        touched = new.select("week_begin").distinct()
-        merged = new
-        old = _read_or_none(spark, spark.read.parquet, cells_dir)
-        if old is not None:
-            merged = old.join(touched, "week_begin", "left_semi").unionByName(new)
-        merged = merged.groupBy("sku", "week_begin", "store").agg(
-            F.sum("units").alias("units"), F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows")
-        )
-        staging = f"{out_dir}/_staging/{i:06d}"
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("week_begin").parquet(cells_dir)
-        spark.createDataFrame([(s,)], "last_period string").write.mode("overwrite").json(f"{out_dir}/_applied")
+    try:
+        for i, s in enumerate(slices):
+            if done is not None and s <= done:
+                continue
+            _merge_slice(spark, sliced.filter(F.col("_slice") == s).drop("_slice"), s, products, calendar,
+                         cells_dir, f"{out_dir}/_staging/{i:06d}")
+            spark.createDataFrame([(s,)], "last_period string").write.mode("overwrite").json(f"{out_dir}/_applied")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
     cells = _read_or_none(spark, spark.read.parquet, cells_dir)
     if cells is None:
         cells = spark.createDataFrame(
-            [], "sku bigint, week_begin date, store bigint, units double, rows bigint, late_rows bigint"
+            [], "sku bigint, week_begin date, store bigint, units double, rows bigint, late_rows bigint, slice string"
         )
     return weekly_from_partials(cells)
