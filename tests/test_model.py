@@ -136,3 +136,31 @@ def test_week_matching_credits_weekday_holidays(spark, small_dir):
         names[match] = {k for r in fitted.select("holiday_effects").collect() for k in r[0]}
     # weekday events (such as a Thursday) only get an effect when matched by week
     assert names["exact"] < names["week"]
+
+
+def test_error_by_horizon_matches_brute_force(spark, small_dir):
+    import pandas as pd
+
+    from weekcast.plans import model_jobs
+    from weekcast.plans.forecast import ForecastRun
+    from weekcast.session import checkpointed
+    from weekcast.sources.tables import load_tables
+
+    got = model_jobs.forecast_error_by_horizon(spark, small_dir).toPandas()
+    # recompute from the raw predictions and actuals with pandas
+    run = ForecastRun(load_tables(spark, small_dir), ForecastConfig())
+    cleaned = checkpointed(run.training())
+    models = run.usable(run.fit(cleaned, "map"))
+    pred = run.predict(models, run.future(models, 1, 22), run.stage_bounds(run.bounds(cleaned), "backtest")).toPandas()
+    act = run.holdout_actuals().toPandas()[["sku", "week_no", "y"]].rename(columns={"week_no": "step"})
+    dept = run.tables.products.toPandas().groupby("sku")["dept_code"].min().reset_index()
+    pairs = pred.merge(act, on=["sku", "step"]).merge(dept, on="sku")
+    assert got["skus"].sum() == len(pairs)
+    for (d, s), g in pairs.groupby(["dept_code", "step"]):
+        row = got[(got.dept_code == d) & (got.step == s)].iloc[0]
+        ratio = ((g.yhat - g.y) / g.yhat.where(g.yhat != 0)).abs()
+        expected = round(float(ratio.mean()) * 100) if ratio.notna().any() else None
+        assert row["skus"] == len(g)
+        assert row["bias"] == pytest.approx(float((g.yhat - g.y).mean()), rel=1e-9, abs=1e-9)
+        if expected is not None and abs(ratio.mean() * 100 - round(ratio.mean() * 100)) != 0.5:
+            assert row["percent_error"] == expected

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT
+from weekcast.functions.columns import round_percent
 from weekcast.operators import model, report, requests, scoring
 from weekcast.plans.forecast import ForecastRun
 from weekcast.session import checkpointed, run_dir
@@ -222,6 +223,39 @@ def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_err.join(base_err, "sku", "left").select("sku", "model_error", "baseline_error", winner.alias("winner"))
 
 
+def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error by weeks ahead (1..22) per department, over every forecastable SKU.
+
+    Each fitted SKU predicts the holdout with the backtest bounds; step
+    ``s`` pairs with the ``s``-th holdout week. Per department (a SKU's
+    smallest ``dept_code``) and step: ``skus`` paired, ``percent_error``
+    (dividing by the forecast, zero forecasts skipped), ``percent_error_actual``
+    (dividing by the actual, zero actuals skipped) and ``bias``, the mean of
+    forecast minus actual.
+    """
+    run = _run(spark, tables_dir)
+    cleaned = checkpointed(run.training(), "training_series")
+    models = run.usable(run.fit(cleaned, "map"))
+    bounds = run.bounds(cleaned)
+    dates = run.future(models, 1, run.config.holdout_steps)
+    predicted = run.predict(models, dates, run.stage_bounds(bounds, "backtest"))
+    pairs = scoring.pair_steps(predicted, run.holdout_actuals(cleaned.select("sku").distinct()), "sku")
+    dept = run.tables.products.groupBy("sku").agg(F.min("dept_code").alias("dept_code"))
+    diff = F.col("yhat") - F.col("y")
+    return (
+        pairs.join(dept, "sku")
+        .groupBy("dept_code", "step")
+        .agg(
+            F.count(F.lit(1)).alias("skus"),
+            round_percent(F.avg(scoring.abs_ratio(diff, F.col("yhat")))).alias("percent_error"),
+            round_percent(F.avg(scoring.abs_ratio(diff, F.col("y")))).alias("percent_error_actual"),
+            F.avg(diff).alias("bias"),
+        )
+        .select("dept_code", F.col("step").cast("int").alias("step"), "skus", "percent_error",
+                "percent_error_actual", "bias")
+    )
+
+
 def changepoint_summary(spark: SparkSession, tables_dir: str, material: float = 1e-3) -> DataFrame:
     """For every fitted SKU: where its trend could change rate, and by how much it did.
 

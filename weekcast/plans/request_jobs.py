@@ -21,16 +21,19 @@ def _run(spark: SparkSession, tables_dir: str) -> ForecastRun:
 def load_request_list(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed, ordered request lines with their status, repeat flag and batch-limit flag.
 
-    With ``output_dir`` the unusable lines are also written to a quarantine
-    table there.
+    Lines that name no known SKU are also written, with their raw text and
+    status, to a quarantine table in ``output_dir`` (by default a new folder
+    in the shared work folder).
     """
     run = _run(spark, tables_dir)
     parsed = run.parsed_requests.select(
         "request_id", "batch_name", "line_no", "sku", "status", "repeat", "in_batch_limit"
     )
-    if output_dir is not None:
-        bad = run.parsed_requests.filter(F.col("status") != "ok")
-        bad.write.mode("errorifexists").parquet(f"{output_dir}/request_quarantine")
+    out_dir = output_dir or run_dir(spark, "request_list")
+    bad = run.parsed_requests.filter(F.col("status") != "ok").select(
+        "request_id", "batch_name", "line_no", "sku_raw", "sku", "status"
+    )
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/request_quarantine")
     return parsed
 
 

@@ -221,7 +221,8 @@ def upsert_slices(feed: DataFrame, products: DataFrame, calendar: DataFrame, out
     order. Each slice is reduced to partial sums at ``(sku, week_begin,
     store)``, merged into the stored partials of the weeks it touches only
     (dynamic partition overwrite), and the last applied slice is recorded,
-    so a restart resumes after it; a slice merged twice counts once.
+    so a restart resumes after it (the record also holds the last
+    ``loaded_at`` applied); a slice merged twice counts once.
     Returns the weekly table.
     """
     spark = feed.sparkSession
@@ -236,9 +237,12 @@ def upsert_slices(feed: DataFrame, products: DataFrame, calendar: DataFrame, out
         for i, s in enumerate(slices):
             if done is not None and s <= done:
                 continue
-            _merge_slice(spark, sliced.filter(F.col("_slice") == s).drop("_slice"), s, products, calendar,
-                         cells_dir, f"{out_dir}/_staging/{i:06d}")
-            spark.createDataFrame([(s,)], "last_period string").write.mode("overwrite").json(f"{out_dir}/_applied")
+            rows = sliced.filter(F.col("_slice") == s).drop("_slice")
+            _merge_slice(spark, rows, s, products, calendar, cells_dir, f"{out_dir}/_staging/{i:06d}")
+            last_loaded = rows.agg(F.max("loaded_at").alias("m")).collect()[0]["m"]
+            spark.createDataFrame(
+                [(s, last_loaded)], "last_period string, last_loaded_at timestamp"
+            ).write.mode("overwrite").json(f"{out_dir}/_applied")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
     cells = _read_or_none(spark, spark.read.parquet, cells_dir)
