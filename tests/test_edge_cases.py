@@ -152,3 +152,13 @@ def test_block_positions_equal_row_numbers(spark):
     joined = got.join(want, ["g", "line", "id"])
     assert joined.count() == len(rows)
     assert joined.filter(F.col("position") != F.col("want")).count() == 0
+
+
+def test_scale_settings_grow_with_input():
+    from weekcast.session import scale_settings
+
+    small = scale_settings(10 * 2**30, 64)
+    large = scale_settings(100 * 2**40, 8000)
+    assert int(large["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 100 * 2**40 // (256 * 2**20)
+    assert int(small["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) == 192
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

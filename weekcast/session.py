@@ -54,3 +54,33 @@ def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+MB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int, split_mb: int = 512, target_mb: int = 256) -> dict[str, str]:
+    """Spark settings for a run over ``input_bytes`` of sales data on ``total_cores`` cores.
+
+    * Scan splits of ``split_mb`` keep the task count of a 100 TB scan near
+      two hundred thousand, a few waves on a thousand executors.
+    * Shuffles start with enough partitions for ``target_mb`` each at full
+      input size (the feed's aggregations shrink it, and adaptive execution
+      coalesces partitions down to the advisory size and splits skewed ones).
+    * Dimension broadcasts stay behind a 64 MB estimated-size threshold.
+    * Arrow batches for the grouped model fit stay small, since one group is
+      one series.
+    """
+    initial = max(total_cores * 3, -(-input_bytes // (target_mb * MB)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_mb}m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(total_cores * 3, 200)),
+        "spark.sql.files.maxPartitionBytes": f"{split_mb}m",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MB),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.session.timeZone": "UTC",
+    }
