@@ -35,3 +35,11 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     result = _job(name)(spark, odd)
     expected = duckdb_result(odd, reference_sql()[name])
     assert diff(result, expected) is None, diff(result, expected)
+
+
+def test_closed_form_fit_scalars_match_reference_sql(spark, small_dir):
+    from weekcast.plans.reference_sql import FIT_MODELS_CLOSED_FORM_SCALARS
+
+    fitted = model_jobs.fit_models_closed_form(spark, small_dir).drop("fourier", "holiday_effects")
+    expected = duckdb_result(small_dir, FIT_MODELS_CLOSED_FORM_SCALARS)
+    assert diff(fitted, expected) is None, diff(fitted, expected)

@@ -456,16 +456,17 @@ models AS (SELECT * FROM fit_bounds JOIN km USING (key) JOIN fourier USING (key)
 
 
 def _predict(bound: str, steps_sql: str) -> str:
-    """``pred(key, ds, step, yhat)`` for the dates in ``steps_sql`` with the ``bound`` stage bounds."""
+    """``pred(key, ds, step, trend, yearly, holiday, yhat)`` for ``steps_sql`` with ``bound`` bounds."""
     return f"""dates AS ({steps_sql}),
-pred AS (
+parts AS (
   SELECT d.key, d.ds, d.step,
          m.{bound}_floor + (m.{bound}_cap - m.{bound}_floor)
-           / (1.0 + exp(-(m.k * (CAST(d.ds - m.t0 AS DOUBLE) / m.span - m.m))))
-         + ({_yearly('d.')})
-         + coalesce((SELECT sum(e.effect) FROM effects e JOIN hol h ON h.holiday = e.holiday
-                     WHERE e.key = d.key AND h.ds = d.ds), 0.0) AS yhat
-  FROM dates d JOIN models m USING (key))"""
+           / (1.0 + exp(-(m.k * (CAST(d.ds - m.t0 AS DOUBLE) / m.span - m.m)))) AS trend,
+         ({_yearly('d.')}) AS yearly,
+         coalesce((SELECT sum(e.effect) FROM effects e JOIN hol h ON h.holiday = e.holiday
+                   WHERE e.key = d.key AND h.ds = d.ds), 0.0) AS holiday
+  FROM dates d JOIN models m USING (key)),
+pred AS (SELECT *, trend + yearly + holiday AS yhat FROM parts)"""
 
 
 _LAST_WEEK = "(SELECT max(ds) FROM series_weeks)"
@@ -501,7 +502,8 @@ def _report_closed_form() -> str:
         FACTS, TRAIN_SERIES, HOLDOUT_SERIES, REQUESTS, _cleaned(), _closed_form("SELECT key FROM requested"),
         _predict("bt", _HOLDOUT_STEPS), _SCORE,
         _predict("fc", _HISTORY_AND_FUTURE).replace("dates AS (", "fc_dates AS (", 1)
-        .replace("pred AS (", "fc_pred AS (", 1).replace("FROM dates d", "FROM fc_dates d"),
+        .replace("parts AS (", "fc_parts AS (", 1).replace("FROM dates d", "FROM fc_dates d")
+        .replace("pred AS (", "fc_pred AS (", 1).replace("FROM parts)", "FROM fc_parts)"),
         """labels AS (SELECT sku AS key, regexp_replace(min(sku_description), '[^a-zA-Z0-9]+', ' ', 'g') AS label
   FROM products GROUP BY sku)""",
     ) + f"""
@@ -516,6 +518,33 @@ GROUP BY m.key, l.label, s.percent_error"""
 REPORT_CLOSED_FORM = _report_closed_form()
 
 
+_SIGMA = """sigmas AS (
+  SELECT rem.key, sqrt(avg(power(rem.e - coalesce(
+           (SELECT sum(ef.effect) FROM effects ef JOIN hol h ON h.holiday = ef.holiday
+            WHERE ef.key = rem.key AND h.ds = rem.ds), 0.0), 2))) AS sigma
+  FROM rem GROUP BY rem.key)"""
+
+FIT_MODELS_CLOSED_FORM_SCALARS = _with(FACTS, TRAIN_SERIES, _cleaned(), _closed_form(), _SIGMA) + """
+SELECT m.key AS sku, CAST(o.n AS INTEGER) AS n_obs, m.t0, CAST(m.span AS INTEGER) AS t_span_days,
+       m.fit_floor AS floor, m.fit_cap AS cap, m.k, m.m, s.sigma
+FROM models m JOIN (SELECT key, count(*) AS n FROM obs GROUP BY key) o USING (key) JOIN sigmas s USING (key)"""
+
+FORECAST_COMPONENTS = _with(FACTS, TRAIN_SERIES, _cleaned(), _closed_form(),
+                            _predict("fc", _HISTORY_AND_FUTURE)) + """
+SELECT key AS sku, ds, step, trend, yearly, holiday, yhat FROM pred"""
+
+FORECAST_BAND = _with(FACTS, TRAIN_SERIES, HOLDOUT_SERIES, _cleaned(), _closed_form(), _SIGMA,
+                      _predict("fc", _HISTORY_AND_FUTURE)) + """,
+actual AS (
+  SELECT key, CAST((ds - (SELECT max(ds) FROM series_weeks)) / 7 AS INTEGER) AS step, y FROM cleaned
+  UNION ALL
+  SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY ds) AS INTEGER), y FROM holdout
+  WHERE key IN (SELECT key FROM models))
+SELECT p.key AS sku, p.ds, p.step, a.y, p.yhat,
+       p.yhat - 1.2816 * s.sigma AS yhat_lower, p.yhat + 1.2816 * s.sigma AS yhat_upper
+FROM pred p JOIN sigmas s USING (key) LEFT JOIN actual a ON a.key = p.key AND a.step = p.step"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL computing the same table."""
     return {
@@ -561,4 +590,6 @@ def reference_sql() -> dict[str, str]:
         "predict_closed_form": PREDICT_CLOSED_FORM,
         "backtest_closed_form": BACKTEST_CLOSED_FORM,
         "report_closed_form": REPORT_CLOSED_FORM,
+        "forecast_components": FORECAST_COMPONENTS,
+        "forecast_band": FORECAST_BAND,
     }
