@@ -73,6 +73,45 @@ class ForecastRun:
         raw = self.raw_series(self.holdout_window, keys)
         return raw.withColumn("week_no", self.holdout_window.positions("ds"))
 
+    @cached_property
+    def model_window(self) -> FiscalWindow:
+        """Training and holdout weeks together: one scan of the feed serves both."""
+        return window_of(self.calendar_weeks, self.config.train_start, self.config.holdout_end)
+
+    def prepared(self, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Cleaned training series and holdout actuals of the eligible keys, from one feed scan.
+
+        The feed is reduced once to weekly totals over training and holdout
+        weeks together (materialised: keys times weeks, small); both
+        gap-filled windows are cut from those totals.
+        """
+        t = self.tables
+        items = t.products.select("item_key", self.key)
+        if keys is None:
+            totals = series.weekly_totals(t.sales, items, t.calendar, self.level, self.model_window)
+            all_keys = t.products.select(self.key)
+        else:
+            items = items.join(keys.select(self.key).distinct(), self.key, "left_semi")
+            totals = series.weekly_totals(t.sales, items, t.calendar, self.level, self.model_window, items=items)
+            all_keys = keys
+        totals = checkpointed(totals, "weekly_totals")
+        all_keys = all_keys.filter(F.col(self.key).isNotNull())
+        train = series.fill_weeks(self._in_window(totals, self.train_window), all_keys, self.train_window, self.key)
+        cleaned = checkpointed(
+            cleaning.clean_training(train.select(self.key, "ds", "fiscal_week", "y"), self.key, self.config),
+            "training_series",
+        )
+        eligible = cleaned.select(self.key).distinct()
+        holdout = series.fill_weeks(
+            self._in_window(totals, self.holdout_window), eligible, self.holdout_window, self.key
+        ).withColumn("week_no", self.holdout_window.positions("ds"))
+        return cleaned, holdout
+
+    @staticmethod
+    def _in_window(totals: DataFrame, window: FiscalWindow) -> DataFrame:
+        first, last = window.weeks[0][0], window.weeks[-1][0]
+        return totals.filter(F.col("week_begin").between(F.lit(first), F.lit(last)))
+
     def history(self, keys: DataFrame | None = None) -> DataFrame:
         return cleaning.history_counts(self.training_raw(keys), self.key)
 
@@ -145,11 +184,9 @@ class ForecastRun:
     def report(self, keys: DataFrame | None = None, method: str = "map",
                label_col: str | None = None) -> tuple[DataFrame, DataFrame]:
         """The annual report and the fitted models for ``keys`` (all keys when None)."""
-        cleaned = checkpointed(self.training(keys), "training_series")
-        keys = cleaned.select(self.key).distinct()
+        cleaned, actuals = self.prepared(keys)
         models = self.fit(cleaned, method)
         bounds = self.bounds(cleaned)
-        actuals = self.holdout_actuals(keys)
         errors = self.backtest(models, bounds, actuals)
         wide = self.annual(models, bounds)
         label = label_col or self.name_col

@@ -64,22 +64,22 @@ def forecast_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actuals next to the closed-form forecast with an 80 percent observation-noise band."""
     run = _run(spark, tables_dir)
-    cleaned, models, _, predicted = _closed_form_predictions(run)
+    cleaned, holdout = run.prepared()
+    models = run.fit(cleaned, "closed_form")
+    dates = model.history_and_future(cleaned, run.key, run.last_train_week, run.config)
+    predicted = run.predict(models, dates, run.stage_bounds(run.bounds(cleaned), "forecast"))
     train_y = cleaned.select(
         "sku", (F.datediff(F.col("ds"), F.lit(run.last_train_week)) / 7).cast("int").alias("step"), "y"
     )
-    holdout_y = run.holdout_actuals(cleaned.select("sku").distinct()).select(
-        "sku", F.col("week_no").alias("step"), "y"
-    )
+    holdout_y = holdout.select("sku", F.col("week_no").alias("step"), "y")
     actuals = train_y.unionByName(holdout_y)
     return model.forecast_band(predicted, actuals, models, "sku", run.config.band_z)
 
 
 def _closed_form_backtest(run: ForecastRun, keys: DataFrame | None = None):
-    cleaned = checkpointed(run.training(keys))
+    cleaned, actuals = run.prepared(keys)
     models = run.fit(cleaned, "closed_form")
     bounds = run.bounds(cleaned)
-    actuals = run.holdout_actuals(keys)
     return cleaned, models, bounds, run.backtest(models, bounds, actuals)
 
 
@@ -97,11 +97,10 @@ def report_closed_form(spark: SparkSession, tables_dir: str, output_dir: str | N
 def seasonal_naive_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout error of the same-week-last-year forecast for every forecastable SKU."""
     run = _run(spark, tables_dir)
-    cleaned = run.training()
+    cleaned, holdout = run.prepared()
     last_year = cleaned.select(
         "sku", (F.col("fiscal_week") + 100).alias("fiscal_week"), F.col("y").alias("yhat")
     )
-    holdout = run.holdout_actuals(cleaned.select("sku").distinct())
     pairs = holdout.withColumn("fiscal_week", run.holdout_window.fiscal_week_of("ds")).join(last_year, ["sku", "fiscal_week"], "left")
     errors = scoring.percent_error(pairs, "sku")
     return cleaned.select("sku").distinct().join(errors, "sku", "left").select(
@@ -121,10 +120,9 @@ def fit_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout percent error of each eligible requested SKU's fitted model."""
     run = _run(spark, tables_dir)
-    cleaned = checkpointed(run.training(run.requested_keys()))
-    keys = cleaned.select("sku").distinct()
+    cleaned, actuals = run.prepared(run.requested_keys())
     models = run.fit(cleaned, "map")
-    errors = run.backtest(models, run.bounds(cleaned), run.holdout_actuals(keys))
+    errors = run.backtest(models, run.bounds(cleaned), actuals)
     return cleaned.select("sku").distinct().join(errors, "sku", "left").select(
         "sku", "percent_error", "n_weeks"
     )
@@ -182,9 +180,9 @@ def dept_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_sku_errors(run: ForecastRun) -> DataFrame:
-    cleaned = checkpointed(run.training())
+    cleaned, actuals = run.prepared()
     models = run.fit(cleaned, "map")
-    errors = run.backtest(models, run.bounds(cleaned), run.holdout_actuals())
+    errors = run.backtest(models, run.bounds(cleaned), actuals)
     return cleaned.select("sku").distinct().join(errors, "sku", "left")
 
 
@@ -234,12 +232,12 @@ def forecast_error_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame
     forecast minus actual.
     """
     run = _run(spark, tables_dir)
-    cleaned = checkpointed(run.training(), "training_series")
+    cleaned, actuals = run.prepared()
     models = run.usable(run.fit(cleaned, "map"))
     bounds = run.bounds(cleaned)
     dates = run.future(models, 1, run.config.holdout_steps)
     predicted = run.predict(models, dates, run.stage_bounds(bounds, "backtest"))
-    pairs = scoring.pair_steps(predicted, run.holdout_actuals(cleaned.select("sku").distinct()), "sku")
+    pairs = scoring.pair_steps(predicted, actuals, "sku")
     dept = run.tables.products.groupBy("sku").agg(F.min("dept_code").alias("dept_code"))
     diff = F.col("yhat") - F.col("y")
     return (
