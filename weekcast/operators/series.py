@@ -118,6 +118,13 @@ def weekly_totals(
     return key_week_totals(store_week_cells(facts), item_keys, key)
 
 
+def week_spine(keys: DataFrame, window: FiscalWindow, key: str) -> DataFrame:
+    """``(key, ds, fiscal_week)``: every distinct key with every week of ``window``."""
+    return keys.select(key).distinct().select(key, F.explode(window.spine()).alias("w")).select(
+        key, F.col("w.ds").alias("ds"), F.col("w.fiscal_week").alias("fiscal_week")
+    )
+
+
 def fill_weeks(totals: DataFrame, keys: DataFrame, window: FiscalWindow, key: str) -> DataFrame:
     """Gap-fill: one row per key and window week, ``0`` units and stores where nothing sold.
 
@@ -125,9 +132,7 @@ def fill_weeks(totals: DataFrame, keys: DataFrame, window: FiscalWindow, key: st
     cross join is planned. ``y = units / stores``, ``0`` when there is no fact,
     no non-null unit or no store.
     """
-    spine = keys.select(key).distinct().select(key, F.explode(window.spine()).alias("w")).select(
-        key, F.col("w.ds").alias("ds"), F.col("w.fiscal_week").alias("fiscal_week")
-    )
+    spine = week_spine(keys, window, key)
     weekly = totals.select(key, F.col("week_begin").alias("ds"), "units", "stores")
     units = F.coalesce(F.col("units"), F.lit(0.0))
     stores = F.coalesce(F.col("stores"), F.lit(0)).cast("bigint")

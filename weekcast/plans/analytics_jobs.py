@@ -73,8 +73,11 @@ def event_week_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     depts = an.with_hierarchy(an.period_cells(facts, ["week_begin"], by_store=False), t.products)
     totals = depts.groupBy("dept_code", "week_begin").agg(F.sum("units").alias("units"))
     keys = depts.select("dept_code").distinct()
-    dept_weeks = series.fill_weeks(totals.withColumn("stores", F.lit(1)), keys, window, "dept_code").select(
-        "dept_code", F.col("ds").alias("week_begin"), "units"
+    dept_weeks = (
+        series.week_spine(keys, window, "dept_code")
+        .select("dept_code", F.col("ds").alias("week_begin"))
+        .join(totals, ["dept_code", "week_begin"], "left")
+        .select("dept_code", "week_begin", F.coalesce(F.col("units"), F.lit(0.0)).alias("units"))
     )
     days = t.calendar.select(F.col("calendar_date").alias("ds"), "week_begin", "fiscal_week").filter(
         F.col("fiscal_week").between(window.start, window.end)
