@@ -164,3 +164,30 @@ def test_error_by_horizon_matches_brute_force(spark, small_dir):
         assert row["bias"] == pytest.approx(float((g.yhat - g.y).mean()), rel=1e-9, abs=1e-9)
         if expected is not None and abs(ratio.mean() * 100 - round(ratio.mean() * 100)) != 0.5:
             assert row["percent_error"] == expected
+
+
+def test_fit_reaches_best_known_posterior():
+    import weekcast.operators.posterior as posterior
+
+    t = np.linspace(0.0, 1.0, 104)
+    rng = np.random.default_rng(3)
+    shapes = [
+        8 + np.where(t < 0.5, 6 * t, 3 - 6 * (t - 0.5)) + rng.normal(0, 0.1, 104),
+        5 + np.where(t < 0.3, 0, 4 * (t - 0.3)) + rng.normal(0, 0.2, 104),
+        10 - np.where(t < 0.6, 0, 8 * (t - 0.6)) + rng.normal(0, 0.2, 104),
+    ]
+    schedules = [(1e-2, 1e-4, 1e-6, 1e-9), (3.0, 3e-1, 3e-2, 1e-3, 1e-5, 1e-9), (0.3, 0.03, 1e-3, 1e-5, 1e-9)]
+    default = posterior.SMOOTHING_STAGES
+    for y in shapes:
+        prob, _ = build_problem(DAYS, y, [[] for _ in y], SETTINGS)
+        p, _, _, _ = solve_problem(prob)
+        ours = prob.objective(p, prob.best_sigma(p), 1e-9)
+        best = ours
+        for stages in schedules:
+            posterior.SMOOTHING_STAGES = stages
+            try:
+                q, _, _, _ = solve_problem(prob)
+            finally:
+                posterior.SMOOTHING_STAGES = default
+            best = min(best, prob.objective(q, prob.best_sigma(q), 1e-9))
+        assert ours <= best + 1e-4 * abs(best)

@@ -10,7 +10,8 @@ is, up to constants::
 with ``r`` the residual of the scaled model, ``delta`` the trend changes,
 ``beta`` the Fourier and holiday terms. ``sigma`` is solved in closed form
 between damped Gauss-Newton steps (Levenberg-Marquardt) on the other
-parameters; the Laplace term is smoothed and the smoothing shrunk in stages.
+parameters; the Laplace term is smoothed, widely at first so that trend
+changes can still move, and the smoothing is shrunk in stages.
 A step is kept only when the posterior improves, so the result is never worse
 than its best starting point. Fourier terms, holiday effects and sigma are
 returned in the units of ``y``.
@@ -28,7 +29,8 @@ LAPLACE_SCALE = 0.05
 PRIOR_SD_TERMS = 10.0
 SIGMA_SCALE = 0.5
 SIGMA_FLOOR = 1e-6
-SMOOTHING_STAGES = (1e-2, 1e-4, 1e-6, 1e-9)
+# Laplace smoothing per stage: wide first, so trend changes can move before they are made sparse
+SMOOTHING_STAGES = (1.0, 1e-1, 1e-2, 1e-3, 1e-5, 1e-9)
 MAX_STEPS_PER_STAGE = 150
 REL_TOL = 1e-12
 EPOCH = dt.date(1970, 1, 1)
