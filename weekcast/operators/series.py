@@ -128,25 +128,41 @@ def week_spine(keys: DataFrame, window: FiscalWindow, key: str) -> DataFrame:
 def fill_weeks(totals: DataFrame, keys: DataFrame, window: FiscalWindow, key: str) -> DataFrame:
     """Gap-fill: one row per key and window week, ``0`` units and stores where nothing sold.
 
-    The spine is an explode of the window's literal week list per key, so no
-    cross join is planned. ``y = units / stores``, ``0`` when there is no fact,
-    no non-null unit or no store.
+    Each key's sparse weekly totals are gathered into a map (at most one
+    entry per window week, so bounded by the window, not the data), joined
+    to the keys on the key alone, and the window's literal week list is
+    exploded against that map. The dense keys-by-weeks rows are produced
+    after the last shuffle, stay partitioned by key, and are never shuffled
+    themselves; no cross join is planned. ``y = units / stores``, ``0`` when
+    there is no fact, no non-null unit or no store.
     """
-    spine = week_spine(keys, window, key)
-    weekly = totals.select(key, F.col("week_begin").alias("ds"), "units", "stores")
-    units = F.coalesce(F.col("units"), F.lit(0.0))
-    stores = F.coalesce(F.col("stores"), F.lit(0)).cast("bigint")
-    return (
-        spine.join(weekly, [key, "ds"], "left")
+    first, last = window.weeks[0][0], window.weeks[-1][0]
+    per_key = (
+        totals.filter(F.col("week_begin").between(F.lit(first), F.lit(last)))
+        .groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("week_begin", F.struct("units", "stores")))).alias("_m"))
+    )
+    cell = F.try_element_at(F.col("_m"), F.col("w.ds"))
+    rows = (
+        keys.select(key).distinct()
+        .join(per_key, key, "left")
+        .select(key, "_m", F.explode(window.spine()).alias("w"))
         .select(
             key,
-            "ds",
-            "fiscal_week",
-            units.alias("units"),
-            stores.alias("stores"),
-            F.coalesce(F.try_divide(F.col("units"), F.col("stores")), F.lit(0.0)).alias("y"),
+            F.col("w.ds").alias("ds"),
+            F.col("w.fiscal_week").alias("fiscal_week"),
+            cell["units"].alias("_units"),
+            cell["stores"].alias("_stores"),
         )
     )
+    return rows.select(
+        key,
+        "ds",
+        "fiscal_week",
+        F.coalesce(F.col("_units"), F.lit(0.0)).alias("units"),
+        F.coalesce(F.col("_stores"), F.lit(0)).cast("bigint").alias("stores"),
+        F.coalesce(F.try_divide(F.col("_units"), F.col("_stores")), F.lit(0.0)).alias("y"),
+    )
 
 
 def units_per_store(
