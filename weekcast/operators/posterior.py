@@ -47,12 +47,8 @@ def changepoint_grid(t: np.ndarray, n_changepoints: int, fraction: float) -> np.
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
-    out = np.empty_like(z)
-    pos = z >= 0
-    out[pos] = 1.0 / (1.0 + np.exp(-z[pos]))
-    ez = np.exp(z[~pos])
-    out[~pos] = ez / (1.0 + ez)
-    return out
+    """Logistic function, written with tanh so that it never overflows."""
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
 class SeriesProblem:
@@ -68,6 +64,7 @@ class SeriesProblem:
         prec[2 : 2 + self.J] = 0.0
         prec[2 + self.J :] = 1.0 / PRIOR_SD_TERMS**2
         self.gauss_precision = prec
+        self._diag = np.diag_indices(self.n_params)
 
     def split(self, p):
         return p[0], p[1], p[2 : 2 + self.J], p[2 + self.J :]
@@ -78,6 +75,10 @@ class SeriesProblem:
         s = _sigmoid(z)
         return self.C * s + self.X @ beta, s
 
+    def residual(self, p):
+        mu, s = self.mean(p)
+        return self.ys - mu, s
+
     def jacobian(self, p, s):
         k, m, _, _ = self.split(p)
         dg = self.C * s * (1.0 - s)
@@ -85,60 +86,64 @@ class SeriesProblem:
 
     def prior(self, p, eps):
         delta = p[2 : 2 + self.J]
-        gauss = 0.5 * np.sum(self.gauss_precision * p * p)
+        gauss = 0.5 * np.dot(self.gauss_precision, p * p)
         return gauss + np.sum(np.sqrt(delta * delta + eps * eps)) / LAPLACE_SCALE
 
-    def objective(self, p, sigma, eps):
-        mu, _ = self.mean(p)
-        r = self.ys - mu
+    def _objective(self, r, p, sigma, eps):
         return (
-            r @ r / (2 * sigma**2)
+            np.dot(r, r) / (2 * sigma**2)
             + self.n * np.log(sigma)
             + sigma**2 / (2 * SIGMA_SCALE**2)
             + self.prior(p, eps)
         )
 
-    def best_sigma(self, p):
-        mu, _ = self.mean(p)
-        r = self.ys - mu
-        sse = float(r @ r)
+    def objective(self, p, sigma, eps):
+        return self._objective(self.residual(p)[0], p, sigma, eps)
+
+    def _sigma(self, r):
+        sse = float(np.dot(r, r))
         # d/dsigma = 0  <=>  sigma^4 / 0.5^2 + n sigma^2 - sse = 0
         a = 1.0 / SIGMA_SCALE**2
         s2 = (-self.n + np.sqrt(self.n**2 + 4 * a * sse)) / (2 * a)
         return max(np.sqrt(max(s2, 0.0)), SIGMA_FLOOR)
 
+    def best_sigma(self, p):
+        return self._sigma(self.residual(p)[0])
+
     def solve(self, p, eps):
         """Levenberg-Marquardt on the parameters, alternating with the sigma solve."""
-        sigma = self.best_sigma(p)
-        obj = self.objective(p, sigma, eps)
+        r, s = self.residual(p)
+        sigma = self._sigma(r)
+        obj = self._objective(r, p, sigma, eps)
         lam = 1e-3
+        lo, hi = 2, 2 + self.J
         for _ in range(MAX_STEPS_PER_STAGE):
-            mu, s = self.mean(p)
-            r = self.ys - mu
             Jm = self.jacobian(p, s)
-            delta = p[2 : 2 + self.J]
+            delta = p[lo:hi]
             l1w = np.zeros(self.n_params)
-            l1w[2 : 2 + self.J] = 1.0 / (LAPLACE_SCALE * np.sqrt(delta * delta + eps * eps))
-            grad = -(Jm.T @ r) / sigma**2 + self.gauss_precision * p + l1w * p
-            hess = (Jm.T @ Jm) / sigma**2
-            hess[np.diag_indices_from(hess)] += self.gauss_precision + l1w
+            l1w[lo:hi] = 1.0 / (LAPLACE_SCALE * np.sqrt(delta * delta + eps * eps))
+            inv_var = 1.0 / sigma**2
+            grad = -(Jm.T @ r) * inv_var + (self.gauss_precision + l1w) * p
+            hess = (Jm.T @ Jm) * inv_var
+            hess[self._diag] += self.gauss_precision + l1w
+            base_diag = hess[self._diag].copy()
             improved = False
             while lam < 1e12:
-                step_m = hess.copy()
-                step_m[np.diag_indices_from(step_m)] *= 1.0 + lam
+                hess[self._diag] = base_diag * (1.0 + lam)
                 try:
-                    step = np.linalg.solve(step_m, -grad)
+                    step = np.linalg.solve(hess, -grad)
                 except np.linalg.LinAlgError:
                     lam *= 10
                     continue
                 cand = p + step
-                new_obj = self.objective(cand, sigma, eps)
+                rc, sc = self.residual(cand)
+                new_obj = self._objective(rc, cand, sigma, eps)
                 if np.isfinite(new_obj) and new_obj < obj:
-                    p, lam, improved = cand, max(lam / 3.0, 1e-9), True
+                    p, r, s, lam, improved = cand, rc, sc, max(lam / 3.0, 1e-9), True
                     break
                 lam *= 4.0
-            new_sigma = self.best_sigma(p)
-            new_obj = self.objective(p, new_sigma, eps)
+            new_sigma = self._sigma(r)
+            new_obj = self._objective(r, p, new_sigma, eps)
             converged = not improved or (obj - new_obj) <= REL_TOL * max(1.0, abs(obj))
             sigma, obj = new_sigma, new_obj
             if converged:
