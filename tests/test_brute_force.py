@@ -123,3 +123,34 @@ def test_revision_and_merge_match_brute_force(spark, small_dir):
     assert set(best.index) <= set(merged["sku"])
     kept = merged.set_index("sku").loc[list(best.index)]
     assert np.allclose(kept["1"].fillna(-1).to_numpy(), best["w01"].fillna(-1).to_numpy())
+
+
+@pytest.mark.parametrize("level,key,series_job,report_job", [
+    ("class", "class_code", "class_level_series", "class_forecast_report"),
+    ("dept", "dept_code", "dept_level_series", "dept_forecast_report"),
+])
+def test_level_reports_cover_eligible_keys(spark, small_dir, level, key, series_job, report_job):
+    import re
+
+    from weekcast.plans import series_jobs
+
+    series = getattr(series_jobs, series_job)(spark, small_dir).toPandas()
+    eligible = {k for k, g in series.groupby(key) if (g["y"] > 0).sum() >= 26}
+    rep = getattr(model_jobs, report_job)(spark, small_dir).toPandas()
+    assert set(rep[key]) <= eligible and len(rep) == rep[key].nunique()
+    labels = series.groupby(key)["label"].min()
+    for r in rep.itertuples():
+        assert r.label == re.sub(r"[^a-zA-Z0-9]+", " ", labels[getattr(r, key)])
+    assert rep[[str(i) for i in range(1, 53)]].notna().all().all()
+
+
+def test_catalog_report_covers_eligible_skus(spark, small_dir):
+    from weekcast.plans import series_jobs
+
+    hist = series_jobs.history_sufficiency(spark, small_dir).toPandas()
+    fits = model_jobs.fit_models(spark, small_dir).toPandas()
+    rep = model_jobs.catalog_forecast_report(spark, small_dir).toPandas()
+    eligible = set(hist.loc[hist["eligible"], "sku"])
+    ok = set(fits.loc[fits["status"] == "ok", "sku"])
+    assert set(fits["sku"]) == eligible
+    assert set(rep["sku"]) == ok
