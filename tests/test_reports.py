@@ -94,3 +94,20 @@ def test_request_file_keeps_order_repeats_and_raw_text(spark, scratch_dir):
     parsed = parse_requests(reqs, products, batch_limit=500).orderBy("request_id").collect()
     assert [r["status"] for r in parsed][:5] == ["ok", "ok", "ok", "unknown", "invalid"]
     assert [r["repeat"] for r in parsed][:3] == [False, False, True]
+
+
+def test_report_passes_through_extra_attributes(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from weekcast.config import DEFAULT
+    from weekcast.plans.forecast import ForecastRun
+    from weekcast.sources.tables import load_tables
+
+    run = ForecastRun(load_tables(spark, small_dir), DEFAULT)
+    vendors = run.tables.products.groupBy("sku").agg(
+        F.min("vendor_number").alias("vendor_number"), F.min("vendor_name").alias("vendor_name")
+    )
+    rep, _ = run.report(None, "closed_form", label_col="sku_description", extra=vendors)
+    assert rep.columns[:5] == ["sku", "sku_description", "vendor_number", "vendor_name", "percent_error"]
+    joined = rep.join(vendors.withColumnRenamed("vendor_number", "v"), "sku")
+    assert joined.filter(~F.col("vendor_number").eqNullSafe(F.col("v"))).count() == 0

@@ -32,14 +32,21 @@ def pivot_weeks(predicted: DataFrame, key: str, config: ForecastConfig) -> DataF
 
 
 def assemble_report(labels: DataFrame, errors: DataFrame, wide: DataFrame, key: str,
-                    label: str, config: ForecastConfig) -> DataFrame:
-    """``key, label, percent_error, 1..52``: one row per key that has a forecast."""
+                    label: str, config: ForecastConfig, extra: DataFrame | None = None) -> DataFrame:
+    """``key, label, [extra...], percent_error, 1..52``: one row per key that has a forecast.
+
+    ``extra`` holds further per-key attributes (one row per key, such as a
+    vendor number and name); its columns are passed through after the label.
+    """
     cols = week_columns(config)
-    return (
-        wide.join(errors.select(key, "percent_error"), key, "left")
-        .join(labels.select(key, F.col("label").alias(label)), key, "left")
-        .select(key, label, "percent_error", *[F.col(c).cast("double").alias(c) for c in cols])
+    out = wide.join(errors.select(key, "percent_error"), key, "left").join(
+        labels.select(key, F.col("label").alias(label)), key, "left"
     )
+    extra_cols: list[str] = []
+    if extra is not None:
+        extra_cols = [c for c in extra.columns if c != key]
+        out = out.join(extra, key, "left")
+    return out.select(key, label, *extra_cols, "percent_error", *[F.col(c).cast("double").alias(c) for c in cols])
 
 
 def previous_rows(previous: DataFrame, key: str = "sku", label: str = "sku_description") -> DataFrame:

@@ -182,13 +182,16 @@ class ForecastRun:
         return report.pivot_weeks(predicted, self.key, self.config)
 
     def report(self, keys: DataFrame | None = None, method: str = "map",
-               label_col: str | None = None) -> tuple[DataFrame, DataFrame]:
-        """The annual report and the fitted models for ``keys`` (all keys when None)."""
+               label_col: str | None = None, extra: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The annual report and the fitted models for ``keys`` (all keys when None).
+
+        ``extra`` adds per-key attributes to the report (see ``assemble_report``).
+        """
         cleaned, actuals = self.prepared(keys)
         models = self.fit(cleaned, method)
         bounds = self.bounds(cleaned)
         errors = self.backtest(models, bounds, actuals)
         wide = self.annual(models, bounds)
         label = label_col or self.name_col
-        out = report.assemble_report(self.labels(), errors, wide, self.key, label, self.config)
+        out = report.assemble_report(self.labels(), errors, wide, self.key, label, self.config, extra)
         return out, models
