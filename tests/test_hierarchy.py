@@ -32,3 +32,17 @@ def test_split_down_with_negative_and_missing_parents(spark):
     out = {r["key"]: r["reconciled"] for r in split_down(children, parents).collect()}
     # positive shares of 16; no positive child: equal shares of 10; no parent forecast: own base
     assert out == {1: 4.0, 2: 0.0, 3: 12.0, 4: 5.0, 5: 5.0, 6: 4.0}
+
+
+def test_shared_cells_give_the_same_series(spark, small_dir):
+    from weekcast.config import DEFAULT
+    from weekcast.plans.forecast import ForecastRun
+    from weekcast.sources.tables import load_tables
+
+    tables = load_tables(spark, small_dir)
+    cells = ForecastRun(tables, DEFAULT).model_cells()
+    for level in ("sku", "class", "dept"):
+        alone = ForecastRun(tables, DEFAULT, level).prepared()
+        shared = ForecastRun(tables, DEFAULT, level, cells=cells).prepared()
+        for a, b in zip(alone, shared):
+            assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

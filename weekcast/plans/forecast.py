@@ -24,11 +24,16 @@ from weekcast.sources.tables import RetailTables
 class ForecastRun:
     """One forecasting run over ``tables`` at hierarchy ``level``."""
 
-    def __init__(self, tables: RetailTables, config: ForecastConfig = DEFAULT, level: str = "sku"):
+    def __init__(self, tables: RetailTables, config: ForecastConfig = DEFAULT, level: str = "sku",
+                 cells: DataFrame | None = None):
+        """``cells``: the feed already reduced to ``(item_key, week_begin, store, units, rows)``
+        over the training and holdout weeks (see :meth:`model_cells`), so that runs at
+        several hierarchy levels share one scan of the feed."""
         self.tables = tables
         self.config = config
         self.level = level
         self.key, self.name_col = series.level_columns(level)
+        self.cells = cells
 
     # ------------------------------------------------------------ windows
     @cached_property
@@ -87,13 +92,15 @@ class ForecastRun:
         """
         t = self.tables
         items = t.products.select("item_key", self.key)
-        if keys is None:
+        if keys is not None:
+            items = items.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        if self.cells is not None:
+            totals = series.key_week_totals(self.cells, items, self.key)
+        elif keys is None:
             totals = series.weekly_totals(t.sales, items, t.calendar, self.level, self.model_window)
-            all_keys = t.products.select(self.key)
         else:
-            items = items.join(keys.select(self.key).distinct(), self.key, "left_semi")
             totals = series.weekly_totals(t.sales, items, t.calendar, self.level, self.model_window, items=items)
-            all_keys = keys
+        all_keys = t.products.select(self.key) if keys is None else keys
         totals = checkpointed(totals, "weekly_totals")
         all_keys = all_keys.filter(F.col(self.key).isNotNull())
         train = series.fill_weeks(self._in_window(totals, self.train_window), all_keys, self.train_window, self.key)
@@ -107,6 +114,12 @@ class ForecastRun:
         ).withColumn("week_no", self.holdout_window.positions("ds"))
         return cleaned, holdout
 
+    def model_cells(self) -> DataFrame:
+        """The feed reduced once to item, week and store cells over training and holdout weeks."""
+        t = self.tables
+        facts = series.sale_facts(t.sales, t.calendar, self.model_window)
+        return checkpointed(series.store_week_cells(facts), "model_cells")
+
     @staticmethod
     def _in_window(totals: DataFrame, window: FiscalWindow) -> DataFrame:
         first, last = window.weeks[0][0], window.weeks[-1][0]

@@ -62,9 +62,11 @@ def hierarchical_forecast_reconciliation(spark: SparkSession, tables_dir: str) -
     """
     tables = load_tables(spark, tables_dir)
     weeks = week_columns(DEFAULT)
+    # one scan of the feed, reduced to item-week-store cells, serves all three levels
+    cells = ForecastRun(tables, DEFAULT).model_cells()
     base = {}
     for level, key in (("sku", "sku"), ("class", "class_code"), ("dept", "dept_code")):
-        rep, _ = ForecastRun(tables, DEFAULT, level).report(None, "map", label_col="label")
+        rep, _ = ForecastRun(tables, DEFAULT, level, cells=cells).report(None, "map", label_col="label")
         base[level] = long_report(rep, key, weeks)
     products = tables.products
     sku_parent = products.groupBy("sku").agg(F.min("class_code").cast("bigint").alias("parent"))
