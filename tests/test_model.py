@@ -139,8 +139,6 @@ def test_week_matching_credits_weekday_holidays(spark, small_dir):
 
 
 def test_error_by_horizon_matches_brute_force(spark, small_dir):
-    import pandas as pd
-
     from weekcast.plans import model_jobs
     from weekcast.plans.forecast import ForecastRun
     from weekcast.session import checkpointed
