@@ -16,6 +16,8 @@ from weekcast.sources.tables import load_tables
 FEED_COLUMNS = ["date_key", "item_key", "store", "units", "loaded_at"]
 # HLL sketch size: 2^14 buckets, about 0.8 percent relative standard error
 HLL_LG_K = 14
+# rows per file of the validated feed table
+ROWS_PER_FILE = 5_000_000
 
 
 def _facts(spark: SparkSession, tables_dir: str):
@@ -253,9 +255,19 @@ def load_sales_feed(spark: SparkSession, tables_dir: str, output_dir: str | None
     checked = checked.withColumn("reason", reason)
     out_dir = output_dir or run_dir(spark, "sales_feed")
     good_cols = [*FEED_COLUMNS, "sku", "fiscal_week", "week_begin"]
-    checked.filter(F.col("reason").isNull()).select(*good_cols).write.mode("errorifexists").partitionBy(
-        "fiscal_week"
-    ).parquet(f"{out_dir}/good")
+    # Range-partition by week and a row hash before the partitioned write: sampling gives a
+    # heavy week many tasks and packs light weeks together, so files stay near
+    # ROWS_PER_FILE rows instead of every task writing a small file into every week.
+    total = t.sales.count()
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_FILE))
+    good = checked.filter(F.col("reason").isNull()).select(*good_cols)
+    (
+        good.repartitionByRange(tasks, "fiscal_week", F.xxhash64(*FEED_COLUMNS))
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .partitionBy("fiscal_week")
+        .parquet(f"{out_dir}/good")
+    )
     quarantine = checked.filter(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
     quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     spark.read.parquet(f"{out_dir}/quarantine").groupBy("reason").agg(
