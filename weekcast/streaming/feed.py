@@ -29,6 +29,8 @@ from weekcast.functions.columns import utc_date
 from weekcast.sources.tables import SALES_SCHEMA
 
 FEED_COLUMNS = ["date_key", "item_key", "store", "units", "loaded_at"]
+# rows per file of stored weekly partials
+ROWS_PER_FILE = 5_000_000
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -210,7 +212,16 @@ def _merge_slice(spark: SparkSession, slice_rows: DataFrame, slice_id: str, prod
         kept = old.join(touched, "week_begin", "left_semi").filter(F.col("slice") != slice_id)
         merged = kept.unionByName(new)
     merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").partitionBy("week_begin").parquet(cells_dir)
+    staged = spark.read.parquet(staging)
+    # range-partition by week and key so each task writes few weeks and files stay large
+    tasks = max(spark.sparkContext.defaultParallelism, -(-staged.count() // ROWS_PER_FILE))
+    (
+        staged.repartitionByRange(tasks, "week_begin", F.xxhash64("sku", "store", "slice"))
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .partitionBy("week_begin")
+        .parquet(cells_dir)
+    )
 
 
 def upsert_slices(feed: DataFrame, products: DataFrame, calendar: DataFrame, out_dir: str,
