@@ -82,8 +82,12 @@ def _holiday_sum(effects: F.Column, names: F.Column) -> F.Column:
 
 
 def flag_dates(rows: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Attach the sorted array of holiday names dated exactly on each row's ``ds``."""
-    flags = holiday_flags_exact(rows.select("ds").distinct(), holidays)
+    """Attach the sorted array of holiday names dated exactly on each row's ``ds``.
+
+    The flags come from the holiday table alone, so the planner sees how small they
+    are and the rows of the series stay where they are.
+    """
+    flags = holiday_flags_exact(holidays.select("ds").distinct(), holidays)
     return rows.join(flags, "ds", "left").withColumn(
         "holidays", F.coalesce(F.col("holidays"), F.array().cast("array<string>"))
     ).drop("n_holidays")

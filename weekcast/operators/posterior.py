@@ -152,7 +152,7 @@ class SeriesProblem:
 
 
 def _start_points(prob: SeriesProblem) -> list[np.ndarray]:
-    """Closed-form start (logit regression), a bounded variant and a flat start."""
+    """Closed-form start (logit regression), a bounded variant, a flat start, and rising and falling curves."""
     q = np.clip(prob.ys / prob.C, 0.01, 0.99) if prob.C != 0 else np.full(prob.n, 0.5)
     logit = np.log(q / (1 - q))
     if np.ptp(prob.t) > 0:
@@ -173,6 +173,10 @@ def _start_points(prob: SeriesProblem) -> list[np.ndarray]:
             ridge = X.T @ X + np.eye(X.shape[1]) * 1e-2
             p[2 + prob.J :] = np.linalg.solve(ridge, X.T @ resid)
         starts.append(p)
+    for k0, m0 in ((5.0, 0.5), (-5.0, 0.5), (2.0, -1.0), (-2.0, 2.0)):
+        p = np.zeros(prob.n_params)
+        p[0], p[1] = k0, m0
+        starts.append(p)
     return starts
 
 
@@ -232,17 +236,27 @@ def build_problem(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings
 
 
 def solve_problem(prob: SeriesProblem) -> tuple[np.ndarray, float, float, float]:
-    """Best start, then the staged solve; returns parameters, sigma, objective and start objective."""
-    best = None
-    for p in _start_points(prob):
-        obj = prob.objective(p, prob.best_sigma(p), SMOOTHING_STAGES[-1])
-        if np.isfinite(obj) and (best is None or obj < best[1]):
-            best = (p, obj)
-    p, start_obj = best
-    sigma, obj = prob.best_sigma(p), start_obj
-    for eps in SMOOTHING_STAGES:
-        p, sigma, obj = prob.solve(p, eps)
-    return p, sigma, obj, start_obj
+    """The best staged solve over all starts; returns parameters, sigma, objective and that start's objective.
+
+    The posterior has several local optima, so every start is followed through the
+    widest smoothing stage. Those that end up together there are continued once.
+    """
+    best, seen = None, []
+    for start in _start_points(prob):
+        start_obj = prob.objective(start, prob.best_sigma(start), SMOOTHING_STAGES[-1])
+        if not np.isfinite(start_obj):
+            continue
+        p, sigma, obj = prob.solve(start, SMOOTHING_STAGES[0])
+        if any(abs(obj - other) <= 1e-7 * (1 + abs(other)) for other in seen):
+            continue
+        seen.append(obj)
+        for eps in SMOOTHING_STAGES[1:]:
+            p, sigma, obj = prob.solve(p, eps)
+        if np.isfinite(obj) and (best is None or obj < best[2]):
+            best = (p, sigma, obj, start_obj)
+    if best is None:
+        raise ValueError("no start has a finite posterior")
+    return best
 
 
 def fit_series(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings: dict) -> dict:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.operators.calendar import FiscalWindow, day_weeks
+from weekcast.session import checkpointed
 
 # hierarchy level -> (key column, display name column) of the products table
 LEVELS = {
@@ -60,17 +61,19 @@ def sale_facts(
     With a ``window`` the fact scan also gets a date-key range predicate that
     Parquet row-group statistics can prune. With ``items`` (a frame holding
     ``item_key``) the rows are restricted to those items before any shuffle:
-    a requested item list is small, so the planner's size-checked broadcast
-    (``spark.sql.autoBroadcastJoinThreshold``) turns the semi-join into a
-    map-side filter; a list above the threshold falls back to a shuffle join,
-    where adaptive execution splits the partition of a hot item.
+    the list is written out first, so that the planner knows its true size and its
+    size-checked broadcast (``spark.sql.autoBroadcastJoinThreshold``) turns the
+    semi-join into a map-side filter; a list above the threshold falls back to a
+    shuffle join, where adaptive execution splits the partition of a hot item.
+    Units that aren't a number count as missing.
     """
-    facts = sales.select("date_key", "item_key", "store", "units", "loaded_at")
+    units = F.when(~F.isnan("units"), F.col("units")).alias("units")
+    facts = sales.select("date_key", "item_key", "store", units, "loaded_at")
     if window is not None:
         facts = facts.filter(window.date_key_filter())
     facts = facts.join(calendar_days(calendar, window), "date_key")
     if items is not None:
-        facts = facts.join(items.select("item_key").distinct(), "item_key", "left_semi")
+        facts = facts.join(checkpointed(items.select("item_key").distinct(), "items"), "item_key", "left_semi")
     return facts
 
 

@@ -56,6 +56,23 @@ def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    files, hadoop_path = _file_system(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling function has made itself and no longer needs."""
+    files, hadoop_path = _file_system(spark, path)
+    files.delete(hadoop_path, True)
+
+
 MB = 1024 * 1024
 
 

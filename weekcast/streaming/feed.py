@@ -16,25 +16,35 @@ are offered:
   gathers all copies of one row into a task.
 
 :func:`upsert_slices` keeps the same weekly table current in batch mode,
-slice by slice, touching only the weeks a slice changes.
+touching only the weeks that newly loaded rows change.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from weekcast.functions.columns import utc_date
+from weekcast.session import path_exists, remove_own
 from weekcast.sources.tables import SALES_SCHEMA
 
 FEED_COLUMNS = ["date_key", "item_key", "store", "units", "loaded_at"]
 # rows per file of stored weekly partials
 ROWS_PER_FILE = 5_000_000
 
+CELLS_SCHEMA = "sku bigint, store bigint, units double, rows bigint, late_rows bigint, slice string, week_begin date"
+STORED_FEED_SCHEMA = "date_key int, item_key bigint, store bigint, units double, loaded_at timestamp, batch_id bigint"
+APPLIED_SCHEMA = "last_period string, last_loaded_at timestamp"
+
+
+def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The sales feed as a stream of Parquet files, oldest files first.
 
-def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The sales feed as a stream of Parquet files, oldest files first."""
+    A micro-batch takes up to ``max_files_per_trigger`` files, so that a long feed is caught up in few batches.
+    """
     return (
         spark.readStream.schema(SALES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -50,23 +60,27 @@ def _facts(batch: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFr
 
 
 def weekly_partials(batch: DataFrame, products: DataFrame, calendar: DataFrame,
-                    grace_days: int | None = None) -> DataFrame:
+                    grace_days: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """``(sku, week_begin, store, units, rows, late_rows)`` of one slice of the feed.
 
     With ``grace_days`` a fact is on time when its UTC load date is at most
-    ``week_begin + grace_days``; later facts only count in ``late_rows``.
+    ``week_begin + grace_days``; later facts only count in ``late_rows``. Columns named in
+    ``by`` are kept apart as well. Rows are summed by item before they meet the products.
     """
-    facts = _facts(batch, products, calendar)
+    facts = batch.join(calendar.select("date_key", "week_begin"), "date_key")
     if grace_days is None:
         on_time = F.lit(True)
     else:
         on_time = utc_date("loaded_at") <= F.date_add(F.col("week_begin"), grace_days)
-    facts = facts.withColumn("_on", on_time)
-    return facts.groupBy("sku", "week_begin", "store").agg(
+    cells = facts.withColumn("_on", on_time).groupBy("item_key", "week_begin", "store", *by).agg(
         F.sum(F.when(F.col("_on"), F.col("units"))).alias("units"),
         F.count_if(F.col("_on")).alias("rows"),
         F.count_if(~F.col("_on")).alias("late_rows"),
     )
+    return (
+        cells.join(products.select("item_key", "sku"), "item_key").groupBy("sku", "week_begin", "store", *by)
+        .agg(F.sum("units").alias("units"), F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+    )
 
 
 def weekly_from_partials(partials: DataFrame) -> DataFrame:
@@ -87,11 +101,9 @@ def weekly_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _read_or_none(spark: SparkSession, reader, path: str) -> DataFrame | None:
-    try:
-        return reader(path)
-    except AnalysisException:
-        return None
+def _stored(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame | None:
+    """What is stored at ``path``, or None if nothing was ever written there; unreadable data raises."""
+    return spark.read.schema(schema).format(kind).load(path) if path_exists(spark, path) else None
 
 
 class PartialsSink:
@@ -156,7 +168,7 @@ class DedupSink:
         spark = batch.sparkSession
         distinct = batch.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS)
         oldest = distinct.agg(F.min("loaded_at").alias("lo")).collect()[0]["lo"]
-        stored = _read_or_none(spark, spark.read.parquet, self.out_dir)
+        stored = _stored(spark, self.out_dir, STORED_FEED_SCHEMA)
         if stored is not None and oldest is not None:
             earlier = stored.filter((F.col("batch_id") != batch_id) & (F.col("loaded_at") >= F.lit(oldest)))
             earlier = earlier.select([F.col(c).alias(f"_e_{c}") for c in FEED_COLUMNS])
@@ -178,7 +190,7 @@ def run_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame
         .start()
     )
     query.awaitTermination()
-    stored = _read_or_none(spark, spark.read.parquet, out_dir)
+    stored = _stored(spark, out_dir, STORED_FEED_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], SALES_SCHEMA)
     return stored.select(*FEED_COLUMNS)
@@ -189,76 +201,61 @@ def run_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame
 
 def last_applied(spark: SparkSession, out_dir: str) -> str | None:
     """The last load slice merged into the table at ``out_dir``, if any."""
-    marker = _read_or_none(spark, spark.read.json, f"{out_dir}/_applied")
-    if marker is None:
-        return None
-    rows = marker.collect()
-    return max(r["last_period"] for r in rows) if rows else None
+    marker = _stored(spark, f"{out_dir}/_applied", APPLIED_SCHEMA, "json")
+    return None if marker is None else marker.agg(F.max("last_period").alias("last")).first()["last"]
 
 
-def _merge_slice(spark: SparkSession, slice_rows: DataFrame, slice_id: str, products: DataFrame,
-                 calendar: DataFrame, cells_dir: str, staging: str) -> None:
-    """Merge one slice into the stored partials, rewriting only the weeks it touches.
-
-    Partials keep the slice they came from, and a merge replaces the rows of
-    its own slice: applying a slice twice (a restart after a failure between
-    the merge and its record) leaves the table as applying it once.
-    """
-    new = weekly_partials(slice_rows, products, calendar).withColumn("slice", F.lit(slice_id))
-    merged = new
-    old = _read_or_none(spark, spark.read.parquet, cells_dir)
-    if old is not None:
-        touched = new.select("week_begin").distinct()
-        kept = old.join(touched, "week_begin", "left_semi").filter(F.col("slice") != slice_id)
-        merged = kept.unionByName(new)
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    # range-partition by week and key so each task writes few weeks and files stay large
-    tasks = max(spark.sparkContext.defaultParallelism, -(-staged.count() // ROWS_PER_FILE))
-    (
-        staged.repartitionByRange(tasks, "week_begin", F.xxhash64("sku", "store", "slice"))
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
-        .partitionBy("week_begin")
-        .parquet(cells_dir)
-    )
+def _after(slice_id: str) -> dt.datetime:
+    """The moment at which the slice after a day (yyyy-MM-dd), month or year begins."""
+    parts = [int(x) for x in slice_id.split("-")]
+    if len(parts) == 3:
+        day = dt.date(*parts) + dt.timedelta(days=1)
+    elif len(parts) == 2:
+        day = dt.date(parts[0] + parts[1] // 12, parts[1] % 12 + 1, 1)
+    else:
+        day = dt.date(parts[0] + 1, 1, 1)
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
 
 
 def upsert_slices(feed: DataFrame, products: DataFrame, calendar: DataFrame, out_dir: str,
                   period: str = "day") -> DataFrame:
-    """Merge the feed into a weekly table one load slice at a time.
-
-    Slices are the feed's load days (or months or years: ``period``), in
-    order. Each slice is reduced to partial sums at ``(sku, week_begin,
-    store)``, merged into the stored partials of the weeks it touches only
-    (dynamic partition overwrite), and the last applied slice is recorded,
-    so a restart resumes after it (the record also holds the last
-    ``loaded_at`` applied); a slice merged twice counts once.
-    Returns the weekly table.
+    """Merge what is new in the feed into a weekly table and return the table.
+
+    Slices are the feed's load days (or months or years: ``period``). All slices after the last
+    one applied are read in one scan, over their own range of ``loaded_at`` only, and reduced to
+    partial sums at ``(sku, week_begin, store, slice)``. These replace the partial sums of the same slices in the
+    weeks they touch; no other week is rewritten (dynamic partition overwrite). The last
+    applied slice is recorded at the end: a run that stopped before that is repeated, and a slice merged twice counts once.
     """
     spark = feed.sparkSession
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[period]
-    sliced = feed.withColumn("_slice", F.date_format(utc_date("loaded_at"), fmt))
-    slices = [r["_slice"] for r in sliced.select("_slice").distinct().orderBy("_slice").collect()]
     done = last_applied(spark, out_dir)
-    cells_dir = f"{out_dir}/cells"
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for i, s in enumerate(slices):
-            if done is not None and s <= done:
-                continue
-            rows = sliced.filter(F.col("_slice") == s).drop("_slice")
-            _merge_slice(spark, rows, s, products, calendar, cells_dir, f"{out_dir}/_staging/{i:06d}")
-            last_loaded = rows.agg(F.max("loaded_at").alias("m")).collect()[0]["m"]
-            spark.createDataFrame(
-                [(s, last_loaded)], "last_period string, last_loaded_at timestamp"
-            ).write.mode("overwrite").json(f"{out_dir}/_applied")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-    cells = _read_or_none(spark, spark.read.parquet, cells_dir)
-    if cells is None:
-        cells = spark.createDataFrame(
-            [], "sku bigint, week_begin date, store bigint, units double, rows bigint, late_rows bigint, slice string"
+    pending = feed if done is None else feed.filter(F.col("loaded_at") >= F.lit(_after(done)))
+    pending = pending.withColumn("slice", F.date_format(utc_date("loaded_at"), fmt))
+    last = pending.agg(F.max("slice").alias("slice"), F.max("loaded_at").alias("loaded_at")).first()
+    cells_dir, staging = f"{out_dir}/cells", f"{out_dir}/_staging"
+    if last["slice"] is not None:
+        merged = weekly_partials(pending, products, calendar, by=("slice",))
+        old = _stored(spark, cells_dir, CELLS_SCHEMA)
+        staging = f"{staging}/{last['slice']}-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(f"{staging}/new")
+        merged = new = spark.read.parquet(f"{staging}/new")
+        if old is not None:
+            kept = old.join(new.select("week_begin").distinct(), "week_begin", "left_semi")
+            merged = kept.filter(F.lit(done is not None) & (F.col("slice") <= F.lit(done))).unionByName(new)
+        merged.write.parquet(f"{staging}/merged")
+        staged = spark.read.parquet(f"{staging}/merged")
+        # range-partition by week and key so each task writes few weeks and files stay large
+        tasks = max(spark.sparkContext.defaultParallelism, -(-staged.count() // ROWS_PER_FILE))
+        (
+            staged.repartitionByRange(tasks, "week_begin", F.xxhash64("sku", "store", "slice"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", ROWS_PER_FILE)
+            .partitionBy("week_begin")
+            .parquet(cells_dir)
         )
-    return weekly_from_partials(cells)
+        applied = spark.createDataFrame([(last["slice"], last["loaded_at"])], APPLIED_SCHEMA)
+        applied.write.mode("overwrite").json(f"{out_dir}/_applied")
+        remove_own(spark, staging)
+    cells = _stored(spark, cells_dir, CELLS_SCHEMA)
+    return weekly_from_partials(spark.createDataFrame([], CELLS_SCHEMA) if cells is None else cells)
