@@ -135,7 +135,11 @@ class _Tree(HTMLParser):
 def parse(html: str | None) -> list[Node]:
     """Block elements of a page in page order, the root first."""
     tree = _Tree()
-    tree.feed(html or "")
+    html = html or ""
+    last = html.rfind("<")
+    if last > html.rfind(">") and html[last + 1 : last + 2] not in ("", " "):
+        html = html[:last]  # a tag that the page breaks off in
+    tree.feed(html)
     tree.close()
     nodes, stack = [], [tree.root]
     while stack:

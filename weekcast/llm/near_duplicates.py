@@ -2,8 +2,9 @@
 
 Texts with the same shingle set are one class, which its smallest id stands for. Bands of registers
 put classes that may be alike into common buckets. In each bucket all are compared with the first;
-what that leaves unconnected is compared within the bucket, by registers alone. Pairs whose
-estimated similarity is within reach of the threshold are confirmed on the full shingle sets of their texts.
+what that leaves unconnected is compared within the bucket. Pairs whose
+estimated similarity is within reach of the threshold are confirmed on the full shingle sets of their texts,
+and a pair that is connected already isn't compared again.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.buckets import CHUNK, by_cell, chunk_cells, whole_cells
+from weekcast.llm.buckets import by_cell, chunk_cells, whole_cells
 from weekcast.llm.components import connected_components
 from weekcast.llm.shingles import REGISTERS, WORDS, estimate_similarity, register_rows, registers, shingle_set
 from weekcast.session import checkpointed
@@ -23,6 +24,9 @@ from weekcast.session import checkpointed
 #: Registers in a band: with 32 bands of 4, a pair at similarity 0.75 shares a bucket except once in 200,000 times.
 BAND = 4
 
+#: Members of a bucket whose texts are held at once.
+CHUNK = 512
+
 #: Standard errors by which an estimate may fall short of the threshold before a pair is given up.
 MARGIN = 5.0
 
@@ -83,6 +87,42 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, least: float, words: int) ->
     return pairs.join(side("a"), "a").join(side("b"), "b").where(alike("text_a", "text_b")).select("a", "b")
 
 
+def _links_in_cells(batches: Iterator[pa.RecordBatch], least: float, words: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect what isn't connected yet, cell by cell.
+
+    A pair is looked at only in the first band that it shares, and only while its members are apart. Estimates
+    rule most pairs out; the others are confirmed on the full sets.
+    """
+    for cell in whole_cells(batches):
+        own, ids, band = register_rows(cell["registers"]), cell["row"].to_numpy(), cell["band"][0].as_py()
+        sizes, component, texts = cell["n_shingles"].to_numpy(), cell["component"].to_numpy().copy(), cell["text"]
+        sets: dict[int, np.ndarray] = {}
+        links = []
+        for at in range(len(ids) - 1):
+            others = at + 1 + np.flatnonzero(component[at + 1 :] != component[at])
+            if not len(others):
+                continue
+            equal = own[others] == own[at]
+            near = equal.mean(1) >= least - MARGIN * np.sqrt(least * (1 - least) / REGISTERS)
+            near &= equal.reshape(len(others), -1, BAND).all(2).argmax(1) == band
+            others = others[near]
+            if not len(others):
+                continue
+            found = estimate_similarity(np.broadcast_to(own[at], (len(others), REGISTERS)), own[others], np.full(len(others), sizes[at]), sizes[others])
+            for other in others[found.similarity + MARGIN * found.error >= least].tolist():
+                if component[other] == component[at]:
+                    continue
+                for k in (at, other):
+                    if k not in sets:
+                        sets[k] = shingle_set(texts[k].as_py(), words)
+                common = len(np.intersect1d(sets[at], sets[other], assume_unique=True))
+                if common >= least * (sizes[at] + sizes[other] - common) - 1e-9:
+                    links.append((ids[at], ids[other]))
+                    component[component == component[other]] = component[at]
+        if links:
+            yield pa.RecordBatch.from_pydict({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+
 def group_near_duplicates(
     documents: DataFrame, least: float = 0.75, words: int = WORDS, number: str | None = None, chunk: int = CHUNK
 ) -> DataFrame:
@@ -102,7 +142,7 @@ def group_near_duplicates(
     sketches = checkpointed(everything.join(classes.select("row"), "row").select("row", "digest", "n_shingles", "registers"), "classes")
 
     bands = F.expr(f"transform(sequence(0, {REGISTERS // BAND - 1}), i -> xxhash64(i, substring(registers, i * {2 * BAND} + 1, {2 * BAND})))")
-    entries = sketches.select("row", F.explode(bands).alias("bucket"))
+    entries = sketches.select("row", F.posexplode(bands).alias("band", "bucket"))
     heads = entries.groupBy("bucket").agg(F.min("row").alias("head"), F.count("*").alias("size")).where("size > 1")
     members = checkpointed(entries.join(heads, "bucket"), "bands")
     to_head = members.where("row <> head").select(F.col("row").alias("a"), F.col("head").alias("b")).distinct()
@@ -111,34 +151,15 @@ def group_near_duplicates(
     texts = checkpointed(rows.join(first.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row").select("row", "text"), "texts")
     links = checkpointed(_confirmed(first, texts, least, words), "links")
     known = connected_components(links).select(F.col("id").alias("row"), "component")
-    placed = members.join(known, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = placed.join(open_buckets.select("bucket"), "bucket").where("size > 2")
-    cells = by_cell(
-        chunk_cells(rest, "bucket", "size", "row", chunk).select("cell", "row", "component")
-        .join(sketches.select("row", "registers", "n_shingles"), "row")
+    placed = checkpointed(members.join(known, "row", "left").withColumn("component", F.coalesce("component", "row")), "placed")
+    open_buckets = placed.where("size > 2").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = checkpointed(
+        chunk_cells(placed.join(open_buckets.select("bucket"), "bucket"), "bucket", "size", "row", chunk).select("cell", "band", "row", "component"), "open-buckets"
     )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in whole_cells(batches):
-            own, ids = register_rows(cell["registers"]), cell["row"].to_numpy()
-            sizes, component = cell["n_shingles"].to_numpy(), cell["component"].to_numpy()
-            for at in range(len(ids) - 1):
-                others = at + 1 + np.flatnonzero(component[at + 1 :] != component[at])
-                if len(others):
-                    equal = (own[others] == own[at]).mean(1)
-                    others = others[equal >= least - MARGIN * np.sqrt(least * (1 - least) / REGISTERS)]
-                if len(others):
-                    a = np.broadcast_to(own[at], (len(others), REGISTERS))
-                    found = estimate_similarity(a, own[others], np.full(len(others), sizes[at]), sizes[others])
-                    others = others[found.similarity + MARGIN * found.error >= least]
-                if len(others):
-                    yield pa.RecordBatch.from_pydict({"a": pa.array(np.full(len(others), ids[at])), "b": pa.array(ids[others])})
-
-    more = checkpointed(cells.mapInArrow(compare, "a long, b long").distinct().join(first, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        wanted = more.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-        links = checkpointed(links.union(_confirmed(more, rows.join(wanted, "row").select("row", "text"), least, words)), "links")
+    if not rest.isEmpty():
+        needed = rows.join(rest.select("row").distinct(), "row").select("row", "text").join(sketches.select("row", "registers", "n_shingles"), "row")
+        found = by_cell(rest.join(needed, "row")).mapInArrow(lambda cells: _links_in_cells(cells, least, words), "a long, b long")
+        links = checkpointed(links.union(found), "links")
         known = connected_components(links).select(F.col("id").alias("row"), "component")
 
     whole = sketches.select("row", "digest").join(known, "row", "left").select("digest", F.coalesce("component", "row").alias("component"))

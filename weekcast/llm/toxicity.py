@@ -110,13 +110,13 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, prior: float = 100.0,
-    errors: float = 2.0, least: float = 2.0, gap: float = 0.1,
+    errors: float = 2.0, least: float = 4.0, gap: float = 0.1,
 ) -> ToxicityModel:
     """Learn from ``labels.toxic`` (1 or 0) of at most about ``rows`` documents.
 
     ``prior`` is the weight of the Dirichlet prior in words, besides half a word for each. A word's
-    score is its log-odds less ``errors`` standard errors; words that score below ``least``
-    count as other words, so that many weak words don't add up. Without toxic examples the
+    score is its log-odds less ``errors`` standard errors. Words whose log-odds are below ``least``,
+    or that score nothing, count as other words, so that many weak words don't add up. Without toxic examples the
     model finds nothing. A quarter of the documents only calibrates the
     probability, since words fit the documents that they were learned from too well.
     """
@@ -134,7 +134,7 @@ def fit_toxicity(
     toxic, clean = F.col("toxic") + share, F.col("clean") + share
     odds = F.log(toxic / (F.lit(all_toxic + prior) - toxic)) - F.log(clean / (F.lit(all_clean + prior) - clean))
     bound = odds - F.lit(errors) * F.sqrt(1 / toxic + 1 / clean)
-    chosen = counts.where("toxic >= 3").withColumn("odds", bound).where(F.col("odds") >= least).select("word", "odds", "clean").collect()
+    chosen = counts.where(odds >= least).withColumn("odds", bound).where("odds > 0.5").select("word", "odds", "clean").collect()
     scores = {r["word"]: float(r["odds"]) for r in chosen}
     # The best segment of n clean words follows an extreme-value law; its decay solves E[exp(decay * score)] = 1 over clean words.
     rates = np.array([(r["clean"] + 0.5) / all_clean for r in chosen])
