@@ -85,27 +85,39 @@ class PerfectHash:
 
 
 class WordEncoder:
-    """Encodes whole texts with a tokenizer that never joins anything across white space, and remembers words."""
+    """Encodes whole texts with a tokenizer that never joins anything across white space, and remembers words.
+
+    If the tokenizer's own rules lower the case, words that differ in it are remembered once.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[bytes, bytes] = {}
+        normalizer = self.tokenizer.normalizer
+        self._fold = bytes.lower if normalizer is not None and normalizer.normalize_str("A") == "a" else bytes
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text, followed by ``end``, as little-endian numbers."""
-        split = [(text or "").encode("utf-8", "replace").split() for text in texts]
+        split = [self._fold((text or "").encode("utf-8", "replace")).split() for text in texts]
         known = self._known
-        new = list({word for words in split for word in words if word not in known})
-        if len(known) + len(new) > REMEMBERED:
+        if len(known) > REMEMBERED:
             known.clear()
-            new = list({word for words in split for word in words})
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        known.update((word, np.array(x.ids, self.kind).tobytes()) for word, x in zip(new, found, strict=True))
+        whole = {word: self._parts(word) for words in split for word in words if word not in known}
+        new = list({part for parts in whole.values() for part in parts if part not in known})
+        found = self.tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
+        known.update((part, np.array(x.ids, self.kind).tobytes()) for part, x in zip(new, found, strict=True))
+        known.update({word: b"".join(map(known.__getitem__, parts)) for word, parts in whole.items()})
         last = np.array([end], self.kind).tobytes()
         return [b"".join([*map(known.__getitem__, words), last]) for words in split]
 
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """A word and the signs after it, which are always encoded apart from letters."""
+        core = word.rstrip(b".,;:!?*$%&#")
+        return (core, word[len(core) :]) if len(core) < len(word) and core[-1:].isalpha() else (word,)
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
