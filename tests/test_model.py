@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +190,13 @@ def test_fit_reaches_best_known_posterior():
                 posterior.SMOOTHING_STAGES = default
             best = min(best, prob.objective(q, prob.best_sigma(q), 1e-9))
         assert ours <= best + 1e-4 * abs(best)
+
+
+@pytest.mark.parametrize("bad", [float("nan"), float("inf")])
+def test_series_with_unusable_value_fails_alone(bad):
+    from weekcast.operators.posterior import fit_group
+
+    settings = {"key": "sku", "n_changepoints": 5, "changepoint_range": 0.8, "fourier_order": 2, "year_days": 365.25}
+    weeks = pd.date_range("2016-01-03", periods=40, freq="7D")
+    frame = pd.DataFrame({"sku": 1, "ds": weeks, "y": [1.0] * 39 + [bad], "holidays": [[]] * 40})
+    assert fit_group(frame, settings)["status"].tolist() == ["failed"]
