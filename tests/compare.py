@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["store_sales", "products", "fiscal_days", "holiday_dates", "forecast_requests", "previous_report"]
+TABLES = ["store_sales", "products", "fiscal_days", "holiday_dates", "forecast_requests", "previous_report", "stores", "next_year_sales"]
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_result
-from weekcast.plans import analytics_jobs, model_jobs, request_jobs, series_jobs
+from weekcast.plans import analytics_jobs, model_jobs, request_jobs, series_jobs, store_jobs
 from weekcast.plans.reference_sql import reference_sql
 
-MODULES = (series_jobs, request_jobs, model_jobs, analytics_jobs)
+MODULES = (series_jobs, request_jobs, model_jobs, analytics_jobs, store_jobs)
 # jobs that read a streamed or sliced feed are compared in the driver checks
 NOT_HERE = {"incremental_weekly_upsert", "streaming_weekly_units", "streaming_on_time_weekly_units",
             "streaming_feed_dedup"}

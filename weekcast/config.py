@@ -37,6 +37,8 @@ class ForecastConfig:
     year_days: float = 365.25
     n_changepoints: int = 25
     changepoint_range: float = 0.8
+    # scale of the Laplace prior on trend changes: a larger one lets the trend bend more
+    prior_scale: float = 0.05
     # z value of the two-sided 80 percent band
     band_z: float = 1.2816
     # 'exact': a holiday counts only on a week whose start date it equals;

@@ -27,10 +27,6 @@ def clean_label(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"[^a-zA-Z0-9]+", " ")
 
 
-def zero_if_null(c: Column | str) -> Column:
-    return F.coalesce(_col(c), F.lit(0.0))
-
-
 def relative_gap(a: Column | str, b: Column | str) -> Column:
     """Signed symmetric difference ``(a - b) / (0.5 * (a + b))``; null when ``a + b = 0``."""
     a, b = _col(a), _col(b)
@@ -63,10 +59,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
 
 
-def days_since_epoch(d: Column | str) -> Column:
-    return F.unix_date(_col(d))
-
-
 def weekly_step(ds: Column | str, steps: Column | str | int) -> Column:
     """``ds + 7 * steps`` days."""
     s = F.lit(steps) if isinstance(steps, int) else _col(steps)

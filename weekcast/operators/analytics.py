@@ -96,21 +96,15 @@ def seasonality_index(weekly: DataFrame, key: str, weeks: int = 52) -> DataFrame
 def event_lift(dept_weeks: DataFrame, name_weeks: DataFrame, key: str) -> DataFrame:
     """Mean weekly units in a holiday's event weeks over the mean in all other weeks.
 
-    ``dept_weeks`` is gap-filled ``(key, week_begin, units)`` over the
-    window; ``name_weeks`` is distinct ``(holiday, week_begin)`` inside it.
+    ``dept_weeks`` is gap-filled ``(key, week_begin, units)`` over the window;
+    ``name_weeks`` has every holiday name with every week of the window, and whether the week is an
+    ``event`` of that name. The other weeks are added up by themselves rather than as the total less
+    the event weeks, so that no rounding residue stands for 0.
     """
-    totals = dept_weeks.groupBy(key).agg(
-        F.sum("units").alias("_total"), F.count(F.lit(1)).alias("_weeks")
-    )
-    event = (
-        dept_weeks.join(name_weeks, "week_begin")
-        .groupBy(key, "holiday")
-        .agg(F.sum("units").alias("_event_units"), F.count(F.lit(1)).alias("_event_weeks"))
-    )
-    other_n = F.col("_weeks") - F.col("_event_weeks")
-    other_mean = F.try_divide(F.col("_total") - F.col("_event_units"), other_n.cast("double"))
-    event_mean = F.try_divide(F.col("_event_units"), F.col("_event_weeks").cast("double"))
-    lift = F.when(other_mean != 0, F.try_divide(event_mean, other_mean))
-    return event.join(totals, key).select(
-        key, "holiday", F.col("_event_weeks").cast("int").alias("event_weeks"), lift.alias("lift")
+    event = F.col("event")
+    sums = dept_weeks.join(name_weeks, "week_begin").groupBy(key, "holiday").agg(
+        F.count_if(event).cast("int").alias("event_weeks"),
+        F.avg(F.when(event, F.col("units"))).alias("_event_mean"),
+        F.avg(F.when(~event, F.col("units"))).alias("_other_mean"),
     )
+    return sums.select(key, "holiday", "event_weeks", F.try_divide("_event_mean", "_other_mean").alias("lift"))

@@ -313,5 +313,6 @@ def fit_map(cleaned: DataFrame, holidays: DataFrame, key: str, config: ForecastC
         "year_days": config.year_days,
         "n_changepoints": config.n_changepoints,
         "changepoint_range": config.changepoint_range,
+        "prior_scale": config.prior_scale,
     }
     return obs.groupBy(key).applyInPandas(lambda pdf: fit_group(pdf, settings), schema)

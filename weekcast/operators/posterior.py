@@ -54,8 +54,9 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 class SeriesProblem:
     """The scaled regression problem of one series."""
 
-    def __init__(self, t, ys, C, A, X):
+    def __init__(self, t, ys, C, A, X, laplace_scale=LAPLACE_SCALE):
         self.t, self.ys, self.C, self.A, self.X = t, ys, C, A, X
+        self.laplace_scale = laplace_scale
         self.n = len(ys)
         self.J = A.shape[1]
         self.n_params = 2 + self.J + X.shape[1]
@@ -87,7 +88,7 @@ class SeriesProblem:
     def prior(self, p, eps):
         delta = p[2 : 2 + self.J]
         gauss = 0.5 * np.dot(self.gauss_precision, p * p)
-        return gauss + np.sum(np.sqrt(delta * delta + eps * eps)) / LAPLACE_SCALE
+        return gauss + np.sum(np.sqrt(delta * delta + eps * eps)) / self.laplace_scale
 
     def _objective(self, r, p, sigma, eps):
         return (
@@ -121,7 +122,7 @@ class SeriesProblem:
             Jm = self.jacobian(p, s)
             delta = p[lo:hi]
             l1w = np.zeros(self.n_params)
-            l1w[lo:hi] = 1.0 / (LAPLACE_SCALE * np.sqrt(delta * delta + eps * eps))
+            l1w[lo:hi] = 1.0 / (self.laplace_scale * np.sqrt(delta * delta + eps * eps))
             inv_var = 1.0 / sigma**2
             grad = -(Jm.T @ r) * inv_var + (self.gauss_precision + l1w) * p
             hess = (Jm.T @ Jm) * inv_var
@@ -229,7 +230,7 @@ def build_problem(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings
     X = np.column_stack(cols) if cols else np.zeros((n, 0))
     s = changepoint_grid(t, settings["n_changepoints"], settings["changepoint_range"])
     A = np.maximum(0.0, t[:, None] - s[None, :]) if len(s) else np.zeros((n, 0))
-    prob = SeriesProblem(t, (y - floor) / scale, (cap - floor) / scale, A, X)
+    prob = SeriesProblem(t, (y - floor) / scale, (cap - floor) / scale, A, X, settings.get("prior_scale", LAPLACE_SCALE))
     meta = {"t0": t0, "span": span, "floor": floor, "cap": cap, "scale": scale, "names": names,
             "changepoints": s, "fourier_order": N}
     return prob, meta

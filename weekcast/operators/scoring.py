@@ -32,6 +32,12 @@ def percent_error(pairs: DataFrame, key: str, yhat: str = "yhat", y: str = "y")
     )
 
 
+def mean_error(pairs: DataFrame, key: str) -> DataFrame:
+    """``(key, error)``: ``100 * mean |(yhat - y) / yhat|``, unrounded; null when every forecast is zero."""
+    ratio = F.when(F.col("y").isNotNull(), abs_ratio(F.col("yhat") - F.col("y"), F.col("yhat")))
+    return pairs.groupBy(key).agg((F.lit(100.0) * F.avg(ratio)).alias("error"))
+
+
 def pair_steps(predicted: DataFrame, actuals: DataFrame, key: str) -> DataFrame:
     """Pair forecast step ``s`` with the ``s``-th holdout week (``week_no``) of the same key."""
     return predicted.select(key, "step", "yhat").join(

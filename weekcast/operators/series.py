@@ -30,12 +30,6 @@ def level_columns(level: str) -> tuple[str, str]:
         raise ValueError(f"unknown hierarchy level {level!r}; expected one of {sorted(LEVELS)}")
 
 
-def at_level(products: DataFrame, level: str) -> DataFrame:
-    """``(item_key, <key>, label)``: each item's series key and display name at ``level``."""
-    key, name = level_columns(level)
-    return products.select("item_key", key, F.col(name).alias("label"))
-
-
 def calendar_days(calendar: DataFrame, window: FiscalWindow | None = None) -> DataFrame:
     """Days of the calendar (all, or those of ``window``).
 

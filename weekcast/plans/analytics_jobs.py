@@ -10,7 +10,7 @@ from weekcast.functions.columns import utc_date
 from weekcast.operators import analytics as an
 from weekcast.operators import calendar as cal
 from weekcast.operators import series
-from weekcast.session import run_dir
+from weekcast.session import checkpointed, run_dir
 from weekcast.sources.tables import load_tables
 
 FEED_COLUMNS = ["date_key", "item_key", "store", "units", "loaded_at"]
@@ -65,7 +65,7 @@ def seasonality_index_by_class(spark: SparkSession, tables_dir: str) -> DataFram
         .groupBy("class_code", "week_of_year")
         .agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"))
     )
-    return an.seasonality_index(weekly, "class_code")
+    return an.seasonality_index(checkpointed(weekly, "class_weeks"), "class_code")
 
 
 def event_week_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +73,9 @@ def event_week_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, facts = _facts(spark, tables_dir)
     window = cal.fiscal_window(t.calendar, 201501, 201852)
     depts = an.with_hierarchy(an.period_cells(facts, ["week_begin"], by_store=False), t.products)
-    totals = depts.groupBy("dept_code", "week_begin").agg(F.sum("units").alias("units"))
-    keys = depts.select("dept_code").distinct()
+    # a row for each department and week, written once: it also tells which departments there are
+    totals = checkpointed(depts.groupBy("dept_code", "week_begin").agg(F.sum("units").alias("units")), "dept_weeks")
+    keys = totals.select("dept_code").distinct()
     dept_weeks = (
         series.week_spine(keys, window, "dept_code")
         .select("dept_code", F.col("ds").alias("week_begin"))
@@ -84,7 +85,10 @@ def event_week_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = t.calendar.select(F.col("calendar_date").alias("ds"), "week_begin", "fiscal_week").filter(
         F.col("fiscal_week").between(window.start, window.end)
     )
-    name_weeks = t.holidays.join(days, "ds").select("holiday", "week_begin").distinct()
+    events = t.holidays.join(days, "ds").groupBy("holiday").agg(F.collect_set("week_begin").alias("_events"))
+    name_weeks = events.withColumn("week_begin", F.explode(window.spine()["ds"])).select(
+        "holiday", "week_begin", F.array_contains("_events", F.col("week_begin")).alias("event")
+    )
     return an.event_lift(dept_weeks, name_weeks, "dept_code")
 
 
@@ -119,14 +123,14 @@ def sales_feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """Daily data-quality counts of the sales feed by load day."""
     t = load_tables(spark, tables_dir)
     feed = t.sales.withColumn("load_day", utc_date("loaded_at"))
+    # distinct rows with their copies hold all that the counts need, so the feed is read once
     distinct_rows = feed.groupBy("load_day", *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    repeats = distinct_rows.groupBy("load_day").agg(
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeats")
-    )
-    cells = feed.groupBy("load_day", "item_key", "date_key").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("units").isNull()).alias("null_units"),
-        F.count_if(F.col("store").isNull()).alias("null_store"),
+    copies_if = lambda condition: F.sum(F.when(condition, F.col("_copies")).otherwise(0))
+    cells = distinct_rows.groupBy("load_day", "item_key", "date_key").agg(
+        F.sum("_copies").alias("rows"),
+        F.sum(F.col("_copies") - 1).alias("repeats"),
+        copies_if(F.col("units").isNull()).alias("null_units"),
+        copies_if(F.col("store").isNull()).alias("null_store"),
     )
     items = t.products.select("item_key", F.lit(True).alias("_known_item")).distinct()
     days = t.calendar.select("date_key", "calendar_date")
@@ -134,13 +138,14 @@ def sales_feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
     late = F.col("calendar_date").isNotNull() & (F.datediff(F.col("load_day"), F.col("calendar_date")) > 7)
     per_day = joined.groupBy("load_day").agg(
         F.sum("rows").alias("rows"),
+        F.sum("repeats").alias("repeats"),
         F.sum("null_units").alias("null_units"),
         F.sum("null_store").alias("null_store"),
         F.sum(F.when(F.col("_known_item").isNull(), F.col("rows")).otherwise(0)).alias("unknown_item"),
         F.sum(F.when(F.col("calendar_date").isNull(), F.col("rows")).otherwise(0)).alias("unknown_date"),
         F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late"),
     )
-    return per_day.join(repeats, "load_day").select(
+    return per_day.select(
         "load_day", "rows", "repeats", "null_units", "null_store", "unknown_item", "unknown_date", "late"
     )
 
@@ -245,7 +250,8 @@ def load_sales_feed(spark: SparkSession, tables_dir: str, output_dir: str | None
     t = load_tables(spark, tables_dir)
     days = t.calendar.select("date_key", "fiscal_week", "week_begin", F.lit(True).alias("_day"))
     items = t.products.select("item_key", "sku", F.lit(True).alias("_item"))
-    checked = t.sales.join(days, "date_key", "left").join(items, "item_key", "left")
+    placed = t.sales.withColumn("_row", F.monotonically_increasing_id())
+    checked = placed.join(days, "date_key", "left").join(items, "item_key", "left")
     reason = (
         F.when(F.col("_day").isNull(), F.lit("unknown_date"))
         .when(F.col("_item").isNull(), F.lit("unknown_item"))
@@ -255,14 +261,14 @@ def load_sales_feed(spark: SparkSession, tables_dir: str, output_dir: str | None
     checked = checked.withColumn("reason", reason)
     out_dir = output_dir or run_dir(spark, "sales_feed")
     good_cols = [*FEED_COLUMNS, "sku", "fiscal_week", "week_begin"]
-    # Range-partition by week and a row hash before the partitioned write: sampling gives a
-    # heavy week many tasks and packs light weeks together, so files stay near
+    # Range-partition by week and place in the feed before the partitioned write: sampling gives a
+    # heavy week many tasks, also one of identical rows, and packs light weeks together, so files stay near
     # ROWS_PER_FILE rows instead of every task writing a small file into every week.
     total = t.sales.count()
     tasks = max(spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_FILE))
-    good = checked.filter(F.col("reason").isNull()).select(*good_cols)
+    good = checked.filter(F.col("reason").isNull()).select(*good_cols, "_row")
     (
-        good.repartitionByRange(tasks, "fiscal_week", F.xxhash64(*FEED_COLUMNS))
+        good.repartitionByRange(tasks, "fiscal_week", "_row").drop("_row")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("fiscal_week")
@@ -273,7 +279,8 @@ def load_sales_feed(spark: SparkSession, tables_dir: str, output_dir: str | None
     spark.read.parquet(f"{out_dir}/quarantine").groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows")
     ).write.mode("errorifexists").parquet(f"{out_dir}/reason_counts")
-    return spark.read.parquet(f"{out_dir}/good").select(*good_cols)
+    # the schema is given, since a feed without a good row leaves no file to take it from
+    return spark.read.schema(good.drop("_row").schema).parquet(f"{out_dir}/good").select(*good_cols)
 
 
 # ---------------------------------------------------------------- approximate

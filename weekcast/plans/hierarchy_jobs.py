@@ -1,12 +1,12 @@
 """Coherent forecasts across the product hierarchy.
 
-Series are forecast independently at SKU, class and department level. Their
-report weeks do not add up: a class forecast is not the sum of its SKUs'
-forecasts. Reconciliation here is top-down by forecast proportions: the
-department forecast is kept, each class gets the department forecast times
-its share of the positive class forecasts of that department, and each SKU
-its share of its class's reconciled forecast. When a parent has no forecast
-of its own (too little history), it is the sum of its children instead.
+Series are forecast independently at SKU, class and department level, in units
+per selling store. These don't add up, since every series divides by its own number
+of stores, so forecasts are first turned into units with the number of stores that each
+series is expected to sell in. Reconciliation then is top-down by forecast proportions: the
+department's units are kept, each class gets its share of them by the classes' positive
+forecasts, and each SKU its share of its class's. A parent without a forecast of its own (too little
+history) is the sum of its children instead. The result is turned back into units per store.
 Every step is a grouped sum and a join on the parent key, so no step pulls a
 whole level into one task.
 """
@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT
+from weekcast.operators import series
 from weekcast.operators.report import week_columns
 from weekcast.plans.forecast import ForecastRun
+from weekcast.session import checkpointed
 from weekcast.sources.tables import load_tables
 
 
@@ -55,43 +57,74 @@ def split_down(children: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
+def expected_stores(totals: DataFrame, key: str, recent_from) -> DataFrame:
+    """``(key, stores)``: the store count that turns units per store into units.
+
+    ``totals`` has ``(key, week_begin, units, stores)``. Weeks from ``recent_from`` on decide; a key that sold
+    nothing since then takes all weeks. Units over summed units per store makes the two measures agree on
+    the total of these weeks.
+    """
+    sold = totals.where((F.col("units") > 0) & (F.col("stores") > 0))
+    recent, rate = F.col("week_begin") >= F.lit(recent_from), F.col("units") / F.col("stores")
+    ratio = lambda within: F.try_divide(F.sum(F.when(within, F.col("units"))), F.sum(F.when(within, rate)))
+    return sold.groupBy(F.col(key).cast("bigint").alias("key")).agg(F.coalesce(ratio(recent), ratio(F.lit(True))).alias("stores"))
+
+
+def with_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Parents' forecasts, and the sum of the children for parents that have none.
+
+    Both have ``(key, report_week, base)``, children also ``parent``. Returns ``(key, report_week, base)``.
+    """
+    sums = children.groupBy(F.col("parent").alias("key"), "report_week").agg(F.sum("base").alias("_sum"))
+    return parents.select("key", "report_week", "base").join(sums, ["key", "report_week"], "full").select(
+        "key", "report_week", F.coalesce("base", "_sum").alias("base")
+    )
+
+
+def reconcile(skus: DataFrame, classes: DataFrame, depts: DataFrame, class_parent: DataFrame) -> DataFrame:
+    """Units that add up: ``(level, key, parent, report_week, base, reconciled)``.
+
+    ``skus`` has ``(key, parent, report_week, base)`` in units, ``classes`` and ``depts`` ``(key, report_week, base)``, and
+    ``class_parent`` the department of each class. Forecasts that add up already stay as they are.
+    """
+    classes = with_parents(skus, classes).join(class_parent, "key")
+    depts = with_parents(classes, depts).select(
+        "key", F.lit(None).cast("bigint").alias("parent"), "report_week", "base", F.col("base").alias("reconciled")
+    )
+    as_parents = lambda level: level.select(F.col("key").alias("parent"), "report_week", "reconciled")
+    class_rec = split_down(classes, as_parents(depts))
+    sku_rec = split_down(skus, as_parents(class_rec))
+    named = [rows.withColumn("level", F.lit(level)) for level, rows in (("dept", depts), ("class", class_rec), ("sku", sku_rec))]
+    return named[0].unionByName(named[1]).unionByName(named[2])
+
+
 def hierarchical_forecast_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SKU, class and department report-week forecasts made to add up down the hierarchy.
 
-    Returns ``(level, key, parent, report_week, base, reconciled)``.
+    Returns ``(level, key, parent, report_week, stores, base_units, reconciled_units, reconciled)``: units before and
+    after, which add up, and the reconciled units per store, which needn't.
     """
     tables = load_tables(spark, tables_dir)
     weeks = week_columns(DEFAULT)
+    run = ForecastRun(tables, DEFAULT)
     # one scan of the feed, reduced to item-week-store cells, serves all three levels
-    cells = ForecastRun(tables, DEFAULT).model_cells()
-    base = {}
+    cells = run.model_cells()
+    train = run.train_window
+    recent_from = train.weeks[-DEFAULT.period:][0][0]
+    units, stores = {}, []
     for level, key in (("sku", "sku"), ("class", "class_code"), ("dept", "dept_code")):
         rep, _ = ForecastRun(tables, DEFAULT, level, cells=cells).report(None, "map", label_col="label")
-        base[level] = long_report(rep, key, weeks)
+        totals = series.key_week_totals(cells.where(F.col("week_begin") <= F.lit(train.last_week)), tables.products, key)
+        factor = checkpointed(expected_stores(totals, key, recent_from), "expected_stores")
+        stores.append(factor.withColumn("level", F.lit(level)))
+        units[level] = checkpointed(
+            long_report(rep, key, weeks).join(factor, "key").select("key", "report_week", (F.col("yhat") * F.col("stores")).alias("base")), "unit_forecasts"
+        )
     products = tables.products
-    sku_parent = products.groupBy("sku").agg(F.min("class_code").cast("bigint").alias("parent"))
-    class_parent = products.groupBy("class_code").agg(F.min("dept_code").cast("bigint").alias("parent"))
-
-    classes = base["class"].withColumnRenamed("yhat", "base").join(
-        class_parent.withColumnRenamed("class_code", "key"), "key"
-    )
-    skus = base["sku"].withColumnRenamed("yhat", "base").join(sku_parent.withColumnRenamed("sku", "key"), "key")
-    # a department without its own forecast is the sum of its classes' forecasts
-    dept_sum = classes.groupBy(F.col("parent").alias("key"), "report_week").agg(F.sum("base").alias("_sum"))
-    depts = (
-        base["dept"].withColumnRenamed("yhat", "base")
-        .join(dept_sum, ["key", "report_week"], "full")
-        .select("key", F.lit(None).cast("bigint").alias("parent"), "report_week", "base",
-                F.coalesce(F.col("base"), F.col("_sum")).alias("reconciled"))
+    sku_parent = products.groupBy(F.col("sku").alias("key")).agg(F.min("class_code").cast("bigint").alias("parent"))
+    class_parent = products.groupBy(F.col("class_code").cast("bigint").alias("key")).agg(F.min("dept_code").cast("bigint").alias("parent"))
+    coherent = reconcile(units["sku"].join(sku_parent, "key"), units["class"], units["dept"], class_parent)
+    return coherent.join(stores[0].unionByName(stores[1]).unionByName(stores[2]), ["level", "key"], "left").select(
+        "level", "key", "parent", F.col("report_week").cast("int"), "stores", F.col("base").alias("base_units"),
+        F.col("reconciled").alias("reconciled_units"), F.try_divide("reconciled", "stores").alias("reconciled"),
     )
-    class_rec = split_down(classes, depts.select(F.col("key").alias("parent"), "report_week", "reconciled"))
-    sku_rec = split_down(skus, class_rec.select(F.col("key").alias("parent"), "report_week", "reconciled"))
-    parts = [
-        depts.withColumn("level", F.lit("dept")),
-        class_rec.withColumn("level", F.lit("class")),
-        sku_rec.withColumn("level", F.lit("sku")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("level", "key", "parent", F.col("report_week").cast("int"), "base", "reconciled")

@@ -97,15 +97,16 @@ def report_closed_form(spark: SparkSession, tables_dir: str, output_dir: str | N
 def seasonal_naive_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout error of the same-week-last-year forecast for every forecastable SKU."""
     run = _run(spark, tables_dir)
-    cleaned, holdout = run.prepared()
+    return _naive_errors(run, *run.prepared()).select("sku", "percent_error", "percent_error_actual", "n_weeks")
+
+
+def _naive_errors(run: ForecastRun, cleaned: DataFrame, holdout: DataFrame) -> DataFrame:
     last_year = cleaned.select(
         "sku", (F.col("fiscal_week") + 100).alias("fiscal_week"), F.col("y").alias("yhat")
     )
     pairs = holdout.withColumn("fiscal_week", run.holdout_window.fiscal_week_of("ds")).join(last_year, ["sku", "fiscal_week"], "left")
     errors = scoring.percent_error(pairs, "sku")
-    return cleaned.select("sku").distinct().join(errors, "sku", "left").select(
-        "sku", "percent_error", "percent_error_actual", "n_weeks"
-    )
+    return cleaned.select("sku").distinct().join(errors, "sku", "left")
 
 
 # ---------------------------------------------------------------- MAP fit
@@ -124,7 +125,7 @@ def holdout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = run.fit(cleaned, "map")
     errors = run.backtest(models, run.bounds(cleaned), actuals)
     return cleaned.select("sku").distinct().join(errors, "sku", "left").select(
-        "sku", "percent_error", "n_weeks"
+        "sku", "percent_error", F.coalesce("n_weeks", F.lit(0)).alias("n_weeks")
     )
 
 
@@ -179,8 +180,7 @@ def dept_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _level_report(spark, tables_dir, "dept")
 
 
-def _all_sku_errors(run: ForecastRun) -> DataFrame:
-    cleaned, actuals = run.prepared()
+def _all_sku_errors(run: ForecastRun, cleaned: DataFrame, actuals: DataFrame) -> DataFrame:
     models = run.fit(cleaned, "map")
     errors = run.backtest(models, run.bounds(cleaned), actuals)
     return cleaned.select("sku").distinct().join(errors, "sku", "left")
@@ -189,7 +189,7 @@ def _all_sku_errors(run: ForecastRun) -> DataFrame:
 def accuracy_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout accuracy of the fitted models per department."""
     run = _run(spark, tables_dir)
-    errors = _all_sku_errors(run)
+    errors = _all_sku_errors(run, *run.prepared())
     dept = run.tables.products.groupBy("sku").agg(F.min("dept_code").alias("dept_code"))
     err = F.col("percent_error")
     return (
@@ -207,8 +207,9 @@ def accuracy_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each SKU's fitted-model holdout error against the same-week-last-year baseline."""
     run = _run(spark, tables_dir)
-    model_err = _all_sku_errors(run).select("sku", F.col("percent_error").alias("model_error"))
-    base_err = seasonal_naive_backtest(spark, tables_dir).select(
+    prepared = run.prepared()
+    model_err = _all_sku_errors(run, *prepared).select("sku", F.col("percent_error").alias("model_error"))
+    base_err = _naive_errors(run, *prepared).select(
         "sku", F.col("percent_error").alias("baseline_error")
     )
     m, b = F.col("model_error"), F.col("baseline_error")

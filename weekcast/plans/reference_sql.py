@@ -545,6 +545,64 @@ SELECT p.key AS sku, p.ds, p.step, a.y, p.yhat,
 FROM pred p JOIN sigmas s USING (key) LEFT JOIN actual a ON a.key = p.key AND a.step = p.step"""
 
 
+STORE_LEVEL_SERIES = _with(
+    FACTS,
+    """weeks AS (SELECT DISTINCT week_begin AS ds, fiscal_week FROM fiscal_days WHERE fiscal_week BETWEEN 201627 AND 201826),
+cells AS (
+  SELECT sku, store, week_begin, sum(units) AS units FROM facts
+  WHERE store IS NOT NULL AND fiscal_week BETWEEN 201627 AND 201826 GROUP BY ALL),
+pairs AS (SELECT DISTINCT sku, store FROM cells)""",
+) + """
+SELECT p.sku, p.store, w.ds, w.fiscal_week, coalesce(c.units, 0.0) AS units
+FROM pairs p CROSS JOIN weeks w
+LEFT JOIN cells c ON c.sku = p.sku AND c.store = p.store AND c.week_begin = w.ds"""
+
+_REPORT_WEEKS = [f"w{i:02d}" for i in range(1, 53)]
+
+REPORT_VS_ACTUALS = _with(
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY "
+    + "coalesce(" + ", ".join(_REPORT_WEEKS) + ") IS NULL, "
+    + " + ".join(f"coalesce({w}, 0)" for w in _REPORT_WEEKS) + " DESC, "
+    + ", ".join(f"{w} DESC NULLS LAST" for w in _REPORT_WEEKS) + ") AS rn FROM previous_report)",
+    """best AS (
+  SELECT sku, unnest(range(201901, 201953)) AS fiscal_week, unnest([""" + ", ".join(_REPORT_WEEKS) + """]) AS forecast
+  FROM ranked WHERE rn = 1)""",
+    """weeks AS (SELECT DISTINCT week_begin AS ds, fiscal_week FROM fiscal_days WHERE fiscal_week BETWEEN 201901 AND 201952)""",
+    """sold AS (
+  SELECT p.sku, d.week_begin AS ds, sum(s.units) AS units, count(DISTINCT s.store) AS stores
+  FROM next_year_sales s JOIN products p ON s.item_key = p.item_key JOIN fiscal_days d ON s.date_key = d.date_key
+  WHERE d.fiscal_week BETWEEN 201901 AND 201952 GROUP BY ALL)""",
+    """joined AS (
+  SELECT b.sku, b.fiscal_week, w.ds, b.forecast,
+         CASE WHEN w.ds <= (SELECT max(ds) FROM sold) THEN coalesce(s.units / nullif(s.stores, 0), 0.0) END AS actual
+  FROM best b JOIN weeks w USING (fiscal_week) LEFT JOIN sold s ON s.sku = b.sku AND s.ds = w.ds)""",
+) + """
+SELECT CAST(sku AS BIGINT) AS sku, CAST(fiscal_week AS INTEGER) AS fiscal_week, ds, forecast, actual,
+       100 * abs((forecast - actual) / nullif(forecast, 0)) AS percent_error
+FROM joined"""
+
+STORE_COVERAGE_CHANGE = _with(
+    *(
+        f"""{name} AS (
+  SELECT DISTINCT p.sku, s.store FROM {feed} s
+  JOIN products p ON s.item_key = p.item_key JOIN fiscal_days d ON s.date_key = d.date_key
+  WHERE d.fiscal_year = {year} AND s.store IS NOT NULL)"""
+        for name, feed, year in (("was", "store_sales", 2018), ("now", "next_year_sales", 2019))
+    ),
+    "year AS (SELECT min(calendar_date) AS first_day, max(calendar_date) AS last_day FROM fiscal_days WHERE fiscal_year = 2019)",
+    """pairs AS (
+  SELECT coalesce(was.sku, now.sku) AS sku, was.sku IS NOT NULL AS w, now.sku IS NOT NULL AS n,
+         coalesce(t.closed_on <= last_day, false) AS shut, coalesce(t.opened_on >= first_day, false) AS fresh
+  FROM was FULL JOIN now ON was.sku = now.sku AND was.store = now.store
+  LEFT JOIN stores t ON t.store = coalesce(was.store, now.store) CROSS JOIN year)""",
+) + """
+SELECT sku, count(*) FILTER (WHERE w) AS stores_before, count(*) FILTER (WHERE n) AS stores_after,
+       count(*) FILTER (WHERE w AND n) AS kept, count(*) FILTER (WHERE NOT n AND shut) AS closed,
+       count(*) FILTER (WHERE NOT n AND NOT shut) AS dropped, count(*) FILTER (WHERE NOT w AND fresh) AS opened,
+       count(*) FILTER (WHERE NOT w AND NOT fresh) AS added
+FROM pairs GROUP BY sku"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL computing the same table."""
     return {
@@ -592,4 +650,7 @@ def reference_sql() -> dict[str, str]:
         "report_closed_form": REPORT_CLOSED_FORM,
         "forecast_components": FORECAST_COMPONENTS,
         "forecast_band": FORECAST_BAND,
+        "store_level_series": STORE_LEVEL_SERIES,
+        "report_vs_actuals": REPORT_VS_ACTUALS,
+        "store_coverage_change": STORE_COVERAGE_CHANGE,
     }

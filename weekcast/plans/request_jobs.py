@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT
 from weekcast.operators import holidays as hol
-from weekcast.operators import report, requests
+from weekcast.operators import requests
 from weekcast.plans.forecast import ForecastRun
-from weekcast.session import run_dir
+from weekcast.session import checkpointed, run_dir
 from weekcast.sources import reports as files
 from weekcast.sources.tables import load_tables
 
@@ -63,13 +63,12 @@ def forecast_backlog(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Request lines that get no forecast this run, in request order, written pipe-separated.
 
     A line is forecast when it is inside its batch limit and names a known
-    SKU with enough training history. (The forecasting job itself also adds
-    SKUs whose model fit fails.)
+    SKU with enough training history whose model fit succeeds.
     """
     run = _run(spark, tables_dir)
-    eligible = _eligible_requested(run)
-    backlog = requests.backlog_lines(run.parsed_requests, eligible)
+    models = run.fit(checkpointed(run.training(run.requested_keys()), "training_series"), "map")
     out_dir = output_dir or run_dir(spark, "forecast_backlog")
+    backlog = files.materialize(requests.backlog_lines(run.parsed_requests, run.usable(models)), f"{out_dir}/backlog_table")
     files.write_backlog(backlog, f"{out_dir}/{files.BACKLOG_FILE}")
     return backlog
 
@@ -116,8 +115,3 @@ def holiday_flags_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holidays falling on any day of each fiscal week."""
     t = load_tables(spark, tables_dir)
     return hol.holiday_flags_week(t.calendar, t.holidays)
-
-
-def previous_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The earlier run's report in the report layout, one row per SKU."""
-    return report.previous_rows(load_tables(spark, tables_dir).previous_report).drop("_total")

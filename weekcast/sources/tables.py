@@ -71,8 +71,20 @@ PREVIOUS_REPORT_SCHEMA = T.StructType(
     + [T.StructField(f"w{i:02d}", T.DoubleType()) for i in range(1, 53)]
 )
 
+STORES_SCHEMA = T.StructType(
+    [
+        T.StructField("store", T.LongType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("format", T.StringType()),
+        T.StructField("opened_on", T.DateType()),
+        T.StructField("closed_on", T.DateType()),
+    ]
+)
+
 SCHEMAS = {
     "store_sales": SALES_SCHEMA,
+    "next_year_sales": SALES_SCHEMA,
+    "stores": STORES_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "fiscal_days": CALENDAR_SCHEMA,
     "holiday_dates": HOLIDAYS_SCHEMA,
@@ -104,6 +116,15 @@ class RetailTables:
     def sales(self) -> DataFrame:
         return self._read("store_sales")
 
+    @cached_property
+    def next_year_sales(self) -> DataFrame:
+        """The feed of the year that the report covers."""
+        return self._read("next_year_sales")
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        return self._read("stores")
+
     @cached_property
     def products(self) -> DataFrame:
         return self._read("products")
