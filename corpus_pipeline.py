@@ -31,16 +31,21 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return known.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a row number ``_row``, as a written table: numbers given while reading may change from one read to the next."""
+    return checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = _numbered(docs)
     kept = group_near_duplicates(numbered, number="_row").where("kept").select(F.col("row").alias("_row"))
     return numbered.join(kept, "_row").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come to their target weights."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = _numbered(docs)
     copies = mix_sources(numbered, number="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
     return numbered.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weekcast.llm import jobs
 from weekcast.llm.bpe import SPLIT_PATTERN, StreamDecoder, TextEncoder, decode_ids, encode_text, parse_ranks, read_ranks
 from weekcast.llm.html_text import example_pages, extract_text, fit_extractor, parse
@@ -125,6 +127,27 @@ def test_near_duplicates_match_all_pairs(spark, scratch_dir):
         assert found == {i: (len(sets[i]), lowest[i], lowest[i] == i) for i in sets}
 
 
+def _reordered(documents):
+    """The same rows, in another order at every read."""
+
+    def shuffle(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    return documents.coalesce(1).mapInArrow(shuffle, documents.schema)
+
+
+def test_pipeline_keeps_rows_apart_when_reads_differ(spark):
+    # made-up documents: every third one repeats the one before it
+    texts = [" ".join(f"w{i - (i % 3 == 2)}x{k}" for k in range(5 + i % 7 - (i % 3 == 2))) for i in range(300)]
+    rows = [(i, text, "ab"[i % 2]) for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, _reordered(documents), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [i for i in range(300) if texts.index(texts[i]) == i]
+    copies = {r["doc_id"]: r["copies"] for r in mix_sources(documents).collect() if r["copies"]}
+    assert Counter(r["doc_id"] for r in corpus_pipeline.mix(spark, _reordered(documents), "").collect()) == copies
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", "b", "b", "b", "c", None]), "w " * rng.randint(0, 40)) for i in range(4000)]
