@@ -148,6 +148,14 @@ def test_pipeline_keeps_rows_apart_when_reads_differ(spark):
     assert Counter(r["doc_id"] for r in corpus_pipeline.mix(spark, _reordered(documents), "").collect()) == copies
 
 
+def test_near_duplicates_are_confirmed_on_their_own_texts(spark):
+    # made-up documents: pairs that differ in their last word
+    rows = [(i, " ".join([*(f"w{i // 2}x{k}" for k in range(40)), f"end{i}"])) for i in range(200)]
+    documents = _reordered(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r["component_id"] for r in group_near_duplicates(documents).collect()}
+    assert found == {i: i - i % 2 for i in range(200)}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", "b", "b", "b", "c", None]), "w " * rng.randint(0, 40)) for i in range(4000)]

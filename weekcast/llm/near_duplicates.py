@@ -133,10 +133,13 @@ def group_near_duplicates(
     with the smallest ``doc_id``. Documents without words, or with a null text, link with nothing.
     Repeated rows are documents of their own, so one of them is kept.
 
-    ``row`` is the column ``number`` of ``documents``, which must differ from row to row, or else the row's place. For that, and
-    because texts are read again to confirm links, ``documents`` should come straight from a table.
+    ``row`` is the column ``number`` of ``documents``, which must be stored in a table and differ from row to row, since texts are
+    read again to confirm links. Without it rows are numbered here, and written with their numbers for the same reason.
     """
-    rows = documents.select("doc_id", "text", (F.col(number) if number else F.monotonically_increasing_id()).alias("row"))
+    if number:
+        rows = documents.select("doc_id", "text", F.col(number).alias("row"))
+    else:
+        rows = checkpointed(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered")
     everything = checkpointed(sketch_documents(rows, words), "sketches")
     classes = everything.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("row"))
     sketches = checkpointed(everything.join(classes.select("row"), "row").select("row", "digest", "n_shingles", "registers"), "classes")
