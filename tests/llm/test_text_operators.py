@@ -226,6 +226,8 @@ def test_page_text(spark):
     pages = [
         ("<html><head><title>T</title><script>var a='</p>'</script><body><nav><a href=x>Home page</a></nav><article><h1>Head &amp; more</h1><p>First  part<br>goes <b>on.<p>Second"
          "<div class=ad>Buy now</div></article><footer>&copy; Someone</footer>", "Head & more\nFirst part goes on.\nSecond"),
+        ("<article><h1>Head</h1><p>First part, x <5 and more text, to the end.", "Head\nFirst part, x <5 and more text, to the end."),
+        ("<article><h1>Head</h1><p>First <svg/>part, <math />and more text.</p><p>Second part, to the end.</p><a", "Head\nFirst part, and more text.\nSecond part, to the end."),
         (None, ""), ("", ""), ("<p", ""),
     ]
     df = spark.createDataFrame([(i, html) for i, (html, _) in enumerate(pages)], "i int, html string")

@@ -45,6 +45,9 @@ OTHER_WORDS = frozenset(
 )
 _WORD = re.compile(r"[a-z]+")
 
+#: Where markup starts; any other "<" is text.
+_MARKUP = re.compile(r"<[a-zA-Z/!?]")
+
 
 class Node:
     """A block element: its parent, its own words' marks, and what it holds in page order."""
@@ -111,7 +114,8 @@ class _Tree(HTMLParser):
         return None
 
     def handle_startendtag(self, tag: str, attrs) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag not in ("svg", "math"):  # only these end with their own tag; others stay open in spite of the slash
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -136,9 +140,8 @@ def parse(html: str | None) -> list[Node]:
     """Block elements of a page in page order, the root first."""
     tree = _Tree()
     html = html or ""
-    last = html.rfind("<")
-    if last > html.rfind(">") and html[last + 1 : last + 2] not in ("", " "):
-        html = html[:last]  # a tag that the page breaks off in
+    for last in list(_MARKUP.finditer(html, html.rfind(">") + 1))[-1:]:
+        html = html[: last.start()]  # a tag that the page breaks off in
     tree.feed(html)
     tree.close()
     nodes, stack = [], [tree.root]
