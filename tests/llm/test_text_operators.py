@@ -20,6 +20,7 @@ from weekcast.llm.language import fit_languages, identify_language
 from weekcast.llm.mixing import mix_sources, word_count
 from weekcast.llm.near_duplicates import group_near_duplicates
 from weekcast.llm.quality import fit_quality, score_quality
+from weekcast.llm.samples import labelled_sample
 from weekcast.llm.toxicity import fit_toxicity, maximal_segments, score_text
 
 # Made-up texts with odd signs, for exact comparisons.
@@ -211,6 +212,21 @@ def test_classifiers_on_held_out_rows(spark, data_root):
     assert (tongues["lang_pred"] == tongues["lang"]).mean() > 0.97
 
 
+def test_rare_labels_are_learned_from_a_bounded_sample(spark):
+    rng = random.Random(8)
+    say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(4)) for _ in range(30))
+    # made-up documents: 40 of 6,000 are in another language and hold a word that stands for toxic ones
+    rows = [(i, say("uvwxyz") + " badword" if i % 150 == 0 else say("abcdef"), "rare" if i % 150 == 0 else "common", int(i % 150 == 0)) for i in range(6000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    sample = labelled_sample(documents, documents, "lang", 300).groupBy("lang").agg(F.count("*").alias("n"), F.sum("weight").alias("all")).collect()
+    found = {r["lang"]: (r["n"], r["all"]) for r in sample}
+    assert found["rare"] == (40, 40) and found["common"] == (pytest.approx(260, abs=60), pytest.approx(5960, rel=0.25))
+    tongue = identify_language(F.col("text"), fit_languages(documents, 300))["lang"]
+    toxic = score_text(F.col("text"), fit_toxicity(documents, documents, 300))["score"]
+    scored = documents.where("doc_id < 1500").select("lang", "toxic", tongue.alias("found"), toxic.alias("score")).collect()
+    assert all(r["found"] == r["lang"] and (r["score"] > 0.5) == r["toxic"] for r in scored)
+
+
 def test_models_without_labels(spark):
     documents = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "…", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")

@@ -9,20 +9,36 @@ from pyspark.sql import functions as F
 FIT_ROWS = 20_000
 
 
+def _most_of_each(sizes: list[int], rows: int) -> float:
+    """How many rows each label value may have at most, so that all together have ``rows``."""
+    left = float(rows)
+    for place, size in enumerate(sorted(sizes)):
+        level = left / (len(sizes) - place)
+        if size > level:
+            return level
+        left -= size
+    return float("inf")
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int = FIT_ROWS, seed: int = 7) -> DataFrame:
-    """``text`` and ``label`` of about ``rows`` documents, drawn by a seeded hash of ``doc_id``.
+    """``text``, ``label`` and ``weight`` of about ``rows`` documents, drawn by a seeded hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and the column ``label``; rows with a null in either
-    don't count. All labelled documents are taken while there are fewer than ``rows``,
-    and equal texts count once. What is broadcast is bounded by ``rows``.
+    don't count. All labelled documents are taken while there are fewer than ``rows``; beyond that, every
+    label value gets up to an equal number, so that rare ones are learned too. ``weight`` is how many labelled documents a
+    row stands for. Equal texts count once. What is broadcast is bounded by ``rows``.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", label)
-    share = min(1.0, rows / max(1, known.count()))
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
-    drawn = F.broadcast(known.withColumnRenamed(label, "_label"))
+    sizes = known.groupBy(label).agg(F.count("*").alias("_size"))
+    most = _most_of_each([r["_size"] for r in sizes.select("_size").collect()], rows)
+    weight = F.lit(1.0)
+    if most < float("inf"):
+        weight = F.greatest(weight, F.col("_size") / F.lit(most))
+        place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        known = known.join(F.broadcast(sizes), label).where(place * weight < 1)
+    drawn = F.broadcast(known.select("doc_id", F.col(label).alias("_label"), weight.alias("_weight")))
     return (
         documents.select("doc_id", "text").join(drawn, "doc_id")
-        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("_label").alias(label))
+        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("_label").alias(label), F.col("_weight").alias("weight"))
         .dropDuplicates(["text"])
     )

@@ -123,14 +123,15 @@ def fit_toxicity(
     labelled = labelled_sample(documents, labels, "toxic", rows)
     apart = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     sample = labelled.where(~apart)
-    classes = {int(r["toxic"]): r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    n_toxic, n_clean = classes.get(1, 0), classes.get(0, 0)
+    classes = {int(r["toxic"]): (r["n"], r["weight"]) for r in sample.groupBy("toxic").agg(F.count("*").alias("n"), F.max("weight").alias("weight")).collect()}
+    (n_toxic, toxic_weight), (n_clean, clean_weight) = classes.get(1, (0, 1.0)), classes.get(0, (0, 1.0))
     counts = _word_counts(sample)
     sums = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     all_toxic, all_clean = float(sums["toxic"] or 0), float(sums["clean"] or 0)
     if not n_toxic or not all_clean:
         return ToxicityModel({}, gap, 1.0, 1.0, 0.0, -5.0 if n_clean or not n_toxic else 5.0)
-    share = F.lit(0.5) + F.lit(prior / (all_toxic + all_clean)) * (F.col("toxic") + F.col("clean"))
+    overall = F.lit(toxic_weight) * F.col("toxic") + F.lit(clean_weight) * F.col("clean")
+    share = F.lit(0.5) + F.lit(prior / (toxic_weight * all_toxic + clean_weight * all_clean)) * overall
     toxic, clean = F.col("toxic") + share, F.col("clean") + share
     odds = F.log(toxic / (F.lit(all_toxic + prior) - toxic)) - F.log(clean / (F.lit(all_clean + prior) - clean))
     bound = odds - F.lit(errors) * F.sqrt(1 / toxic + 1 / clean)
@@ -146,7 +147,8 @@ def fit_toxicity(
         low, high = (low, middle) if mean > 1 else (middle, high)
     model = ToxicityModel(scores, gap, max(low, 1e-3), float(max(rates.sum(), 1e-6)), 1.0, 0.0)
     slope, offset = _logistic(*_evidence(labelled.where(apart), model))
-    return ToxicityModel(scores, gap, model.decay, model.scale, slope, offset)
+    # the sample may hold a larger part of the toxic documents than of the clean ones, which only moves the offset
+    return ToxicityModel(scores, gap, model.decay, model.scale, slope, offset + math.log(toxic_weight / clean_weight))
 
 
 def _evidence(sample: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
