@@ -227,6 +227,17 @@ def test_rare_labels_are_learned_from_a_bounded_sample(spark):
     assert all(r["found"] == r["lang"] and (r["score"] > 0.5) == r["toxic"] for r in scored)
 
 
+def test_quality_learns_from_documents_without_a_mark(spark):
+    rng = random.Random(9)
+    # made-up documents: a third are sentences, some of them marked good; the others are numbers and have no mark
+    sentence = lambda: " ".join("".join(rng.choice("abcdeilnorst") for _ in range(rng.randint(2, 9))) + rng.choice(["", "", "", ",", "."]) for _ in range(60))
+    numbers = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(60))
+    documents = spark.createDataFrame([(i, numbers() if i % 3 else sentence()) for i in range(1500)], "doc_id long, text string")
+    labels = documents.where("doc_id % 6 = 0").select("doc_id", F.lit(1).alias("quality"))
+    scored = documents.select("doc_id", score_quality(F.col("text"), fit_quality(documents, labels)).alias("score")).collect()
+    assert all((r["score"] > 0.5) == (r["doc_id"] % 3 == 0) for r in scored)
+
+
 def test_models_without_labels(spark):
     documents = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "…", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")

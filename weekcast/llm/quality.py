@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.samples import FIT_ROWS, labelled_sample
+from weekcast.llm.samples import FIT_ROWS, labelled_sample, text_sample
 
 FEATURES = (
     "log words", "mean word length", "upper-case share", "digit share", "sign share", "full-stop share", "distinct word share",
@@ -63,9 +63,17 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def estimate_prior(marks: np.ndarray) -> float:
-    """Share of good text, from a sample's marks, kept off 0 and 1."""
-    return float(np.clip(marks.mean(), 0.05, 0.95)) if len(marks) else 0.5
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good text in unlabelled text, from the scores of both, kept off 0 and 1.
+
+    Above any score, the unlabelled rows hold at least that share of what the good ones hold. The
+    score where the two come closest, with an allowance for chance, has next to no bad text above it.
+    """
+    levels = np.unique(good)
+    above = lambda scores: 1 - np.searchsorted(np.sort(scores), levels) / len(scores)
+    chance = np.sqrt(np.log(40) / 2) * (len(good) ** -0.5 + len(unlabelled) ** -0.5)
+    best = np.argmin((above(unlabelled) + chance) / above(good))
+    return float(np.clip(above(unlabelled)[best] / above(good)[best], 0.05, 0.95))
 
 
 def fit_network(good: np.ndarray, unlabelled: np.ndarray, prior: float, units: int = 16, steps: int = 3000, seed: int = 5) -> QualityModel:
@@ -108,17 +116,19 @@ def features_of(text: Column) -> Column:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel | None:
-    """Learn from at most about ``rows`` documents with a mark in ``labels.quality``.
+    """Learn from at most about ``rows`` documents with ``labels.quality`` 1, and as many of all ``documents``.
 
-    Documents marked 1 are the trusted ones; the whole sample, its marks set aside, is
-    the unlabelled text, and the marks give the class prior. None without a good document.
+    The former are the trusted ones, the latter the unlabelled text, whether they have a mark or not. A first network,
+    fitted to one half of both, ranks the other half to estimate the class prior. None without a good document.
     """
-    sample = labelled_sample(documents, labels, "quality", rows).select(features_of(F.col("text")).alias("x"), "quality").toPandas()
-    marks = sample["quality"].to_numpy(dtype=float) if len(sample) else np.empty(0)
-    if not (marks == 1).any():
+    features = lambda sample: [np.array(x) for x in sample.select(features_of(F.col("text")).alias("x")).toPandas()["x"]]
+    good = features(labelled_sample(documents, labels.where("quality = 1"), "quality", rows))
+    if not good:
         return None
-    x = np.stack(sample["x"].to_numpy())
-    return fit_network(x[marks == 1], x, estimate_prior(marks))
+    good, unlabelled = np.stack(good), np.stack(features(text_sample(documents, rows)))
+    ranking = fit_network(good[::2], unlabelled[::2], 0.5)
+    apart = slice(1, None, 2) if min(len(good), len(unlabelled)) > 1 else slice(None)
+    return fit_network(good, unlabelled, estimate_prior(ranking.score(good[apart]), ranking.score(unlabelled[apart])))
 
 
 def score_quality(text: Column, model: QualityModel | None) -> Column:

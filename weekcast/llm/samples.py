@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for fitting classifiers."""
+"""Bounded samples of documents for fitting classifiers."""
 
 from __future__ import annotations
 
@@ -20,6 +20,15 @@ def _most_of_each(sizes: list[int], rows: int) -> float:
     return float("inf")
 
 
+def text_sample(documents: DataFrame, rows: int = FIT_ROWS, seed: int = 7) -> DataFrame:
+    """``text`` of about ``rows`` of all documents, labelled or not, drawn by a seeded hash; equal texts count once."""
+    share = rows / max(1, documents.count())
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    if share < 1:
+        texts = texts.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) < F.lit(share * (1 << 40)))
+    return texts.select("text").dropDuplicates()
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int = FIT_ROWS, seed: int = 7) -> DataFrame:
     """``text``, ``label`` and ``weight`` of about ``rows`` documents, drawn by a seeded hash of ``doc_id``.
 
