@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekcast.llm.alignment import align_documents
 from weekcast.llm.bpe import decode_ids, encode_text, read_ranks
 from weekcast.llm.hamming import nearest_vectors
 from weekcast.llm.html_text import extract_text, fit_extractor
@@ -15,7 +16,9 @@ from weekcast.llm.language import fit_languages, identify_language
 from weekcast.llm.lattice import link_vectors
 from weekcast.llm.mixing import mix_sources
 from weekcast.llm.near_duplicates import group_near_duplicates
+from weekcast.llm.phrases import mine_phrases
 from weekcast.llm.quality import fit_quality, score_quality
+from weekcast.llm.sharding import assign_shards
 from weekcast.llm.toxicity import fit_toxicity, score_text
 from weekcast.session import run_dir
 
@@ -115,3 +118,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id", held_out(3, 1).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
     )
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most, as candidates for a glossary or a vocabulary."""
+    return mine_phrases(table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """The shard and place of every document, for shards of nearly equal bytes that keep copies together."""
+    dealt = assign_shards(table(spark, tables_dir, "documents"), shards)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, ranks: str | None = None, model: str | None = None) -> DataFrame:
+    """How two tokenizers' ids of every document go together, to carry embeddings or scores from one vocabulary to the other."""
+    with open(model or tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return align_documents(table(spark, tables_dir, "documents"), read_ranks(ranks or tokenizer_file("byte_bpe_50k.tiktoken")), pieces)
