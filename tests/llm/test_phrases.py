@@ -60,10 +60,10 @@ def test_phrases_that_share_a_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr(phrases.zlib, "crc32", lambda data, seed=0: 7)  # every word has the same hash
     every = np.full(16, 255, np.uint8)
     found: Counter = Counter()
-    for batch in phrases._count("en", [b"a b a b c", b"c b a"], False, phrases._Frequent(every, every), 2):
+    for batch in phrases._count_phrases("en", phrases._Slice("en", [b"a b a b c", b"c b a"]), phrases._Frequent(every, every), 2):
         for phrase, n in zip(batch["phrase"].to_pylist(), batch["n"].to_pylist(), strict=True):
             found[phrase] += n
-    assert found == {"a b": 2, "b a": 2, "b c": 1, "c b": 1}
+    assert found == {"": 8, "a": 3, "b": 3, "c": 2, "a b": 2, "b a": 2, "b c": 1, "c b": 1}
 
 
 def test_large_counts_are_exact(spark):

@@ -6,9 +6,9 @@ seen often enough, and is counted for one full cycle of shards from there. Lengt
 same scans, and most long phrases are complete before a pass for their own length would have begun. The work ends when no
 phrase is being counted any more.
 
-Each scan knows the frequent phrases by a bit table of limited size. A bit set by chance lets a phrase be counted
-too early; any run of as many scans as there are shards holds every document once, so its sum never passes the true
-frequency, and the sum over the phrase's own cycle is exact.
+While counting, a phrase is a hash of 60 bits. The scans know the frequent ones by a bit table of limited size. A bit set by
+chance lets a phrase be counted too early, and two phrases may share a hash; both can only add phrases, as any run of as many scans as
+there are shards holds every document once. A last scan writes the frequent phrases out and counts them exactly.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from weekcast.session import checkpointed, remove_own, run_dir
 
 #: Shards that are scanned in turn.
-SHARDS = 4
+SHARDS = 3
 #: Bytes of text that are counted at once in a task.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Bits of the table of frequent phrases: at least, for each phrase, and at most (32 MB).
 LEAST_BITS, PHRASE_BITS, MOST_BITS = 1 << 20, 32, 1 << 28
 
@@ -36,8 +36,8 @@ _KINDS = np.zeros(256, np.uint8)
 _KINDS[[0x20, 0x09]] = 1
 _KINDS[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = 2
 
-_COUNTS = "lang string, phrase string, words int, key bigint, n bigint"
-_COUNTS_ARROW = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("key", pa.int64()), ("n", pa.int64())])
+_KEYS = pa.schema([("key", pa.int64()), ("n", pa.int64())])
+_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
 
 
 class _Frequent:
@@ -47,16 +47,11 @@ class _Frequent:
         self.known, self.recent = known, recent
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = keys & (8 * len(self.known) - 1)
+        places = keys >> 3 & 8 * len(self.known) - 1
         byte, bit = places >> 3, (places & 7).astype(np.uint8)
         return (self.known[byte] >> bit & 1).astype(bool), (self.recent[byte] >> bit & 1).astype(bool)
 
 
-def _keys(hashes: np.ndarray) -> np.ndarray:
-    """Numbers of 32 bits from hashes of 64, for a place in the bit tables."""
-    return (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
-
-
 def _split(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Words of the lower-cased texts: their number in a list of distinct words, that list, and the piece each stands in."""
     data = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
@@ -70,85 +65,98 @@ def _split(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary, np.searchsorted(np.flatnonzero(kinds == 2), starts)
 
 
-def _count(lang: str, texts: list[bytes], with_words: bool, frequent: _Frequent | None, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases that are being counted, by length; no words at all are the phrase of length 0."""
+class _Slice:
+    """The words of some texts in one language, and the keys of the phrases that start at each of them."""
 
-    def counted(length: int, phrases: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        size = len(phrases)
-        return pa.record_batch([pa.repeat(lang, size), phrases, pa.repeat(pa.scalar(length, pa.int32()), size), keys, counts], schema=_COUNTS_ARROW)
-
-    ids, names, piece = _split(texts)
-    seed = zlib.crc32(lang.encode() + b"\0")
-    name_hashes = np.fromiter((zlib.crc32(name, seed) for name in names.cast(pa.binary()).to_pylist()), np.uint64, len(names))
-    if with_words:
-        yield counted(0, pa.array([""]), np.zeros(1, np.int64), np.array([len(ids)]))
-        yield counted(1, names, _keys(name_hashes), np.bincount(ids, minlength=len(names)))
-    if frequent is None:
-        return
-    words = name_hashes[ids]
-    hashes = words  # of the phrase that starts at each word
-    for length in range(2, longest + 1):
-        if len(ids) < length:
-            return
-        known, recent = frequent.look_up(_keys(hashes))
-        hashes = hashes[:-1] * np.uint64(0x100000001B3) + words[length - 1 :]
-        # a phrase is counted for one cycle after the later of its two parts became frequent
-        at = np.flatnonzero(known[:-1] & known[1:] & (recent[:-1] | recent[1:]) & (piece[: len(hashes)] == piece[length - 1 :]))
-        if not len(at):
-            continue
-        _, first, own, counts = _distinct(hashes[at])
-        # different phrases with one hash, should there be any, are handed on one by one
-        sample = at[first]
-        strange = np.zeros(len(at), bool)
-        for place in range(length):
-            strange |= ids[at + place] != ids[sample[own] + place]
-        if strange.any():
-            counts = np.concatenate([counts - np.bincount(own[strange], minlength=len(counts)), np.ones(strange.sum(), np.int64)])
-            sample = np.concatenate([sample, at[strange]])
-        phrases = pc.binary_join_element_wise(*[names.take(pa.array(ids[sample + place])) for place in range(length)], " ")
-        yield counted(length, phrases, _keys(hashes[sample]), counts)
+    def __init__(self, lang: str, texts: list[bytes]):
+        self.ids, self.names, self.piece = _split(texts)
+        seed = zlib.crc32(lang.encode() + b"\0")
+        hashes = np.fromiter((zlib.crc32(name, seed) for name in self.names.cast(pa.binary()).to_pylist()), np.uint64, len(self.names))
+        self.words = hashes[self.ids]
+
+    def lengths(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: the key of the phrase at each word, and whether it lies within one piece. A key ends in the length."""
+        hashes = self.words
+        for length in range(1, min(longest, len(self.ids)) + 1):
+            if length > 1:
+                hashes = hashes[:-1] * np.uint64(0x100000001B3) + self.words[length - 1 :]
+            mixed = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+            keys = ((mixed ^ mixed >> np.uint64(29)) >> np.uint64(4) << np.uint64(3)).astype(np.int64) | length
+            yield length, keys, self.piece[: len(keys)] == self.piece[length - 1 :]
 
 
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``np.unique`` with all its extras, without sorting: values, a place of each, the number of each row's value, counts."""
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, which of them stands in each row, and how often each occurs; without sorting."""
     encoded = pa.array(values).dictionary_encode()
     own = encoded.indices.to_numpy()
-    place = np.empty(len(encoded.dictionary), np.int64)
-    place[own] = np.arange(len(own))
-    return encoded.dictionary.to_numpy(), place, own, np.bincount(own, minlength=len(place))
-
-
-def _scan(documents: DataFrame, with_words: bool, frequent: _Frequent | None, longest: int) -> DataFrame:
-    """Occurrences of every phrase that is being counted in ``documents`` (``lang``, ``text``)."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[bytes]] = {}
-        size = 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
-                held.setdefault(lang, []).append(text)
-                size += len(text)
-                if size >= SLICE_BYTES:
-                    for of, texts in held.items():
-                        yield from _count(of, texts, with_words, shared.value, longest)
-                    held, size = {}, 0
-        for of, texts in held.items():
-            yield from _count(of, texts, with_words, shared.value, longest)
-
-    return documents.select("lang", "text").mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("n"))
-
-
-def _bit_tables(reached: DataFrame, phrases: int, step: int, shards: int) -> _Frequent:
-    """The phrases of ``reached`` as bits; at most ``MOST_BITS`` come to the driver."""
-    bits = LEAST_BITS
+    return encoded.dictionary.to_numpy(), own, np.bincount(own, minlength=len(encoded.dictionary))
+
+
+def _count_keys(part: _Slice, with_words: bool, frequent: _Frequent | None, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that are being counted."""
+    known = recent = None
+    for length, keys, whole in part.lengths(longest if frequent else 1):
+        counted = None
+        if length > 1:
+            # a phrase is counted for one cycle after the later of its two parts became frequent
+            counted = keys[whole & known[:-1] & known[1:] & (recent[:-1] | recent[1:])]
+        elif with_words:
+            counted = keys
+        if counted is not None and len(counted):
+            distinct, _, counts = _distinct(counted)
+            yield pa.record_batch([distinct, counts], schema=_KEYS)
+        if frequent is not None and length < longest:
+            known, recent = frequent.look_up(keys)
+
+
+def _count_phrases(lang: str, part: _Slice, frequent: _Frequent, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the frequent phrases, written out; no words at all are the phrase of length 0."""
+
+    def counted(length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        size = len(phrases)
+        return pa.record_batch([pa.repeat(lang, size), phrases, pa.repeat(pa.scalar(length, pa.int32()), size), counts], schema=_PHRASES)
+
+    yield counted(0, pa.array([""]), np.array([len(part.ids)]))
+    for length, keys, whole in part.lengths(longest):
+        at = np.flatnonzero(whole & frequent.look_up(keys)[0])
+        distinct, own, counts = _distinct(keys[at])
+        sample = np.empty(len(distinct), np.int64)
+        sample[own] = at
+        # phrases that share a key with another one are handed on one by one
+        other = np.zeros(len(at), bool)
+        for place in range(length):
+            other |= part.ids[at + place] != part.ids[sample[own] + place]
+        if other.any():
+            counts = np.concatenate([counts - np.bincount(own[other], minlength=len(counts)), np.ones(other.sum(), np.int64)])
+            sample = np.concatenate([sample, at[other]])
+        words = [part.names.take(pa.array(part.ids[sample + place])) for place in range(length)]
+        yield counted(length, pc.binary_join_element_wise(*words, " ") if length > 1 else words[0], counts)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Slice]]:
+    """Texts of one language at a time, several together."""
+    held: dict[str, list[bytes]] = {}
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
+            held.setdefault(lang, []).append(text)
+            size += len(text)
+            if size >= SLICE_BYTES:
+                yield from ((of, _Slice(of, texts)) for of, texts in held.items())
+                held, size = {}, 0
+    yield from ((of, _Slice(of, texts)) for of, texts in held.items())
+
+
+def _bit_tables(reached: DataFrame, step: int, shards: int) -> _Frequent:
+    """The phrases of ``reached`` as bits; at most ``MOST_BITS`` of each table come to the driver."""
+    phrases, bits = reached.count(), LEAST_BITS
     while bits < min(MOST_BITS, phrases * PHRASE_BITS):
         bits *= 2
-    place = F.col("key") % F.lit(bits) + 1  # bits are numbered from 1
+    place = F.shiftright("key", 3) % F.lit(bits) + 1  # bits are numbered from 1
+    recent = F.when(F.col("step") >= step - shards, F.bitmap_bit_position("place"))
     tables = (
-        reached.select(place.alias("place"), (F.col("step") >= step - shards).alias("recent"))
-        .groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("known"), F.bitmap_construct_agg(F.when(F.col("recent"), F.bitmap_bit_position("place"))).alias("recent"))
+        reached.select(place.alias("place"), "step").groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("known"), F.bitmap_construct_agg(recent).alias("recent"))
     )
     known, recent = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
     for row in tables.toLocalIterator():
@@ -158,8 +166,41 @@ def _bit_tables(reached: DataFrame, phrases: int, step: int, shards: int) -> _Fr
     return _Frequent(known, recent)
 
 
+def _frequent_keys(texts: DataFrame, least: int, longest: int, shards: int) -> _Frequent:
+    """Bit table of all phrases with ``least`` occurrences or more, and perhaps of some others, by cyclic scans of the shards."""
+    spark = texts.sparkSession
+    scans: list[str] = []
+    reached, frequent, step = None, None, 0
+    while True:
+        shared = spark.sparkContext.broadcast(frequent)
+
+        def count(batches: Iterator[pa.RecordBatch], with_words: bool = step < shards, shared=shared) -> Iterator[pa.RecordBatch]:
+            for _, part in _slices(batches):
+                yield from _count_keys(part, with_words, shared.value, longest)
+
+        shard = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(count, "key bigint, n bigint")
+        scans.append(run_dir(spark, "phrase-counts"))
+        shard.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(scans[-1])
+        # the last scans, one for each shard, hold every document once
+        sums = spark.read.schema("key bigint, n bigint").parquet(*scans[-shards:]).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        now = sums.select("key", F.lit(step).alias("step"))
+        if reached is not None:
+            now = reached.unionByName(now).groupBy("key").agg(F.min("step").alias("step"))
+        reached = checkpointed(now, "phrase-keys")
+        if len(scans) >= shards:
+            remove_own(spark, scans[-shards])
+        step += 1
+        frequent = _bit_tables(reached, step, shards)
+        last = reached.where(F.col("key").bitwiseAND(F.lit(7)) < longest).agg(F.max("step")).first()[0]
+        if step >= shards and (last is None or last < step - shards):
+            break
+    for scan in scans[1 - shards :] if shards > 1 else []:
+        remove_own(spark, scan)
+    return frequent
+
+
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, shards: int = SHARDS) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``f``: all phrases of up to ``longest`` words with ``least`` occurrences or more.
+    """``lang``, ``phrase``, ``words`` and ``f``: all phrases of up to ``longest`` words (7 at most) with ``least`` occurrences or more.
 
     The empty phrase (``words`` = 0) stands for all words of a language. Words are what blanks (space, tab) separate after A-Z
     have become lower case; a phrase doesn't reach across ``.,;:!?`` or the end of a line. Null texts have no
@@ -172,33 +213,16 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, s
         .where(F.col("text").isNotNull()).write.partitionBy("shard").parquet(folder)
     )
     texts = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    scans: list[str] = []
-    reached, frequent, step = None, None, 0
-    while True:
-        scans.append(run_dir(spark, "phrase-counts"))
-        _scan(texts.where(F.col("shard") == step % shards), step < shards, frequent, longest).write.parquet(scans[-1])
-        # the last scans, one for each shard, hold every document once
-        sums = spark.read.parquet(*scans[-shards:]).groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-        now = sums.withColumn("step", F.lit(step))
-        if reached is not None:
-            now = reached.unionByName(now).groupBy("lang", "phrase", "words", "key").agg(F.max("f").alias("f"), F.min("step").alias("step"))
-        before, reached_folder = reached, run_dir(spark, "phrases")
-        now.write.parquet(reached_folder)
-        reached = spark.read.schema("lang string, phrase string, words int, key bigint, f bigint, step int").parquet(reached_folder)
-        if before is not None:
-            remove_own(spark, earlier_folder)
-        earlier_folder = reached_folder
-        if len(scans) >= shards:
-            remove_own(spark, scans[-shards])
-        step += 1
-        growing = reached.where(F.col("words").between(1, longest - 1)).agg(F.count("*").alias("n"), F.max("step").alias("last")).first()
-        if step >= shards and (growing["last"] is None or growing["last"] < step - shards):
-            break
-        frequent = _bit_tables(reached.where(F.col("words").between(1, longest - 1)), growing["n"], step, shards)
-    for scan in scans[-shards + 1 :]:
-        remove_own(spark, scan)
+    shared = spark.sparkContext.broadcast(_frequent_keys(texts, least, longest, shards))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, part in _slices(batches):
+            yield from _count_phrases(lang, part, shared.value, longest)
+
+    counted = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, words int, n bigint")
+    found = checkpointed(counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "frequent-phrases")
     remove_own(spark, folder)
-    return reached.drop("key", "step")
+    return found
 
 
 def _joined(first: int | Column, length: Column) -> Column:
@@ -220,7 +244,7 @@ def mine_phrases(documents: DataFrame, least: int = 100, longest: int = 5, top:
     in a longer one with at least ``contained`` percent of its occurrences is left out. Ties go to more occurrences, then to the phrase
     that sorts first; a corpus without frequent phrases gives no rows.
     """
-    found = checkpointed(frequent_phrases(documents, least, longest), "frequent-phrases")
+    found = frequent_phrases(documents, least, longest)
     counts = found.where("words > 0").select("lang", "phrase", "f")
     phrases = found.where("words > 1").select("lang", "phrase", "words", F.col("f").alias("a"), F.split("phrase", " ").alias("_words"))
     cuts = phrases.withColumn("_cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).select(
