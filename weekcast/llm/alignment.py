@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from weekcast.llm.bpe import SPLIT_PATTERN, parse_ranks
 from weekcast.session import checkpointed, remove_own, run_dir
 
 #: Bytes of text that are aligned at once in a task.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Pairs whose counts are sent to all tasks at once (13 bytes each); with more pairs, the links are read again for each part.
 PART_PAIRS = 4_000_000
 
@@ -110,14 +111,14 @@ def align_texts(documents: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(ranks, model)
         for batch in batches:
-            texts = batch["text"].to_pylist()
+            sizes = pc.binary_length(batch["text"]).to_pylist()
             start = size = 0
-            for end, text in enumerate(texts, 1):
-                size += len(text)
-                if size < SLICE_BYTES and end < len(texts):
+            for end, own in enumerate(sizes, 1):
+                size += own
+                if size < SLICE_BYTES and end < len(sizes):
                     continue
                 part = batch.slice(start, end - start)
-                rows = aligner.align(texts[start:end])
+                rows = aligner.align(part["text"].to_pylist())
                 n_a, n_b, n_groups, digests, links = zip(*rows, strict=True)
                 offsets = np.concatenate([[0], np.cumsum([len(own) for own in links])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(links)))
