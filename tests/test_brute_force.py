@@ -69,7 +69,7 @@ def sku_errors(spark, small_dir):
     from weekcast.sources.tables import load_tables
 
     run = ForecastRun(load_tables(spark, small_dir), DEFAULT)
-    errs = model_jobs._all_sku_errors(run).toPandas()
+    errs = model_jobs._all_sku_errors(run, *run.prepared()).toPandas()
     base = model_jobs.seasonal_naive_backtest(spark, small_dir).toPandas()
     return errs, base
 
