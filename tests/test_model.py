@@ -54,7 +54,7 @@ def test_fit_recovers_known_series(kind):
     # never worse than the best closed-form style start
     assert obj <= start_obj + 1e-9
     # residuals near the noise level, so the model explains the signal
-    resid = prob.ys - prob.mean(p)[0]
+    resid = prob.residual(p)
     assert np.sqrt(np.mean(resid**2)) * out["sigma"] / sigma < 0.35
     if kind == "holiday":
         assert out["holiday_effects"]["Spike"] == pytest.approx(5.0, abs=1.0)
@@ -165,31 +165,33 @@ def test_error_by_horizon_matches_brute_force(spark, small_dir):
             assert row["percent_error"] == expected
 
 
-def test_fit_reaches_best_known_posterior():
+def _forecastable_series(spark, tables_dir):
+    """The real training series, as the fit sees them."""
+    from weekcast.plans.forecast import ForecastRun
+    from weekcast.sources.tables import load_tables
+
+    run = ForecastRun(load_tables(spark, tables_dir))
+    observed = run.training().where("y is not null").select("sku", "ds", "y")
+    for _, rows in model.flag_dates(observed, run.model_holidays).toPandas().groupby("sku"):
+        yield pd.to_datetime(rows["ds"]).to_numpy().astype("datetime64[D]").astype(np.int64), rows["y"].to_numpy(float), list(rows["holidays"])
+
+
+def test_no_other_start_beats_the_fit(spark, data_root, monkeypatch):
     import weekcast.operators.posterior as posterior
 
-    t = np.linspace(0.0, 1.0, 104)
-    rng = np.random.default_rng(3)
-    shapes = [
-        8 + np.where(t < 0.5, 6 * t, 3 - 6 * (t - 0.5)) + rng.normal(0, 0.1, 104),
-        5 + np.where(t < 0.3, 0, 4 * (t - 0.3)) + rng.normal(0, 0.2, 104),
-        10 - np.where(t < 0.6, 0, 8 * (t - 0.6)) + rng.normal(0, 0.2, 104),
-    ]
-    schedules = [(1e-2, 1e-4, 1e-6, 1e-9), (3.0, 3e-1, 3e-2, 1e-3, 1e-5, 1e-9), (0.3, 0.03, 1e-3, 1e-5, 1e-9)]
-    default = posterior.SMOOTHING_STAGES
-    for y in shapes:
-        prob, _ = build_problem(DAYS, y, [[] for _ in y], SETTINGS)
-        p, _, _, _ = solve_problem(prob)
-        ours = prob.objective(p, prob.best_sigma(p), 1e-9)
-        best = ours
-        for stages in schedules:
-            posterior.SMOOTHING_STAGES = stages
-            try:
-                q, _, _, _ = solve_problem(prob)
-            finally:
-                posterior.SMOOTHING_STAGES = default
-            best = min(best, prob.objective(q, prob.best_sigma(q), 1e-9))
-        assert ours <= best + 1e-4 * abs(best)
+    problems = [build_problem(*series, SETTINGS)[0] for series in _forecastable_series(spark, f"{data_root}/sf0.01")]
+    assert len(problems) > 40
+    ours = np.array([solve_problem(prob)[2] for prob in problems])
+    rng = np.random.default_rng(99)
+
+    def others(prob):  # wider and narrower than the starts that the fit uses
+        return np.column_stack([rng.normal(0, 6, 40), rng.normal(0, 3, 40), rng.laplace(0, 1, (40, prob.J)) * rng.choice([0.02, 0.3, 3.0], (40, 1))])
+
+    monkeypatch.setattr(posterior, "_start_trends", others)
+    for stages in (posterior.SMOOTHING_STAGES, (0.1, 1e-2, 1e-3, 1e-5, 1e-9)):
+        monkeypatch.setattr(posterior, "SMOOTHING_STAGES", stages)
+        found = np.array([solve_problem(prob)[2] for prob in problems])
+        assert (ours <= found + 1e-4 * np.abs(found)).all()
 
 
 @pytest.mark.parametrize("bad", [float("nan"), float("inf")])

@@ -8,13 +8,15 @@ is, up to constants::
       + (k^2 + m^2) / (2 * 5^2) + sum |delta| / 0.05 + sum beta^2 / (2 * 10^2)
 
 with ``r`` the residual of the scaled model, ``delta`` the trend changes,
-``beta`` the Fourier and holiday terms. ``sigma`` is solved in closed form
-between damped Gauss-Newton steps (Levenberg-Marquardt) on the other
-parameters; the Laplace term is smoothed, widely at first so that trend
-changes can still move, and the smoothing is shrunk in stages.
-A step is kept only when the posterior improves, so the result is never worse
-than its best starting point. Fourier terms, holiday effects and sigma are
-returned in the units of ``y``.
+``beta`` the Fourier and holiday terms. The posterior has many local optima, so
+a number of starts are followed side by side, in stacked matrices. The
+model is linear in ``beta``, whose best values follow from the trend; that
+leaves ``k``, ``m`` and ``delta`` to damped Gauss-Newton steps (Levenberg-Marquardt),
+with ``sigma`` solved in closed form in between. The Laplace term is smoothed, widely at
+first so that trend changes can still move, and the smoothing is shrunk in
+stages; starts that have met are continued once. A step is kept only when the
+posterior improves. Fourier terms, holiday effects and sigma are returned in the
+units of ``y``.
 """
 
 from __future__ import annotations
@@ -30,9 +32,12 @@ PRIOR_SD_TERMS = 10.0
 SIGMA_SCALE = 0.5
 SIGMA_FLOOR = 1e-6
 # Laplace smoothing per stage: wide first, so trend changes can move before they are made sparse
-SMOOTHING_STAGES = (1.0, 1e-1, 1e-2, 1e-3, 1e-5, 1e-9)
-MAX_STEPS_PER_STAGE = 150
-REL_TOL = 1e-12
+SMOOTHING_STAGES = (1.0, 3e-2, 1e-3, 1e-5, 1e-9)
+# steps of a stage at most, and the relative gain at which a start rests: coarse until the last stage
+STAGE_STEPS, STAGE_GAIN = 30, 1e-5
+LAST_STEPS, LAST_GAIN = 80, 1e-10
+# starts drawn at random besides those from the data, the same ones for every series
+RANDOM_STARTS = 24
 EPOCH = dt.date(1970, 1, 1)
 
 
@@ -52,133 +57,131 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 class SeriesProblem:
-    """The scaled regression problem of one series."""
+    """The scaled regression problem of one series.
+
+    A full parameter vector is ``k, m, delta, beta``. The solver works on rows of
+    ``k, m, delta`` (trends), one row for each start.
+    """
 
     def __init__(self, t, ys, C, A, X, laplace_scale=LAPLACE_SCALE):
         self.t, self.ys, self.C, self.A, self.X = t, ys, C, A, X
         self.laplace_scale = laplace_scale
         self.n = len(ys)
         self.J = A.shape[1]
-        self.n_params = 2 + self.J + X.shape[1]
-        prec = np.empty(self.n_params)
-        prec[:2] = 1.0 / PRIOR_SD_TREND**2
-        prec[2 : 2 + self.J] = 0.0
-        prec[2 + self.J :] = 1.0 / PRIOR_SD_TERMS**2
-        self.gauss_precision = prec
-        self._diag = np.diag_indices(self.n_params)
-
-    def split(self, p):
-        return p[0], p[1], p[2 : 2 + self.J], p[2 + self.J :]
-
-    def mean(self, p):
-        k, m, delta, beta = self.split(p)
-        z = k * (self.t - m) + self.A @ delta
-        s = _sigmoid(z)
-        return self.C * s + self.X @ beta, s
+        # X = U diag(scales) Vt turns the best linear terms into products
+        self.U, self.scales, self.Vt = np.linalg.svd(X, full_matrices=False)
 
     def residual(self, p):
-        mu, s = self.mean(p)
-        return self.ys - mu, s
-
-    def jacobian(self, p, s):
-        k, m, _, _ = self.split(p)
-        dg = self.C * s * (1.0 - s)
-        return np.column_stack([dg * (self.t - m), -k * dg, dg[:, None] * self.A, self.X])
-
-    def prior(self, p, eps):
-        delta = p[2 : 2 + self.J]
-        gauss = 0.5 * np.dot(self.gauss_precision, p * p)
-        return gauss + np.sum(np.sqrt(delta * delta + eps * eps)) / self.laplace_scale
-
-    def _objective(self, r, p, sigma, eps):
-        return (
-            np.dot(r, r) / (2 * sigma**2)
-            + self.n * np.log(sigma)
-            + sigma**2 / (2 * SIGMA_SCALE**2)
-            + self.prior(p, eps)
-        )
+        """What a full parameter vector leaves of the scaled series."""
+        return self._trend_residual(p[None, : 2 + self.J])[0][0] - self.X @ p[2 + self.J :]
 
     def objective(self, p, sigma, eps):
-        return self._objective(self.residual(p)[0], p, sigma, eps)
+        """Negative log posterior of a full parameter vector, up to a constant."""
+        trend, beta = p[: 2 + self.J], p[2 + self.J :]
+        r = self.residual(p)
+        return np.dot(r, r) / (2 * sigma**2) + np.dot(beta, beta) / (2 * PRIOR_SD_TERMS**2) + self._others(trend[None], sigma, eps)[0]
+
+    def best_sigma(self, p):
+        r = self.residual(p)
+        return float(self._sigma_of(np.dot(r, r)))
+
+    def _trend_residual(self, trends):
+        """What the trends leave of the series, and their logistic curves."""
+        curve = _sigmoid(trends[:, :1] * (self.t - trends[:, 1:2]) + trends[:, 2:] @ self.A.T)
+        return self.ys - self.C * curve, curve
+
+    def _others(self, trends, sigma, eps):
+        """The terms of the posterior that neither residuals nor linear terms enter."""
+        smooth = np.sqrt(trends[:, 2:] ** 2 + eps * eps).sum(1) / self.laplace_scale
+        return self.n * np.log(sigma) + sigma**2 / (2 * SIGMA_SCALE**2) + (trends[:, :2] ** 2).sum(1) / (2 * PRIOR_SD_TREND**2) + smooth
+
+    def _explained(self, sigma):
+        """Share of each direction of ``U`` that the linear terms take up, given their prior."""
+        return self.scales**2 / (self.scales**2 + (sigma**2)[:, None] / PRIOR_SD_TERMS**2)
 
-    def _sigma(self, r):
-        sse = float(np.dot(r, r))
+    def _misfit(self, r, sigma):
+        """Squared residuals and prior of the best linear terms for trend residuals ``r``."""
+        return ((r * r).sum(1) - (self._explained(sigma) * (r @ self.U) ** 2).sum(1)) / (2 * sigma**2)
+
+    def _sigma_of(self, sse):
         # d/dsigma = 0  <=>  sigma^4 / 0.5^2 + n sigma^2 - sse = 0
         a = 1.0 / SIGMA_SCALE**2
         s2 = (-self.n + np.sqrt(self.n**2 + 4 * a * sse)) / (2 * a)
-        return max(np.sqrt(max(s2, 0.0)), SIGMA_FLOOR)
-
-    def best_sigma(self, p):
-        return self._sigma(self.residual(p)[0])
-
-    def solve(self, p, eps):
-        """Levenberg-Marquardt on the parameters, alternating with the sigma solve."""
-        r, s = self.residual(p)
-        sigma = self._sigma(r)
-        obj = self._objective(r, p, sigma, eps)
-        lam = 1e-3
-        lo, hi = 2, 2 + self.J
-        for _ in range(MAX_STEPS_PER_STAGE):
-            Jm = self.jacobian(p, s)
-            delta = p[lo:hi]
-            l1w = np.zeros(self.n_params)
-            l1w[lo:hi] = 1.0 / (self.laplace_scale * np.sqrt(delta * delta + eps * eps))
-            inv_var = 1.0 / sigma**2
-            grad = -(Jm.T @ r) * inv_var + (self.gauss_precision + l1w) * p
-            hess = (Jm.T @ Jm) * inv_var
-            hess[self._diag] += self.gauss_precision + l1w
-            base_diag = hess[self._diag].copy()
-            improved = False
-            while lam < 1e12:
-                hess[self._diag] = base_diag * (1.0 + lam)
-                try:
-                    step = np.linalg.solve(hess, -grad)
-                except np.linalg.LinAlgError:
-                    lam *= 10
-                    continue
-                cand = p + step
-                rc, sc = self.residual(cand)
-                new_obj = self._objective(rc, cand, sigma, eps)
-                if np.isfinite(new_obj) and new_obj < obj:
-                    p, r, s, lam, improved = cand, rc, sc, max(lam / 3.0, 1e-9), True
-                    break
-                lam *= 4.0
-            new_sigma = self._sigma(r)
-            new_obj = self._objective(r, p, new_sigma, eps)
-            converged = not improved or (obj - new_obj) <= REL_TOL * max(1.0, abs(obj))
-            sigma, obj = new_sigma, new_obj
-            if converged:
+        return np.maximum(np.sqrt(np.maximum(s2, 0.0)), SIGMA_FLOOR)
+
+    def _next_sigma(self, r, sigma):
+        for _ in range(2):
+            rest = r - (self._explained(sigma) * (r @ self.U)) @ self.U.T
+            sigma = self._sigma_of((rest * rest).sum(1))
+        return sigma
+
+    def linear_terms(self, trend, sigma):
+        """The best Fourier and holiday terms for one trend."""
+        r = self._trend_residual(trend[None])[0][0]
+        return (r @ self.U * self.scales / (self.scales**2 + sigma**2 / PRIOR_SD_TERMS**2)) @ self.Vt
+
+    def _gradient(self, trends, r, curve, sigma, eps):
+        """Gradient and Gauss-Newton matrix of every trend, its diagonal apart."""
+        slope = self.C * curve * (1.0 - curve)
+        jacobian = np.empty((len(trends), self.n, 2 + self.J))
+        jacobian[:, :, 0] = slope * (self.t - trends[:, 1:2])
+        jacobian[:, :, 1] = -trends[:, :1] * slope
+        jacobian[:, :, 2:] = slope[:, :, None] * self.A
+        turned, explained = self.U.T @ jacobian, self._explained(sigma)[:, :, None]
+        precision = np.full(trends.shape, 1.0 / PRIOR_SD_TREND**2)
+        precision[:, 2:] = 1.0 / (self.laplace_scale * np.sqrt(trends[:, 2:] ** 2 + eps * eps))
+        inverse = 1.0 / sigma[:, None] ** 2
+        fit = jacobian.transpose(0, 2, 1) @ r[:, :, None] - turned.transpose(0, 2, 1) @ (explained * (r @ self.U)[:, :, None])
+        matrix = (jacobian.transpose(0, 2, 1) @ jacobian - turned.transpose(0, 2, 1) @ (explained * turned)) * inverse[:, :, None]
+        return precision * trends - fit[:, :, 0] * inverse, matrix, np.einsum("ijj->ij", matrix) + precision
+
+    def solve(self, trends, sigma, eps, steps, gain):
+        """Improve every trend until it gains no more than ``gain``; returns trends, sigmas and objectives."""
+        trends, sigma = trends.copy(), sigma.copy()
+        r, curve = self._trend_residual(trends)
+        value = self._misfit(r, sigma) + self._others(trends, sigma, eps)
+        damping, moving, diagonal = np.full(len(trends), 1e-3), np.arange(len(trends)), np.arange(2 + self.J)
+        for _ in range(steps):
+            if not len(moving):
                 break
-        return p, sigma, obj
+            own_sigma = sigma[moving]
+            gradient, matrix, scale = self._gradient(trends[moving], r[moving], curve[moving], own_sigma, eps)
+            improved, left = np.zeros(len(moving), bool), np.arange(len(moving))
+            for _ in range(12):
+                damped, rows = matrix[left], moving[left]
+                damped[:, diagonal, diagonal] = scale[left] * (1.0 + damping[rows, None])
+                tried = trends[rows] - np.linalg.solve(damped, gradient[left, :, None])[:, :, 0]
+                new_r, new_curve = self._trend_residual(tried)
+                better = self._misfit(new_r, own_sigma[left]) + self._others(tried, own_sigma[left], eps) < value[rows]
+                taken = rows[better]
+                trends[taken], r[taken], curve[taken] = tried[better], new_r[better], new_curve[better]
+                damping[taken] = np.maximum(damping[taken] / 5.0, 1e-9)
+                improved[left[better]] = True
+                left = left[~better]
+                if not len(left):
+                    break
+                damping[moving[left]] *= 8.0
+            sigma[moving] = self._next_sigma(r[moving], own_sigma)
+            before = value[moving]
+            value[moving] = self._misfit(r[moving], sigma[moving]) + self._others(trends[moving], sigma[moving], eps)
+            moving = moving[improved & (before - value[moving] > gain * np.maximum(1.0, np.abs(before)))]
+        return trends, sigma, value
 
 
-def _start_points(prob: SeriesProblem) -> list[np.ndarray]:
-    """Closed-form start (logit regression), a bounded variant, a flat start, and rising and falling curves."""
+def _start_trends(prob: SeriesProblem) -> np.ndarray:
+    """Trends to start from: fitted to the series' logit with more and less bending, flat, rising, falling, and random ones."""
     q = np.clip(prob.ys / prob.C, 0.01, 0.99) if prob.C != 0 else np.full(prob.n, 0.5)
-    logit = np.log(q / (1 - q))
-    if np.ptp(prob.t) > 0:
-        k, b = np.polyfit(prob.t, logit, 1)
-    else:
-        k, b = 0.0, float(np.mean(logit))
-    if abs(k) < 1e-6:
-        k = -1e-6 if k < 0 else 1e-6
-    m = -b / k
+    lines = np.column_stack([prob.t, np.ones(prob.n), prob.A])
     starts = []
-    for k0, m0 in ((k, m), (k, float(np.clip(m, -3, 3))), (0.0, 0.5)):
-        p = np.zeros(prob.n_params)
-        p[0], p[1] = k0, m0
-        mu, _ = prob.mean(p)
-        resid = prob.ys - mu
-        X = prob.X
-        if X.shape[1]:
-            ridge = X.T @ X + np.eye(X.shape[1]) * 1e-2
-            p[2 + prob.J :] = np.linalg.solve(ridge, X.T @ resid)
-        starts.append(p)
-    for k0, m0 in ((5.0, 0.5), (-5.0, 0.5), (2.0, -1.0), (-2.0, 2.0)):
-        p = np.zeros(prob.n_params)
-        p[0], p[1] = k0, m0
-        starts.append(p)
-    return starts
+    for bending in (1e6, 3.0, 0.1):
+        ridge = np.diag([1e-3, 1e-3] + [bending] * prob.J)
+        slope, intercept, *deltas = np.linalg.solve(lines.T @ lines + ridge, lines.T @ np.log(q / (1 - q)))
+        slope = slope if abs(slope) > 1e-3 else 1e-3
+        starts.append([slope, np.clip(-intercept / slope, -8.0, 8.0), *deltas])
+    starts += [[k, m] + [0.0] * prob.J for k, m in ((1e-3, 0.5), (5.0, 0.5), (-5.0, 0.5), (2.0, -1.0), (-2.0, 2.0))]
+    rng = np.random.default_rng(5)
+    starts += [[rng.normal(0, 4), rng.normal(0, 2), *rng.laplace(0, rng.choice([0.05, 0.5, 2.0]), prob.J)] for _ in range(RANDOM_STARTS)]
+    return np.array(starts)
 
 
 def _failed(key_name, key_value, n_obs) -> pd.DataFrame:
@@ -237,34 +240,30 @@ def build_problem(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings
 
 
 def solve_problem(prob: SeriesProblem) -> tuple[np.ndarray, float, float, float]:
-    """The best staged solve over all starts; returns parameters, sigma, objective and that start's objective.
-
-    The posterior has several local optima, so every start is followed through the
-    widest smoothing stage. Those that end up together there are continued once.
-    """
-    best, seen = None, []
-    for start in _start_points(prob):
-        start_obj = prob.objective(start, prob.best_sigma(start), SMOOTHING_STAGES[-1])
-        if not np.isfinite(start_obj):
-            continue
-        p, sigma, obj = prob.solve(start, SMOOTHING_STAGES[0])
-        if any(abs(obj - other) <= 1e-7 * (1 + abs(other)) for other in seen):
-            continue
-        seen.append(obj)
-        for eps in SMOOTHING_STAGES[1:]:
-            p, sigma, obj = prob.solve(p, eps)
-        if np.isfinite(obj) and (best is None or obj < best[2]):
-            best = (p, sigma, obj, start_obj)
-    if best is None:
+    """The best solution over all starts; returns parameters, sigma, objective and the best objective of a start."""
+    if not np.isfinite(prob.ys).all():
+        raise ValueError("the series has values that aren't finite")
+    trends = _start_trends(prob)
+    r, _ = prob._trend_residual(trends)
+    sigma = prob._next_sigma(r, np.full(len(trends), 0.1))
+    start_value = float(np.min(prob._misfit(r, sigma) + prob._others(trends, sigma, SMOOTHING_STAGES[-1])))
+    for eps in SMOOTHING_STAGES:
+        last = eps == SMOOTHING_STAGES[-1]
+        trends, sigma, value = prob.solve(trends, sigma, eps, LAST_STEPS if last else STAGE_STEPS, LAST_GAIN if last else STAGE_GAIN)
+        order = np.argsort(value)
+        apart = np.diff(value[order]) > 1e-6 * np.abs(value[order][1:])
+        chosen = order[np.concatenate([[True], apart])]  # one of those that have met
+        trends, sigma, value = trends[chosen], sigma[chosen], value[chosen]
+    if not np.isfinite(value[0]):
         raise ValueError("no start has a finite posterior")
-    return best
+    return np.concatenate([trends[0], prob.linear_terms(trends[0], sigma[0])]), float(sigma[0]), float(value[0]), start_value
 
 
 def fit_series(days: np.ndarray, y: np.ndarray, holiday_lists: list, settings: dict) -> dict:
     """Fit one series given days since 1970-01-01, values and holiday names per week."""
     prob, meta = build_problem(days, y, holiday_lists, settings)
     p, sigma, obj, _ = solve_problem(prob)
-    k, m, delta, beta = prob.split(p)
+    k, m, delta, beta = p[0], p[1], p[2 : 2 + prob.J], p[2 + prob.J :]
     N, scale = meta["fourier_order"], meta["scale"]
     fourier = beta[: 2 * N] * scale
     effects = beta[2 * N :] * scale
