@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from weekcast.operators import demand
+from weekcast.operators.clustering import group_shapes
 from weekcast.plans import demand_jobs
 
 
@@ -169,6 +170,74 @@ def test_lifetimes(spark, feed):
     _close(_rows(demand_jobs.sku_store_lifetime(spark, folder)), expected)
 
 
+def test_substitutes(spark, feed):
+    folder, joined, _, weeks, stores = feed
+    items = pd.read_parquet(f"{folder}/products.parquet")[["item_key", "sku", "class_code"]]
+    family = items.groupby("sku").class_code.min().to_dict()
+    units = []
+    for name, year in (("store_sales", 2018), ("next_year_sales", 2019)):
+        facts = joined[name].merge(items, on="item_key")
+        facts = facts[(facts.fiscal_week // 100 == year) & facts.store.notna()]
+        units.append(facts.assign(units=facts.units.fillna(0)).groupby(["sku", "store"]).units.sum().to_dict())
+    old, new = units
+    last = weeks.week_begin[weeks.fiscal_week // 100 == 2019].max() + pd.Timedelta(days=6)
+    closed = set(stores.store[pd.to_datetime(stores.closed_on) <= last])
+    kept, dropped = defaultdict(set), defaultdict(set)
+    for sku, store in old:
+        if (sku, store) in new:
+            kept[sku].add(store)
+        elif store not in closed:
+            dropped[sku].add(store)
+    expected = {}
+    for sku in list(dropped):
+        for other in list(kept):
+            left, stayed = dropped[sku] & kept[other], kept[sku] & kept[other]
+            if sku == other or family[sku] != family[other] or not left or not stayed:
+                continue
+            lost, base = sum(old[sku, s] for s in left), sum(old[other, s] for s in stayed)
+            if lost > 0 and base > 0:
+                gained = sum(new[other, s] for s in left) - sum(old[other, s] for s in left) * sum(new[other, s] for s in stayed) / base
+                expected[sku, other, len(left)] = (sku, other, len(left), lost, gained, gained / lost)
+    assert expected
+    _close(_rows(demand_jobs.substitute_skus(spark, folder)), expected)
+
+
+def test_planted_shapes_are_found(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.uniform(0, 4, (5, 12))
+    of = np.repeat(np.arange(5), [40, 30, 20, 10, 5])  # made-up shapes: five patterns with little noise, and repeated ones
+    shapes = centres[of] + rng.normal(0, 0.05, (len(of), 12))
+    shapes[1:4] = shapes[0]
+    df = spark.createDataFrame([(i, [float(v) for v in shape]) for i, shape in enumerate(shapes)], "sku bigint, shape array<double>")
+    found = {r["sku"]: r["group"] for r in group_shapes(df, "sku", 5).collect()}
+    assert [found[i] for i in range(len(of))] == [int(g) + 1 for g in of]
+    few = {r["sku"]: (r["group"], round(r["distance"], 12)) for r in group_shapes(df.where("sku in (0, 1, 2, 50)"), "sku").collect()}
+    assert few == {0: (1, 0.0), 1: (1, 0.0), 2: (1, 0.0), 50: (2, 0.0)}
+    assert group_shapes(df.where("sku < 0"), "sku").count() == 0
+
+
+def test_shape_groups_are_settled(spark, data_root):
+    rows = demand_jobs.demand_shape_groups(spark, f"{data_root}/sf0.01").toPandas()
+    shapes, group = np.array(rows["shape"].tolist()), rows["group"].to_numpy()
+    assert shapes.shape[1] == 12 and sorted(set(group)) == list(range(1, 9))
+    assert np.allclose(shapes.mean(1), 1.0)
+    sizes = np.bincount(group)[1:]
+    assert (np.diff(sizes) <= 0).all()
+    centres = np.array([shapes[group == g].mean(0) for g in range(1, 9)])
+    distance = ((shapes[:, None] - centres[None]) ** 2).sum(2)
+    assert np.allclose(distance[np.arange(len(group)), group - 1], rows["distance"])
+    assert (distance.min(1) >= rows["distance"] - 1e-9).all()
+    # none of many other starts does better by more than 5 percent
+    rng, best = np.random.default_rng(0), np.inf
+    for _ in range(200):
+        other = shapes[rng.choice(len(shapes), 8, replace=False)]
+        for _ in range(50):
+            near = ((shapes[:, None] - other[None]) ** 2).sum(2).argmin(1)
+            other = np.array([shapes[near == g].mean(0) if (near == g).any() else other[g] for g in range(8)])
+        best = min(best, ((shapes[:, None] - other[None]) ** 2).sum(2).min(1).sum())
+    assert rows["distance"].sum() <= 1.05 * best
+
+
 def test_no_feed(spark):
     empty = spark.createDataFrame([], "store bigint, week_begin date, rows bigint, dept_code int, age int, delay int, units double, sku bigint, ds date, n bigint, weeks int, ended boolean, week int")
     assert demand.run_off_factors(empty.select("dept_code", "age", "delay", "units"), "dept_code").count() == 0

@@ -112,3 +112,23 @@ def staying_curve(lifetimes: DataFrame, group: str) -> DataFrame:
     at_risk = counts.withColumn("at_risk", F.sum("members").over(older)).where(F.col("ended") > 0)
     staying = F.product(1 - F.col("ended") / F.col("at_risk")).over(Window.partitionBy(group).orderBy("weeks"))
     return at_risk.select(group, "weeks", "at_risk", "ended", staying.alias("staying"))
+
+
+def substitutes(changes: DataFrame) -> DataFrame:
+    """Which SKUs gained where another one was dropped, compared with stores that kept both.
+
+    ``changes``: ``(family, store, sku, kept, before, after)``, the units of two years in stores that kept or dropped a SKU. Only
+    SKUs that some store dropped are paired, each with the SKUs of its family that the same stores kept.
+    """
+    dropped = changes.where(~F.col("kept")).select("sku").distinct()
+    own = changes.join(dropped, "sku", "left_semi").select("family", "store", "sku", F.col("kept").alias("stayed"), F.col("before").alias("units"))
+    other = changes.where("kept").select("family", "store", F.col("sku").alias("substitute_sku"), "before", "after")
+    stayed = F.col("stayed")
+    pairs = own.join(other, ["family", "store"]).where("sku <> substitute_sku").groupBy("sku", "substitute_sku").agg(
+        F.count_if(~stayed).alias("stores"), F.sum(F.when(~stayed, F.col("units"))).alias("lost_units"),
+        *[F.sum(F.when(there, F.col(year))).alias(f"{name}_{year}") for name, there in (("left", ~stayed), ("stayed", stayed)) for year in ("before", "after")],
+    )
+    gained = F.col("left_after") - F.col("left_before") * F.col("stayed_after") / F.col("stayed_before")
+    return pairs.where("stores > 0 and lost_units > 0 and stayed_before > 0").select(
+        "sku", "substitute_sku", "stores", "lost_units", gained.alias("gained_units"), (gained / F.col("lost_units")).alias("transfer")
+    )

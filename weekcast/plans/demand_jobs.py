@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from weekcast.config import DEFAULT
 from weekcast.functions.columns import utc_date
 from weekcast.operators import demand, series
+from weekcast.operators.clustering import group_shapes
 from weekcast.operators.calendar import calendar_weeks, fiscal_window, window_of
+from weekcast.plans.forecast import ForecastRun
 from weekcast.session import checkpointed
 from weekcast.sources.tables import load_tables
 
@@ -115,3 +117,35 @@ def sku_store_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     ended = F.coalesce("open_weeks", F.lit(len(weeks.weeks))) - last >= SILENT_WEEKS
     lifetimes = pairs.join(_departments(t.products), "sku").select("dept_code", (last - first + 1).alias("weeks"), ended.alias("ended"))
     return demand.staying_curve(lifetimes, "dept_code")
+
+
+def substitute_skus(spark: SparkSession, tables_dir: str, before: int = 2018) -> DataFrame:
+    """Which SKUs of the same class gained sales where a store dropped an item, from fiscal year ``before`` to the next."""
+    t = load_tables(spark, tables_dir)
+    weeks = calendar_weeks(t.calendar)
+
+    def units(sales: DataFrame, year: int, name: str) -> DataFrame:
+        facts = series.sale_facts(sales, t.calendar, window_of(weeks, year * 100 + 1, year * 100 + 99)).where(F.col("store").isNotNull())
+        of_item = facts.groupBy("item_key", "store").agg(F.sum(F.coalesce("units", F.lit(0.0))).alias("units"))
+        return of_item.join(t.products.select("item_key", "sku"), "item_key").groupBy("sku", "store").agg(F.sum("units").alias(name))
+
+    last_day = F.date_add(F.lit(window_of(weeks, before * 100 + 101, before * 100 + 199).last_week), 6)
+    closed = t.stores.where(F.col("closed_on") <= last_day).select("store").distinct().withColumn("closed", F.lit(True))
+    families = t.products.groupBy("sku").agg(F.min("class_code").alias("family"))
+    changes = units(t.sales, before, "before").join(units(t.next_year_sales, before + 1, "after"), ["sku", "store"], "left").join(closed, "store", "left")
+    kept = F.col("after").isNotNull()
+    known = changes.where(kept | F.col("closed").isNull()).join(families, "sku")
+    return demand.substitutes(checkpointed(known.select("family", "store", "sku", kept.alias("kept"), "before", "after"), "store-changes"))
+
+
+def demand_shape_groups(spark: SparkSession, tables_dir: str, groups: int = 8) -> DataFrame:
+    """Forecastable SKUs grouped by how their sales spread over the twelve periods of the fiscal year.
+
+    A shape holds each period's mean over both training years, relative to the mean of the periods; one without sales counts as average.
+    """
+    t = load_tables(spark, tables_dir)
+    periods = t.calendar.groupBy(F.col("week_begin").alias("ds")).agg(F.min("fiscal_period").alias("period"))
+    means = ForecastRun(t).training().where("y is not null").join(periods, "ds").groupBy("sku", "period").agg(F.avg("y").alias("y"))
+    of = means.groupBy("sku").agg(F.avg("y").alias("usual"), F.map_from_entries(F.collect_list(F.struct("period", "y"))).alias("of")).where("usual > 0")
+    shape = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda p: F.coalesce(F.try_element_at("of", p) / F.col("usual"), F.lit(1.0)))
+    return group_shapes(checkpointed(of.select("sku", shape.alias("shape")), "shapes"), "sku", groups)
