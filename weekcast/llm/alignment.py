@@ -100,6 +100,11 @@ class Aligner:
         return out
 
 
+def _portions(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, since the links of a whole batch take up much memory."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
 def text_key(text: Column) -> Column:
     """What stands for a text once it has been told from all others."""
     return F.unhex(F.sha2(text.cast("binary"), 256))
@@ -134,7 +139,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     """``pair``, ``n`` (links in all documents) and ``best`` (whether no other token A is linked with its token B more often)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             links = batch["links"]
             pairs = links.flatten().dictionary_encode()
             weights = np.repeat(batch["copies"].to_numpy(), links.value_lengths().to_numpy())
@@ -155,7 +160,7 @@ def _measure(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, best = shared.value
-        for batch in batches:
+        for batch in _portions(batches):
             lists = batch["links"]
             links = lists.flatten().dictionary_encode()
             wanted = links.dictionary.to_numpy()
