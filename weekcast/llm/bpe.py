@@ -258,7 +258,8 @@ def encode_text(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Col
             ends.append(ends[-1] + len(own))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
-    return encode(text)
+    # so that a query which uses the ids twice doesn't encode twice
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, ranks: bytes, portion: int = 4096) -> Column:
