@@ -71,7 +71,7 @@ def test_alignment_equals_a_plain_loop(spark, part_pairs):
     texts = [
         None, "", " ", "a", "Hello world, hello tokens!", "  two  spaces\n\nand lines\t", "naïve café 漢字かな 🙂🙃", "<|endoftext|> <s> <unk> </s>", "▁odd",
         "12,345.67 ½ ﬁ", "The the THE unbelievable antidisestablishmentarianism", "\x00\x1c\x85", "xyz" * 300,
-    ]
+    ]
     rows = list(enumerate(texts)) + [(100 + i, "Hello world, hello tokens!") for i in range(20)]
     df = spark.createDataFrame([(i, t, 1, b"x") for i, t in rows], "doc_id bigint, text string, copies int, links binary")
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:

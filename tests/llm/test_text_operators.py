@@ -244,7 +244,7 @@ def test_models_without_labels(spark):
     scored = documents.select(
         score_text(F.col("text"), fit_toxicity(documents, labels))["score"].alias("toxic"), score_quality(F.col("text"), fit_quality(documents, labels)).alias("good"),
         identify_language(F.col("text"), fit_languages(documents))["lang"].alias("lang"),
-    ).collect()
+    ).collect()
     assert all(r["toxic"] < 0.5 and r["good"] == 0.5 and r["lang"] == "und" for r in scored)
 
 
@@ -256,7 +256,7 @@ def test_page_text(spark):
         ("<article><h1>Head</h1><p>First part, x <5 and more text, to the end.", "Head\nFirst part, x <5 and more text, to the end."),
         ("<article><h1>Head</h1><p>First <svg/>part, <math />and more text.</p><p>Second part, to the end.</p><a", "Head\nFirst part, and more text.\nSecond part, to the end."),
         (None, ""), ("", ""), ("<p", ""),
-    ]
+    ]
     df = spark.createDataFrame([(i, html) for i, (html, _) in enumerate(pages)], "i int, html string")
     assert [r["main_text"] for r in extract_text(df, forest).orderBy("i").collect()] == [text for _, text in pages]
     right = [(np.array([len(parse(html)) == len(marks)])).all() for html, marks in example_pages(50, seed=2)]

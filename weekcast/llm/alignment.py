@@ -28,7 +28,7 @@ _ALIGNED = "text_key binary, copies bigint, n_a bigint, n_b bigint, n_groups big
 _ALIGNED_ARROW = pa.schema([
     ("text_key", pa.binary()), ("copies", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
     ("groups_sha256", pa.string()), ("links", pa.list_(pa.int64())),
-])
+])
 
 
 class Aligner:

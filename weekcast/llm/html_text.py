@@ -178,7 +178,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     measures = (
         np.log1p(own[:, 0]), np.log1p(chars), links / some, np.log1p(chars / tags), 100 * stops / some, chars / some[0], np.log1p(siblings),
         np.array(alike) / siblings, np.arange(len(nodes)) / len(nodes), np.log1p(chars[above] / siblings),
-    )
+    )
     return np.concatenate([np.array(signs, float), np.array(inherited, float), np.stack(measures, 1)], 1)
 
 

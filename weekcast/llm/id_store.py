@@ -178,7 +178,7 @@ def write_ids(documents: DataFrame, folder: str, tokenizer: str, end: int, shard
         yield pa.RecordBatch.from_pydict({
             "shard": pa.array([shard], pa.int32()), "path": [name], "documents": [len(key)], "tokens": [int(length.sum())],
             "first_key": pa.array(key[first][:1] if len(first) else [None], pa.int64()), "last_key": pa.array(key[first][-1:] if len(first) else [None], pa.int64()),
-        })
+        })
 
     ordered = documents.select("doc_id", "text").repartitionByRange(shards, F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
@@ -248,6 +248,6 @@ def read_summaries(manifest: DataFrame, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "doc_id": pa.array(key[at : at + 4096], pa.int64(), mask=~valid[at : at + 4096]),
                         "start": pa.array(start + shard.parts["offset"][own]), "n_tokens": pa.array(shard.parts["length"][own]), "ids_crc32": pa.array(crc, pa.int64()),
-                    })
+                    })
 
     return shards.repartition(max(1, manifest.count()), "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

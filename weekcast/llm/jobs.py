@@ -53,7 +53,7 @@ def token_digests(spark: SparkSession, tables_dir: str, ranks: str | None = None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    )
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

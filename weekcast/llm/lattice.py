@@ -116,7 +116,7 @@ def link_vectors(embeddings: DataFrame, least: float = 0.95, chunk: int = CHUNK)
             yield pa.RecordBatch.from_pydict({
                 "row": batch["row"].filter(pa.array(usable)), "vec_id": batch["vec_id"].filter(pa.array(usable)),
                 "unit": pa.array([x.tobytes() for x in unit], pa.binary()), "cells": pa.array(cells.tolist(), pa.list_(pa.int64())),
-            })
+            })
 
     rows = checkpointed(embeddings.select("vec_id", "embedding").withColumn("row", F.monotonically_increasing_id()), "vectors")
     vectors = checkpointed(

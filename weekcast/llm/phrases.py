@@ -211,7 +211,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, s
     (
         documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard"))
         .where(F.col("text").isNotNull()).write.partitionBy("shard").parquet(folder)
-    )
+    )
     texts = spark.read.schema("lang string, text string, shard int").parquet(folder)
     shared = spark.sparkContext.broadcast(_frequent_keys(texts, least, longest, shards))
 

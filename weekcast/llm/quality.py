@@ -21,7 +21,7 @@ from weekcast.llm.samples import FIT_ROWS, labelled_sample, text_sample
 FEATURES = (
     "log words", "mean word length", "upper-case share", "digit share", "sign share", "full-stop share", "distinct word share",
     "most frequent word's share", "repeated neighbour share", "repeated line share", "words ending in signs", "words without letters",
-)
+)
 
 
 def text_features(text: str | None) -> list[float]:
@@ -42,7 +42,7 @@ def text_features(text: str | None) -> list[float]:
         float(np.log1p(n)), size / n, sum(map(str.isupper, text)) / max(1, letters), digits / size, (size - letters - digits - stops) / size,
         stops / n, len(counts) / n**0.8, max(counts.values()) / n, sum(a == b for a, b in zip(words, words[1:])) / n,
         1 - len(set(lines)) / len(lines), sum(c for sign, c in ends.items() if not sign.isalnum() and sign not in ".,;:") / n, bare / n,
-    ]
+    ]
 
 
 @dataclass(frozen=True)

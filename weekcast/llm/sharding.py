@@ -37,7 +37,7 @@ def cut_cells(sizes: DataFrame, shards: int) -> DataFrame:
         F.array_sort(F.collect_list(F.when(~F.col("alone"), F.struct("cell", "size")))).alias("rest"),
         F.coalesce(F.max(F.when(~F.col("alone"), F.col("size"))), F.lit(0)).alias("most"),
         F.coalesce(F.sum(F.when(~F.col("alone"), F.col("size"))), F.lit(0)).alias("sum"),
-    ).withColumn("left", F.lit(shards) - F.size("large"))
+    ).withColumn("left", F.lit(shards) - F.size("large"))
     # filling one shard after another: how many shards a capacity needs
     needed = (
         "aggregate(rest, named_struct('n', 1, 'fill', 0L), (a, c) -> if(a.fill + c.size <= {capacity}, "
@@ -69,7 +69,7 @@ def cut_cells(sizes: DataFrame, shards: int) -> DataFrame:
     return dealt.select(F.expr(
         "inline(concat(transform(large, (c, i) -> named_struct('cell', c.cell, 'shard', i)), "
         "transform(rest, c -> named_struct('cell', c.cell, 'shard', size(large) + size(filter(starts, s -> s <= c.cell))))))"
-    ))
+    ))
 
 
 def assign_shards(documents: DataFrame, shards: int = 24, cells: int = CELLS, part_rows: int = PART_ROWS) -> DataFrame:
@@ -84,7 +84,7 @@ def assign_shards(documents: DataFrame, shards: int = 24, cells: int = CELLS, pa
     rows = checkpointed(documents.select(
         "doc_id", (F.octet_length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.pmod(F.xxhash64(text), F.lit(cells)).cast("int").alias("cell"),
-    ), "shard-sizes")
+    ), "shard-sizes")
     filled = checkpointed(rows.groupBy("cell").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "shard-cells")
     parts = F.ceil(F.col("n") / F.lit(part_rows)).cast("int")
     dealt = checkpointed(cut_cells(filled, shards).join(filled.select("cell", parts.alias("parts")), "cell"), "shard-cuts")
