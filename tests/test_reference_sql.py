@@ -9,7 +9,7 @@ from weekcast.plans import analytics_jobs, model_jobs, request_jobs, series_jobs
 from weekcast.plans.reference_sql import reference_sql
 
 MODULES = (series_jobs, request_jobs, model_jobs, analytics_jobs, store_jobs)
-# jobs that read a streamed or sliced feed are compared in the driver checks
+# jobs that read a streamed or sliced feed need that feed to be landed first
 NOT_HERE = {"incremental_weekly_upsert", "streaming_weekly_units", "streaming_on_time_weekly_units",
             "streaming_feed_dedup"}
 

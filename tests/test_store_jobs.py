@@ -39,7 +39,7 @@ def test_scale_with_least_error_is_chosen(spark):
     rows = [
         (1, 0.005, 10.0), (1, 0.005, 20.0), (1, 0.05, 15.0), (1, 0.05, 15.0), (1, 0.5, 1.0), (1, 0.5, None),
         (2, 0.005, None), (2, 0.05, None), (2, 0.5, None),
-    ]
+    ]
     found = choose_scale(spark.createDataFrame(rows, "sku bigint, prior_scale double, error double")).collect()
     assert {(r["sku"], r["prior_scale"]) for r in found if r["chosen"]} == {(1, 0.005), (2, 0.05)}
     assert {(r["prior_scale"], r["cutoffs"], r["mean_error"]) for r in found if r["sku"] == 1} == {(0.005, 2, 15.0), (0.05, 2, 15.0), (0.5, 2, None)}

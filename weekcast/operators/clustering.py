@@ -61,7 +61,7 @@ def _pass(shapes: DataFrame, centres: np.ndarray) -> list:
     sums = F.array(*[F.sum(F.get("total", F.lit(i))) for i in range(centres.shape[2])])
     return parts.groupBy("start", "group").agg(
         F.sum("n").alias("n"), sums.alias("total"), F.sum("cost").alias("cost"), F.max(F.struct("far", "farthest")).alias("far")
-    ).collect()
+    ).collect()
 
 
 def group_shapes(shapes: DataFrame, key: str, groups: int = 8, starts: int = STARTS, seed: int = 3, passes: int = 200) -> DataFrame:

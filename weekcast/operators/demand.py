@@ -72,7 +72,7 @@ def shelf_gaps(sales: DataFrame, doubt: float = 0.01) -> DataFrame:
         (F.col("upto") - F.col("all") - F.lag("upto").over(in_order)).alias("others"),  # sold elsewhere since the last selling week
         F.sum("n").over(store).alias("own"), F.sum("units").over(store).alias("own_units"),
         (F.max("upto").over(store) - F.min(F.col("upto") - F.col("all")).over(store) - F.sum("n").over(store)).alias("span"),
-    )
+    )
     weeks = (F.datediff("ds", "before") / 7 - 1).cast("int")
     gaps = rows.withColumn("weeks", weeks).where((F.col("weeks") > 0) & (F.col("span") > 0))
     gaps = gaps.where(F.exp(-F.col("others") * F.col("own") / F.col("span")) < doubt)
@@ -89,7 +89,7 @@ def odd_weeks(rows: DataFrame, window: FiscalWindow, limit: float = 4.0) -> Data
     of_store = rows.groupBy("store").agg(
         F.min("week_begin").alias("first"), F.max("week_begin").alias("last"), F.sum("rows").alias("all"),
         F.map_from_entries(F.collect_list(F.struct("week_begin", "rows"))).alias("of"),
-    )
+    )
     totals = rows.groupBy(F.col("week_begin").alias("ds")).agg(F.sum("rows").alias("total"))
     weeks = of_store.select("*", F.explode(F.transform(window.spine(), lambda w: w["ds"])).alias("ds")).where(F.col("ds").between(F.col("first"), F.col("last")))
     store = Window.partitionBy("store")
@@ -127,7 +127,7 @@ def substitutes(changes: DataFrame) -> DataFrame:
     pairs = own.join(other, ["family", "store"]).where("sku <> substitute_sku").groupBy("sku", "substitute_sku").agg(
         F.count_if(~stayed).alias("stores"), F.sum(F.when(~stayed, F.col("units"))).alias("lost_units"),
         *[F.sum(F.when(there, F.col(year))).alias(f"{name}_{year}") for name, there in (("left", ~stayed), ("stayed", stayed)) for year in ("before", "after")],
-    )
+    )
     gained = F.col("left_after") - F.col("left_before") * F.col("stayed_after") / F.col("stayed_before")
     return pairs.where("stores > 0 and lost_units > 0 and stayed_before > 0").select(
         "sku", "substitute_sku", "stores", "lost_units", gained.alias("gained_units"), (gained / F.col("lost_units")).alias("transfer")

@@ -48,7 +48,7 @@ def recent_week_nowcast(spark: SparkSession, tables_dir: str, as_of: date = AS_O
     has_come = F.col("delay").isNotNull()
     weeks = units.groupBy("sku", "dept_code", "fiscal_week", "age").agg(
         F.sum(F.when(has_come, F.col("units"))).alias("seen"), F.sum("units").alias("final")
-    ).where("seen is not null")
+    ).where("seen is not null")
     return weeks.join(factors, ["dept_code", "age"], "left").select(
         "sku", "fiscal_week", "seen", (F.col("seen") * F.coalesce("factor", F.lit(1.0))).alias("estimate"), "final"
     )
