@@ -1,7 +1,8 @@
 """Comparing the members of buckets without gathering a large bucket in one task.
 
 A bucket with many members is cut into chunks, and every two chunks meet in a cell of
-their own. Cells come sorted, one after another, to tasks that look at one cell at a time.
+their own. Cells come sorted, one after another, to tasks that look at one cell at a time. ``sifted`` keeps
+rows that a join won't need from being shuffled for it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 #: Members of a bucket that are compared at once.
 CHUNK = 1024
 
+#: Words of 64 marks in a sieve: 4 MB to broadcast, however large the tables are.
+SIEVE_WORDS = 1 << 18
+
 
 def chunk_cells(members: DataFrame, bucket: str, size: str, identity: str, chunk: int = CHUNK) -> DataFrame:
     """Repeat each member once for every cell it belongs to; adds ``cell``, ``left`` and ``right``.
@@ -35,6 +39,21 @@ def chunk_cells(members: DataFrame, bucket: str, size: str, identity: str, chunk
     )
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` doesn't occur in ``wanted``, before a join on ``key`` shuffles them.
+
+    Every wanted key sets one of ``64 * SIEVE_WORDS`` marks. Rows whose mark isn't set are left out; some others pass, the more
+    the more keys are wanted, so the join must follow.
+    """
+    place = F.xxhash64(key)
+    word, mark = F.pmod(place, F.lit(SIEVE_WORDS)).cast("int"), F.shiftrightunsigned(place, 58).cast("int")
+    marks = wanted.select(word.alias("_word"), mark.alias("_mark")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _mark))").alias("_marks"))
+    return (
+        rows.withColumn("_word", word).withColumn("_mark", mark).join(F.broadcast(marks), "_word")
+        .where("shiftright(_marks, _mark) & 1 = 1").drop("_word", "_mark", "_marks")
+    )
+
+
 def by_cell(cells: DataFrame) -> DataFrame:
     """Bring the rows of each cell together, in the order of cells."""
     return cells.repartition(F.col("cell")).sortWithinPartitions("cell")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.buckets import by_cell, chunk_cells, whole_cells
+from weekcast.llm.buckets import by_cell, chunk_cells, sifted, whole_cells
 from weekcast.llm.components import connected_components
 from weekcast.llm.shingles import REGISTERS, WORDS, estimate_similarity, register_rows, registers, shingle_set
 from weekcast.session import checkpointed
@@ -30,11 +30,14 @@ CHUNK = 512
 #: Standard errors by which an estimate may fall short of the threshold before a pair is given up.
 MARGIN = 5.0
 
+#: Names a text, so that it is found again however the documents are read.
+_TEXT_KEY = "unhex(md5(text)) AS text_key"
+
 _SKETCH = "n_shingles long, digest binary, registers binary"
 
 
 def sketch_documents(documents: DataFrame, words: int = WORDS) -> DataFrame:
-    """``row``, ``doc_id``, ``n_shingles``, ``digest`` (alike for equal sets only) and ``registers``; null for empty sets."""
+    """``row``, ``doc_id``, ``text_key``, ``n_shingles``, ``digest`` (alike for equal sets only) and ``registers``; null for empty sets."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,11 +50,11 @@ def sketch_documents(documents: DataFrame, words: int = WORDS) -> DataFrame:
                 digests.append(digest.tobytes() if len(own) else None)
                 sketches.append(registers(own).tobytes() if len(own) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())],
-                ["row", "doc_id", "n_shingles", "digest", "registers"],
+                [batch["row"], batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())],
+                ["row", "doc_id", "text_key", "n_shingles", "digest", "registers"],
             )
 
-    return documents.select("row", "doc_id", "text").mapInArrow(sketch, f"row long, doc_id long, {_SKETCH}")
+    return documents.selectExpr("row", "doc_id", _TEXT_KEY, "text").mapInArrow(sketch, f"row long, doc_id long, text_key binary, {_SKETCH}")
 
 
 def _promising(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
@@ -62,13 +65,20 @@ def _promising(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame
         found = estimate_similarity(register_rows(a), register_rows(b), size_a.to_numpy(), size_b.to_numpy())
         return pa.array(found.similarity + MARGIN * found.error >= least)
 
-    side = lambda name: sketches.select(F.col("row").alias(name), F.col("registers").alias(f"registers_{name}"), F.col("n_shingles").alias(f"size_{name}"))
+    needed = checkpointed(sifted(sketches.select("row", "registers", "n_shingles"), pairs.select(F.explode(F.array("a", "b")).alias("row")), "row"), "compared")
+    side = lambda name: needed.select(F.col("row").alias(name), F.col("registers").alias(f"registers_{name}"), F.col("n_shingles").alias(f"size_{name}"))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(near("registers_a", "registers_b", "size_a", "size_b")).select("a", "b")
     )
 
 
+def _texts(documents: DataFrame, classes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``row`` and ``text`` of the classes whose ``row`` is in ``wanted``; copies of a text count once."""
+    keys = checkpointed(sifted(classes.select("row", "text_key"), wanted, "row").join(wanted.distinct(), "row"), "text-keys")
+    return sifted(documents.selectExpr(_TEXT_KEY, "text"), keys, "text_key").dropDuplicates(["text_key"]).join(keys, "text_key").select("row", "text")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, least: float, words: int) -> DataFrame:
     """Pairs whose full shingle sets have at least the similarity ``least``."""
 
@@ -87,6 +97,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, least: float, words: int) ->
     return pairs.join(side("a"), "a").join(side("b"), "b").where(alike("text_a", "text_b")).select("a", "b")
 
 
+def _partners(own: np.ndarray, sizes: np.ndarray, component: np.ndarray, at: int, band: int, least: float) -> np.ndarray:
+    """Later members of a cell that may be alike to member ``at``, aren't connected with it, and share no earlier band with it."""
+    others = at + 1 + np.flatnonzero(component[at + 1 :] != component[at])
+    equal = own[others] == own[at]
+    near = equal.mean(1) >= least - MARGIN * np.sqrt(least * (1 - least) / REGISTERS)
+    others, equal = others[near], equal[near]
+    others = others[equal.reshape(len(others), REGISTERS // BAND, BAND).all(2).argmax(1) == band]
+    if not len(others):
+        return others
+    found = estimate_similarity(np.broadcast_to(own[at], (len(others), REGISTERS)), own[others], np.full(len(others), sizes[at]), sizes[others])
+    return others[found.similarity + MARGIN * found.error >= least]
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """The members of each cell that have a partner there: only their texts are needed."""
+    for cell in whole_cells(batches):
+        own, sizes, component, band = register_rows(cell["registers"]), cell["n_shingles"].to_numpy(), cell["component"].to_numpy(), cell["band"][0].as_py()
+        needed = np.zeros(len(own), bool)
+        for at in range(len(own) - 1):
+            others = _partners(own, sizes, component, at, band, least)
+            needed[others] = True
+            needed[at] |= len(others) > 0
+        yield from cell.filter(pa.array(needed)).to_batches()
+
+
 def _links_in_cells(batches: Iterator[pa.RecordBatch], least: float, words: int) -> Iterator[pa.RecordBatch]:
     """Links that connect what isn't connected yet, cell by cell.
 
@@ -99,17 +134,7 @@ def _links_in_cells(batches: Iterator[pa.RecordBatch], least: float, words: int)
         sets: dict[int, np.ndarray] = {}
         links = []
         for at in range(len(ids) - 1):
-            others = at + 1 + np.flatnonzero(component[at + 1 :] != component[at])
-            if not len(others):
-                continue
-            equal = own[others] == own[at]
-            near = equal.mean(1) >= least - MARGIN * np.sqrt(least * (1 - least) / REGISTERS)
-            near &= equal.reshape(len(others), -1, BAND).all(2).argmax(1) == band
-            others = others[near]
-            if not len(others):
-                continue
-            found = estimate_similarity(np.broadcast_to(own[at], (len(others), REGISTERS)), own[others], np.full(len(others), sizes[at]), sizes[others])
-            for other in others[found.similarity + MARGIN * found.error >= least].tolist():
+            for other in _partners(own, sizes, component, at, band, least).tolist():
                 if component[other] == component[at]:
                     continue
                 for k in (at, other):
@@ -133,25 +158,22 @@ def group_near_duplicates(
     with the smallest ``doc_id``. Documents without words, or with a null text, link with nothing.
     Repeated rows are documents of their own, so one of them is kept.
 
-    ``row`` is the column ``number`` of ``documents``, which must be stored in a table and differ from row to row, since texts are
-    read again to confirm links. Without it rows are numbered here, and written with their numbers for the same reason.
+    ``row`` is the column ``number`` of ``documents``, which must differ from row to row; without it rows are numbered
+    here. Texts to confirm are read again from ``documents``, so these should come from a stored table.
     """
-    if number:
-        rows = documents.select("doc_id", "text", F.col(number).alias("row"))
-    else:
-        rows = checkpointed(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered")
-    everything = checkpointed(sketch_documents(rows, words), "sketches")
-    classes = everything.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("row"))
-    sketches = checkpointed(everything.join(classes.select("row"), "row").select("row", "digest", "n_shingles", "registers"), "classes")
+    row = F.col(number) if number else F.monotonically_increasing_id()
+    everything = checkpointed(sketch_documents(documents.select("doc_id", "text", row.alias("row")), words), "sketches")
+    first_of_each = F.min(F.struct("row", "text_key", "n_shingles", "registers")).alias("first")
+    sketches = checkpointed(everything.where("n_shingles > 0").groupBy("digest").agg(first_of_each).select("digest", "first.*"), "classes")
 
     bands = F.expr(f"transform(sequence(0, {REGISTERS // BAND - 1}), i -> xxhash64(i, substring(registers, i * {2 * BAND} + 1, {2 * BAND})))")
     entries = sketches.select("row", F.posexplode(bands).alias("band", "bucket"))
     heads = entries.groupBy("bucket").agg(F.min("row").alias("head"), F.count("*").alias("size")).where("size > 1")
     members = checkpointed(entries.join(heads, "bucket"), "bands")
-    to_head = members.where("row <> head").select(F.col("row").alias("a"), F.col("head").alias("b")).distinct()
+    to_head = checkpointed(members.where("row <> head").select(F.col("row").alias("a"), F.col("head").alias("b")).distinct(), "to-heads")
     first = checkpointed(_promising(to_head, sketches, least), "pairs")
 
-    texts = checkpointed(rows.join(first.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row").select("row", "text"), "texts")
+    texts = checkpointed(_texts(documents, sketches, first.select(F.explode(F.array("a", "b")).alias("row"))), "texts")
     links = checkpointed(_confirmed(first, texts, least, words), "links")
     known = connected_components(links).select(F.col("id").alias("row"), "component")
     placed = checkpointed(members.join(known, "row", "left").withColumn("component", F.coalesce("component", "row")), "placed")
@@ -160,8 +182,9 @@ def group_near_duplicates(
         chunk_cells(placed.join(open_buckets.select("bucket"), "bucket"), "bucket", "size", "row", chunk).select("cell", "band", "row", "component"), "open-buckets"
     )
     if not rest.isEmpty():
-        needed = rows.join(rest.select("row").distinct(), "row").select("row", "text").join(sketches.select("row", "registers", "n_shingles"), "row")
-        found = by_cell(rest.join(needed, "row")).mapInArrow(lambda cells: _links_in_cells(cells, least, words), "a long, b long")
+        sketched = rest.join(sifted(sketches.select("row", "registers", "n_shingles"), rest, "row"), "row")
+        apart = checkpointed(by_cell(sketched).mapInArrow(lambda cells: _with_partners(cells, least), sketched.schema), "apart")
+        found = by_cell(apart.join(_texts(documents, sketches, apart.select("row")), "row")).mapInArrow(lambda cells: _links_in_cells(cells, least, words), "a long, b long")
         links = checkpointed(links.union(found), "links")
         known = connected_components(links).select(F.col("id").alias("row"), "component")
 
