@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from weekcast.llm import jobs
+from weekcast.llm.buckets import sifted
 from weekcast.llm.bpe import SPLIT_PATTERN, StreamDecoder, TextEncoder, decode_ids, encode_text, parse_ranks, read_ranks
 from weekcast.llm.html_text import example_pages, extract_text, fit_extractor, parse
 from weekcast.llm.id_store import PerfectHash, look_up, read_summaries, write_ids
@@ -227,6 +228,20 @@ def test_rare_labels_are_learned_from_a_bounded_sample(spark):
     assert all(r["found"] == r["lang"] and (r["score"] > 0.5) == r["toxic"] for r in scored)
 
 
+def test_equal_texts_have_one_label(spark):
+    # made-up documents: most copies of a text are clean, those of the other are split evenly, and one has no text
+    rows = [(1, "a b", 0), (2, "a b", 0), (3, "a b", 1), (4, "c d", 1), (5, "c d", 0), (6, None, 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert sorted(tuple(r) for r in labelled_sample(documents, documents, "toxic").collect()) == [("", 1, 1.0), ("a b", 0, 1.0), ("c d", 1, 1.0)]
+
+
+def test_sifted_keeps_all_wanted_rows(spark):
+    rows, wanted = spark.range(50_000).withColumnRenamed("id", "row"), spark.range(0, 50_000, 500).withColumnRenamed("id", "row")
+    kept = {r["row"] for r in sifted(rows, wanted, "row").collect()}
+    assert kept >= set(range(0, 50_000, 500)) and len(kept) < 300
+    assert sifted(rows, wanted.limit(0), "row").isEmpty()
+
+
 def test_quality_learns_from_documents_without_a_mark(spark):
     rng = random.Random(9)
     # made-up documents: a third are sentences, some of them marked good; the others are numbers and have no mark

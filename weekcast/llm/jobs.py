@@ -107,7 +107,7 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; a quarter of the documents is kept from training to judge the scores by."""
     documents, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
-    model = fit_quality(documents.where(~held_out(4, 2)), labels)
+    model = fit_quality(documents.where(~held_out(4, 2)), labels.where(~held_out(4, 2)))
     return _marked(documents.select("doc_id", held_out(4, 2).alias("held_out"), score_quality(F.col("text"), model).alias("score")))
 
 

@@ -121,11 +121,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -
     The former are the trusted ones, the latter the unlabelled text, whether they have a mark or not. A first network,
     fitted to one half of both, ranks the other half to estimate the class prior. None without a good document.
     """
-    features = lambda sample: [np.array(x) for x in sample.select(features_of(F.col("text")).alias("x")).toPandas()["x"]]
+    # in a fixed order, so that the model doesn't depend on which task ends first
+    features = lambda sample: sorted(tuple(x) for x in sample.select(features_of(F.col("text")).alias("x")).toPandas()["x"])
     good = features(labelled_sample(documents, labels.where("quality = 1"), "quality", rows))
     if not good:
         return None
-    good, unlabelled = np.stack(good), np.stack(features(text_sample(documents, rows)))
+    good, unlabelled = np.array(good), np.array(features(text_sample(documents, rows)))
     ranking = fit_network(good[::2], unlabelled[::2], 0.5)
     apart = slice(1, None, 2) if min(len(good), len(unlabelled)) > 1 else slice(None)
     return fit_network(good, unlabelled, estimate_prior(ranking.score(good[apart]), ranking.score(unlabelled[apart])))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekcast.session import checkpointed
+
 #: Labelled documents that a classifier is fitted on at most, about.
 FIT_ROWS = 20_000
 
@@ -35,7 +37,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     ``labels`` has ``doc_id`` and the column ``label``; rows with a null in either
     don't count. All labelled documents are taken while there are fewer than ``rows``; beyond that, every
     label value gets up to an equal number, so that rare ones are learned too. ``weight`` is how many labelled documents a
-    row stands for. Equal texts count once. What is broadcast is bounded by ``rows``.
+    row stands for. Equal texts count once, with the label that most of them have (the greater one if there are as many of
+    another). What is broadcast is bounded by ``rows``. The sample is written once, so all steps of a fit see the same rows.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", label)
     sizes = known.groupBy(label).agg(F.count("*").alias("_size"))
@@ -46,8 +49,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
         place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
         known = known.join(F.broadcast(sizes), label).where(place * weight < 1)
     drawn = F.broadcast(known.select("doc_id", F.col(label).alias("_label"), weight.alias("_weight")))
-    return (
+    each = (
         documents.select("doc_id", "text").join(drawn, "doc_id")
-        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("_label").alias(label), F.col("_weight").alias("weight"))
-        .dropDuplicates(["text"])
+        .groupBy(F.coalesce("text", F.lit("")).alias("text"), F.col("_label").alias(label)).agg(F.sum("_weight").alias("all"), F.max("_weight").alias("weight"))
     )
+    most_common = each.groupBy("text").agg(F.max(F.struct("all", label, "weight")).alias("_most"))
+    return checkpointed(most_common.select("text", f"_most.{label}", "_most.weight"), "labelled-sample")
