@@ -18,6 +18,14 @@ from weekcast.llm.toxicity import fit_toxicity, score_text
 from weekcast.session import checkpointed
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that score as toxic, having learned from all labels."""
     model = fit_toxicity(docs, table(spark, tables_dir, "labels"))
@@ -27,27 +35,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents without a letter, which are in no language, and set ``lang`` where it was missing."""
     found = identify_language(F.col("text"), fit_languages(docs))["lang"]
-    known = docs.withColumn("_found", found).where(F.col("_found") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+    name = _unused(docs, "_found")
+    known = docs.withColumn(name, found).where(F.col(name) != UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", name)).drop(name)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a row number ``_row``, as a written table: numbers given while reading may change from one read to the next."""
-    return checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
+    """Documents with a row number in the new column ``row``, as a written table: numbers given while reading may change from one read to the next."""
+    return checkpointed(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    numbered = _numbered(docs)
-    kept = group_near_duplicates(numbered, number="_row").where("kept").select(F.col("row").alias("_row"))
-    return numbered.join(kept, "_row").select(*docs.columns)
+    row = _unused(docs, "_row")
+    numbered = _numbered(docs, row)
+    kept = group_near_duplicates(numbered, number=row).where("kept").select(F.col("row").alias(row))
+    return numbered.join(kept, row).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come to their target weights."""
-    numbered = _numbered(docs)
-    copies = mix_sources(numbered, number="_row").where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    return numbered.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    row, times, copy = (_unused(docs, name) for name in ("_row", "_copies", "_copy"))
+    numbered = _numbered(docs, row)
+    copies = mix_sources(numbered, number=row).where("copies > 0").select(row, F.col("copies").alias(times))
+    return numbered.join(copies, row).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
