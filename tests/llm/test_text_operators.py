@@ -150,6 +150,14 @@ def test_pipeline_keeps_rows_apart_when_reads_differ(spark):
     assert Counter(r["doc_id"] for r in corpus_pipeline.mix(spark, _reordered(documents), "").collect()) == copies
 
 
+def test_pipeline_keeps_columns_with_clashing_names(spark):
+    # made-up documents with columns named like those that the stages add
+    rows = [(k, f"the text number {k} has words of its own {k * k}", "en", "a", f"r{k}", k, k, k) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _row string, _copies int, _copy int, _found int")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix, corpus_pipeline.drop_unknown_language):
+        assert sorted(tuple(r) for r in stage(spark, docs, "").collect()) == rows
+
+
 def test_near_duplicates_are_confirmed_on_their_own_texts(spark):
     # made-up documents: pairs that differ in their last word
     rows = [(i, " ".join([*(f"w{i // 2}x{k}" for k in range(40)), f"end{i}"])) for i in range(200)]
