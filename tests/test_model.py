@@ -104,6 +104,22 @@ def test_spark_fit_and_predict_match_numpy(spark):
     assert np.allclose(parts, got)
 
 
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dates_and_parameters_are_merged_not_gathered_on_the_driver(spark):
+    one = spark.createDataFrame([("a", dt.date(2017, 1, 1), 0, 1.0, 2.0, 0.1)], "key string, ds date, step int, floor double, cap double, sigma double")
+    models = one.selectExpr("key", "ds as t0", "7 as t_span_days", "floor", "cap", "sigma as k", "sigma as m", "array_repeat(1d, 20) as fourier", "map('x', 1d) as holiday_effects")
+    holidays = spark.createDataFrame([], "holiday string, ds date")
+    assert "SortMergeJoin [key" in _plan(model.predict(models, one, one, holidays, "key", ForecastConfig()))
+
+
+def test_band_merges_actuals_with_the_forecast(spark):
+    one = spark.createDataFrame([("a", dt.date(2017, 1, 1), 0, 1.0, 2.0, 0.1)], "key string, ds date, step int, y double, yhat double, sigma double")
+    assert "SortMergeJoin [key" in _plan(model.forecast_band(one.drop("y", "sigma"), one, one, "key", 1.28))
+
+
 def test_too_short_series_is_reported_failed(spark):
     cleaned = spark.createDataFrame([("a", dt.date(2017, 1, 1), 1.0), ("a", dt.date(2017, 1, 8), 2.0)],
                                     "key string, ds date, y double")

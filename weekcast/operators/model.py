@@ -205,9 +205,13 @@ def predict(
     cap)``, which may differ from the bounds the model was fitted with.
     Returns ``(key, ds, step, trend, yearly, holiday, yhat)``; ``yhat`` may
     leave ``[floor, cap]`` because only the trend is bounded.
+
+    Rows of many series look small to the planner, since Parquet packs them
+    well and exploded weeks aren't counted, so the join asks for a merge
+    instead of letting the driver gather one side.
     """
     params = models.drop("floor", "cap").join(bounds.select(key, "floor", "cap"), key)
-    rows = flag_dates(dates.select(key, "ds", "step"), holidays).join(params, key)
+    rows = flag_dates(dates.select(key, "ds", "step"), holidays).join(params.hint("merge"), key)
     t = time_index(F.col("ds"), F.col("t0"), F.col("t_span_days"))
     has_cp = "changepoints" in models.columns
     trend = trend_expr(
@@ -233,7 +237,7 @@ def forecast_band(predicted: DataFrame, actuals: DataFrame, models: DataFrame, k
     """
     sig = models.select(key, "sigma")
     return (
-        predicted.join(actuals.select(key, "step", "y"), [key, "step"], "left")
+        predicted.join(actuals.select(key, "step", "y").hint("merge"), [key, "step"], "left")
         .join(sig, key)
         .select(
             key,

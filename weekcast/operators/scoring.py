@@ -41,7 +41,7 @@ def mean_error(pairs: DataFrame, key: str) -> DataFrame:
 def pair_steps(predicted: DataFrame, actuals: DataFrame, key: str) -> DataFrame:
     """Pair forecast step ``s`` with the ``s``-th holdout week (``week_no``) of the same key."""
     return predicted.select(key, "step", "yhat").join(
-        actuals.select(key, F.col("week_no").alias("step"), "y"), [key, "step"]
+        actuals.select(key, F.col("week_no").alias("step"), "y").hint("merge"), [key, "step"]
     )
 
 

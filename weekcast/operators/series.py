@@ -130,7 +130,8 @@ def fill_weeks(totals: DataFrame, keys: DataFrame, window: FiscalWindow, key: st
     to the keys on the key alone, and the window's literal week list is
     exploded against that map. The dense keys-by-weeks rows are produced
     after the last shuffle, stay partitioned by key, and are never shuffled
-    themselves; no cross join is planned. ``y = units / stores``, ``0`` when
+    themselves; no cross join is planned, and the maps, which unpack to many times
+    their stored size, are merged instead of gathered on the driver. ``y = units / stores``, ``0`` when
     there is no fact, no non-null unit or no store.
     """
     first, last = window.weeks[0][0], window.weeks[-1][0]
@@ -142,7 +143,7 @@ def fill_weeks(totals: DataFrame, keys: DataFrame, window: FiscalWindow, key: st
     cell = F.try_element_at(F.col("_m"), F.col("w.ds"))
     rows = (
         keys.select(key).distinct()
-        .join(per_key, key, "left")
+        .join(per_key.hint("merge"), key, "left")
         .select(key, "_m", F.explode(window.spine()).alias("w"))
         .select(
             key,

@@ -104,7 +104,7 @@ def _naive_errors(run: ForecastRun, cleaned: DataFrame, holdout: DataFrame) -> D
     last_year = cleaned.select(
         "sku", (F.col("fiscal_week") + 100).alias("fiscal_week"), F.col("y").alias("yhat")
     )
-    pairs = holdout.withColumn("fiscal_week", run.holdout_window.fiscal_week_of("ds")).join(last_year, ["sku", "fiscal_week"], "left")
+    pairs = holdout.withColumn("fiscal_week", run.holdout_window.fiscal_week_of("ds")).join(last_year.hint("merge"), ["sku", "fiscal_week"], "left")
     errors = scoring.percent_error(pairs, "sku")
     return cleaned.select("sku").distinct().join(errors, "sku", "left")
 
