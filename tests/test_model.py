@@ -109,14 +109,14 @@ def _plan(frame):
 
 
 def test_dates_and_parameters_are_merged_not_gathered_on_the_driver(spark):
-    one = spark.createDataFrame([("a", dt.date(2017, 1, 1), 0, 1.0, 2.0, 0.1)], "key string, ds date, step int, floor double, cap double, sigma double")
+    one = spark.range(1).selectExpr("cast(id as string) as key", "date'2017-01-01' as ds", "0 as step", "1d as floor", "2d as cap", "0.1d as sigma")
     models = one.selectExpr("key", "ds as t0", "7 as t_span_days", "floor", "cap", "sigma as k", "sigma as m", "array_repeat(1d, 20) as fourier", "map('x', 1d) as holiday_effects")
     holidays = spark.createDataFrame([], "holiday string, ds date")
     assert "SortMergeJoin [key" in _plan(model.predict(models, one, one, holidays, "key", ForecastConfig()))
 
 
 def test_band_merges_actuals_with_the_forecast(spark):
-    one = spark.createDataFrame([("a", dt.date(2017, 1, 1), 0, 1.0, 2.0, 0.1)], "key string, ds date, step int, y double, yhat double, sigma double")
+    one = spark.range(1).selectExpr("cast(id as string) as key", "date'2017-01-01' as ds", "0 as step", "1d as y", "2d as yhat", "0.1d as sigma")
     assert "SortMergeJoin [key" in _plan(model.forecast_band(one.drop("y", "sigma"), one, one, "key", 1.28))
 
 
