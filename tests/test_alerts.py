@@ -10,7 +10,7 @@ import numpy as np
 
 import tables as small
 from weekcast.sources.tables import SALES_SCHEMA
-from weekcast.streaming.alerts import run_alerts
+from weekcast.streaming.alerts import AlertSink, run_alerts
 from weekcast.streaming.feed import feed_stream
 
 
@@ -58,3 +58,14 @@ def test_alerts_equal_a_plain_loop_and_survive_restarts(spark, scratch_dir):
     assert set(alerts) == _expected(rows)
     again = run_alerts(feed_stream(spark, landing, 1), products, calendar, out, checkpoint)
     assert again.count() == len(alerts)
+
+
+def test_repeated_batch_replaces_its_alerts(spark, scratch_dir):
+    # made-up sales: ten days in a row, then another item sells long after
+    days = [dt.date(2015, 3, 1) + dt.timedelta(i) for i in range(10)]
+    rows = [(day, 10_001) for day in days] + [(dt.date(2015, 6, 1), 10_002)]
+    batch = spark.createDataFrame([(int(day.strftime("%Y%m%d")), item, 1, 1.0, dt.datetime.combine(day, dt.time(12))) for day, item in rows], SALES_SCHEMA)
+    sink = AlertSink(small.products(spark, range(1, 9)), small.calendar(spark), scratch_dir)
+    for batch_id in (0, 1, 1, 2, 2):
+        sink(batch if batch_id == 0 else batch.limit(0), batch_id)
+    assert [tuple(row)[:5] for row in spark.read.parquet(scratch_dir).collect()] == [(1, 1, days[-1], 10, 28)]
