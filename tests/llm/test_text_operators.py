@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -48,6 +49,19 @@ def test_transducer_encodes_like_the_library(ranks):
         assert encoder.encode(text) == known.encode_ordinary(text), text
 
 
+def test_encoder_needs_little_memory_for_new_words(ranks):
+    encoder = TextEncoder(ranks)
+    rng = random.Random(8)
+    text = " ".join("".join(rng.choice("aeinorst") for _ in range(12)) for _ in range(20_000))  # made-up words, nearly all different
+    tracemalloc.start()
+    try:
+        encoder.encode(text)
+        grown, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert grown < 20_000 * 2_000
+
+
 def test_stream_decoder_joins_cut_characters(ranks):
     tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
     single = {token: rank for rank, token in tokens.items() if len(token) == 1}

@@ -1,4 +1,4 @@
-"""Byte-level BPE: encoding with a lazily determinised transducer, and streaming decoding.
+"""Byte-level BPE: encoding with a transducer over the vocabulary's trie, and streaming decoding.
 
 A rank file lists a byte string and its rank (the token id) per line. BPE merges
 the adjacent pair of lowest rank until none is left. Two facts make that a
@@ -8,11 +8,10 @@ finite-state job:
   pair of tokens is the encoding of the pair's own bytes;
 * so, after every byte, one single token can end there, whatever follows.
 
-A state holds every way the bytes read so far may still be continued: the token
-being read, the token before it, and the tokens not yet agreed on. Reading a byte
-advances all of them and emits the tokens that all of them share, so output lags
-by the few bytes in which they differ. States and moves are made when first needed
-and kept, up to a bound.
+The transducer reads the longest token that may follow the one before it, and goes back
+to a shorter one where nothing may follow. By the second fact a place that has been left
+once need never be tried again, so the work grows with the length of the text. Only the pairs
+of tokens that were compared, and short words, are remembered, both up to a bound.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ import base64
 import codecs
 import itertools
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 #: How a text is split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Most words, transducer states and token pairs that one worker remembers; beyond it the memory starts anew.
-REMEMBERED = 300_000
+#: Most words and most token pairs that one worker remembers; beyond it the memory starts anew.
+REMEMBERED = 200_000
 
 NEVER = 1 << 60
 
@@ -49,26 +50,19 @@ def parse_ranks(contents: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in contents.splitlines() if line)}
 
 
-class State(dict):
-    """A state's known moves: for a byte, the next state and the tokens that are certain then."""
-
-    __slots__ = ("ways",)
-
-    def __init__(self, ways):
-        self.ways = ways  # (node of the token being read, token before it, tokens not emitted yet) of each way to go on
-
-
 class Transducer:
-    """Encodes byte strings by a rank table, one table move per byte."""
+    """Encodes byte strings by a rank table."""
 
     def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.remembered = remembered
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._most = max(map(len, ranks), default=0)
+        self._pairs: dict[int, bool] = {}
         self._edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
         self._children: dict[int, int] = {}
         self._complete: dict[int, int] = {}
+        self._shorter: dict[int, int] = {}
         nodes = 1
         for token, rank in ranks.items():
             if len(token) > 1 and self.merge(token) != [rank]:
@@ -81,11 +75,19 @@ class Transducer:
                     nodes += 1
                 node = child
             self._complete[node] = rank
-        self._forget()
-
-    def _forget(self) -> None:
-        self.start = State(((0, -1, ()),))
-        self._states = {self.start.ways: self.start}
+        for rank in self._complete.values():
+            self._shorter[rank] = self._longest(self.tokens[rank][:-1], 0)
+
+    def _longest(self, data: bytes, at: int) -> int:
+        """The longest token that ``data`` has at a place, or -1 at its end."""
+        child_of, complete_of = self._children.get, self._complete.get
+        node, found = 0, -1
+        for byte in data[at : at + self._most]:
+            node = child_of(node << 8 | byte)
+            if node is None:
+                break
+            found = complete_of(node, found)
+        return found
 
     def _merged(self, data: bytes, until: int = 1) -> list[bytes]:
         parts = [data[i : i + 1] for i in range(len(data))]
@@ -118,7 +120,8 @@ class Transducer:
         """Whether merging the bytes of both tokens gives these two: no merge crosses from one into the other."""
         if left < 0:
             return True
-        known = self._pairs.get((left, right))
+        pair = left << 32 | right
+        known = self._pairs.get(pair)
         if known is None:
             if len(self._pairs) >= self.remembered:
                 self._pairs.clear()
@@ -129,85 +132,76 @@ class Transducer:
                     # both parts must exist at once; of equal merges the leftmost comes first
                     if a_made < b_ends and b_made < a_ends and (rank := rank_of(a + b)) is not None and rank < a_ends and rank <= b_ends:
                         known = False
-            self._pairs[left, right] = known
+            self._pairs[pair] = known
         return known
 
-    def _move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Determinise one move."""
-        ways, whole = [], None
-        for node, before, waiting in state.ways:
-            child = self._children.get(node << 8 | byte)
-            if child is None:
-                continue
-            ways.append((child, before, waiting))
-            token = self._complete.get(child)
-            if whole is None and token is not None and self._may_follow(before, token):
-                whole = (0, token, (*waiting, token))
-        if whole is None:
-            raise ValueError("the rank table lacks a single byte")
-        ways.append(whole)
-        shared = 0
-        shortest = min(len(waiting) for _, _, waiting in ways)
-        while shared < shortest and len({waiting[shared] for _, _, waiting in ways}) == 1:
-            shared += 1
-        emitted = whole[2][:shared]
-        after = tuple((node, before, waiting[shared:]) for node, before, waiting in ways)
-        following = self._states.get(after)
-        if following is None:
-            following = self._states[after] = State(after)
-        move = state[byte] = (following, emitted)
-        return move
-
     def encode(self, data: bytes) -> list[int]:
         """Token ids of one piece of text."""
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        if len(self._states) >= self.remembered:
-            self._forget()
+        tokens, shorter, may_follow = self.tokens, self._shorter, self._may_follow
         out: list[int] = []
-        state = self.start
-        for byte in data:
-            state, emitted = state.get(byte) or self._move(state, byte)
-            if emitted:
-                out += emitted
-        if data:
-            out += state.ways[-1][2]  # the way that ends with a whole token comes last
+        left: set[int] = set()  # places after which no token may follow
+        at, before, token = 0, -1, self._longest(data, 0)
+        while at < len(data):
+            while token >= 0:
+                end = at + len(tokens[token])
+                if end not in left and may_follow(before, token):
+                    break
+                token = shorter[token]
+            if token >= 0:
+                out.append(token)
+                at, before, token = end, token, self._longest(data, end)
+            elif out:
+                left.add(at)
+                token = out.pop()
+                at -= len(tokens[token])
+                before = out[-1] if out else -1
+            else:
+                raise ValueError("the rank table lacks a single byte")
         return out
 
 
+class _Words(dict):
+    """Packed token ids of words that follow a space, made when first asked for."""
+
+    def __init__(self, pack: Callable[[str], bytes], remembered: int):
+        self.pack, self.remembered = pack, remembered
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.pack(" " + word)
+        if len(word) <= 40:
+            if len(self) >= self.remembered:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Splits texts by a pattern and encodes every piece by itself."""
 
     def __init__(self, contents: bytes, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED):
         self.transducer = Transducer(parse_ranks(contents), remembered)
         self.pieces = regex.compile(pattern)
-        self.remembered = remembered
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._words = _Words(self._pack, remembered)
         # With the standard pattern a piece always starts at a space before a visible sign, so that words can be remembered.
         self.words = re.compile(r" (?=\S)") if pattern == SPLIT_PATTERN else None
 
-    def _pieces(self, text: str) -> tuple[int, ...]:
+    def _pack(self, text: str) -> bytes:
         encode = self.transducer.encode
-        return tuple(itertools.chain.from_iterable(encode(piece.encode()) for piece in self.pieces.findall(text)))
+        return array("i", itertools.chain.from_iterable(encode(piece.encode()) for piece in self.pieces.findall(text))).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text."""
+    def packed(self, text: str) -> bytes:
+        """Token ids of a whole text, as the bytes of an ``int32`` array."""
         if self.words is None:
-            return list(self._pieces(text))
-        known = self._words
+            return self._pack(text)
         first, *words = self.words.split(text)
-        out = list(self._pieces(first))
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = self._pieces(" " + word)
-                if len(word) <= 40:
-                    if len(known) >= self.remembered:
-                        known.clear()
-                    known[word] = ids
-            out += ids
-        return out
+        return b"".join([self._pack(first), *map(self._words.__getitem__, words)])
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a whole text."""
+        return np.frombuffer(self.packed(text), np.int32).tolist()
 
 
 class StreamDecoder:
@@ -251,12 +245,9 @@ def encode_text(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Col
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks, pattern)
-        ids, ends = [], [0]
-        for text in texts:
-            own = encoder.encode(text.as_py() or "")
-            ids.append(np.array(own, dtype=np.int32))
-            ends.append(ends[-1] + len(own))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        ids = [encoder.packed(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     # so that a query which uses the ids twice doesn't encode twice
     return encode.asNondeterministic()(text)
@@ -270,7 +261,7 @@ def decode_ids(ids: Column, ranks: bytes, portion: int = 4096) -> Column:
         decoder = StreamDecoder(_tokens(ranks))
         out = []
         for row in lists:
-            own = row.values.to_pylist() if row.is_valid else []
+            own = row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []
             parts = [decoder.feed(own[at : at + portion]) for at in range(0, len(own), portion)]
             out.append("".join([*parts, decoder.finish()]))
         return pa.array(out, pa.string())
