@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weekcast.config import ForecastConfig
 from weekcast.operators import model
-from weekcast.operators.posterior import build_problem, fit_series, solve_problem
+from weekcast.operators.posterior import _start_trends, build_problem, fit_series, solve_problem
 
 SETTINGS = {"fourier_order": 10, "year_days": 365.25, "n_changepoints": 25, "changepoint_range": 0.8}
 START = dt.date(2016, 7, 3)
@@ -218,3 +218,19 @@ def test_series_with_unusable_value_fails_alone(bad):
     weeks = pd.date_range("2016-01-03", periods=40, freq="7D")
     frame = pd.DataFrame({"sku": 1, "ds": weeks, "y": [1.0] * 39 + [bad], "holidays": [[]] * 40})
     assert fit_group(frame, settings)["status"].tolist() == ["failed"]
+
+
+def test_starts_that_cannot_win_rest_early(monkeypatch):
+    days, y, hol = _series("changepoint")
+    prob, _ = build_problem(days, y, hol, SETTINGS)
+    trends = _start_trends(prob)
+    trends, sigma, _ = prob.solve(trends, np.full(len(trends), 0.1), 1.0, 30, 1e-5)
+    steps = []
+    gradient = prob._gradient
+    monkeypatch.setattr(prob, "_gradient", lambda moving, *rest: steps.append(len(moving)) or gradient(moving, *rest))
+    _, _, every = prob.solve(trends, sigma, 1e-9, 80, 1e-10)
+    needed = sum(steps)
+    steps.clear()
+    _, _, likely = prob.solve(trends, sigma, 1e-9, 80, 1e-10, final=True)
+    assert likely.min() == pytest.approx(every.min(), rel=1e-9)
+    assert sum(steps) < 0.8 * needed
