@@ -70,6 +70,20 @@ def test_fact_scan_is_pruned_and_filtered(spark, small_dir):
     assert "loaded_at" not in scan.split("ReadSchema:")[1]
 
 
+def test_driver_gathers_no_parameters_of_series(spark, small_dir):
+    from weekcast.config import DEFAULT
+    from weekcast.operators import model
+    from weekcast.plans.forecast import ForecastRun
+    from weekcast.session import checkpointed
+    from weekcast.sources.tables import load_tables
+
+    run = ForecastRun(load_tables(spark, small_dir), DEFAULT)
+    cleaned = checkpointed(run.training())
+    fit = _plan(model.fit_closed_form(cleaned, run.tables.holidays, "sku", DEFAULT))
+    for plan in (fit, _plan(model_jobs.predict_closed_form(spark, small_dir))):
+        assert "SortMergeJoin [sku" in plan and "BroadcastHashJoin [sku" not in plan
+
+
 def test_only_the_fit_runs_python(spark, small_dir):
     from weekcast.config import DEFAULT
     from weekcast.operators import model

@@ -154,7 +154,8 @@ def fit_closed_form(cleaned: DataFrame, holidays: DataFrame, key: str, config: F
     effects = per_name.groupBy(key).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("holiday", "effect")))).alias("holiday_effects")
     )
-    base = obs.join(effects, key, "left").withColumn(
+    # a merge, as the effects of many series are far larger than Parquet makes them look
+    base = obs.join(effects.hint("merge"), key, "left").withColumn(
         "holiday_effects",
         F.coalesce(F.col("holiday_effects"), F.create_map().cast("map<string,double>")),
     )
@@ -208,9 +209,9 @@ def predict(
 
     Rows of many series look small to the planner, since Parquet packs them
     well and exploded weeks aren't counted, so the join asks for a merge
-    instead of letting the driver gather one side.
+    instead of letting the driver gather one side. So does the join of models and bounds.
     """
-    params = models.drop("floor", "cap").join(bounds.select(key, "floor", "cap"), key)
+    params = models.drop("floor", "cap").join(bounds.select(key, "floor", "cap").hint("merge"), key)
     rows = flag_dates(dates.select(key, "ds", "step"), holidays).join(params.hint("merge"), key)
     t = time_index(F.col("ds"), F.col("t0"), F.col("t_span_days"))
     has_cp = "changepoints" in models.columns
