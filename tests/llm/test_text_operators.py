@@ -62,6 +62,26 @@ def test_encoder_needs_little_memory_for_new_words(ranks):
     assert grown < 20_000 * 2_000
 
 
+def test_word_is_encoded_once_whatever_signs_follow_it(ranks, monkeypatch):
+    encoder = TextEncoder(ranks)
+    encoded = []
+    encode = encoder.transducer.encode
+    monkeypatch.setattr(encoder.transducer, "encode", lambda data: encoded.append(data) or encode(data))
+    encoder.encode("A zorbleth, zorbleth. zorbleth; zorbleth?! zorbleth")  # a made-up word
+    assert encoded.count(b" zorbleth") == 1
+
+
+def test_signs_after_words_are_encoded_like_the_library(ranks):
+    import tiktoken
+
+    known = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={})
+    encoder, rng = TextEncoder(ranks, remembered=300), random.Random(4)
+    parts = ["Word", "é", "ª", "ⅷ", "7", "'s", "'", ".", ",", "...", "!?", ";:", "\n", "\n\n", " ", " ", " ", "\t", "漢", "-"]  # for made-up texts
+    for _ in range(4000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 20)))
+        assert encoder.encode(text) == known.encode_ordinary(text), text
+
+
 def test_stream_decoder_joins_cut_characters(ranks):
     tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
     single = {token: rank for rank, token in tokens.items() if len(token) == 1}

@@ -34,7 +34,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Most words and most token pairs that one worker remembers; beyond it the memory starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
+
+#: Bytes with which the search for a token begins; where they lead is remembered.
+BEGINNING = 4
 
 NEVER = 1 << 60
 
@@ -59,6 +62,7 @@ class Transducer:
         self.remembered = remembered
         self._most = max(map(len, ranks), default=0)
         self._pairs: dict[int, bool] = {}
+        self._begun: dict[bytes, tuple[int | None, int]] = {}
         self._edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
         self._children: dict[int, int] = {}
         self._complete: dict[int, int] = {}
@@ -80,14 +84,23 @@ class Transducer:
 
     def _longest(self, data: bytes, at: int) -> int:
         """The longest token that ``data`` has at a place, or -1 at its end."""
+        known = self._begun.get(data[at : at + BEGINNING])
+        if known is None:
+            if len(self._begun) >= self.remembered // 4:
+                self._begun.clear()
+            known = self._begun[data[at : at + BEGINNING]] = self._walk(0, -1, data[at : at + BEGINNING])
+        node, found = known
+        return found if node is None else self._walk(node, found, data[at + BEGINNING : at + self._most])[1]
+
+    def _walk(self, node: int | None, found: int, data: bytes) -> tuple[int | None, int]:
+        """Follow the trie from a node: where it ends (None if it has no such branch), and the last token met."""
         child_of, complete_of = self._children.get, self._complete.get
-        node, found = 0, -1
-        for byte in data[at : at + self._most]:
+        for byte in data:
             node = child_of(node << 8 | byte)
             if node is None:
                 break
             found = complete_of(node, found)
-        return found
+        return node, found
 
     def _merged(self, data: bytes, until: int = 1) -> list[bytes]:
         parts = [data[i : i + 1] for i in range(len(data))]
@@ -140,15 +153,17 @@ class Transducer:
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        tokens, shorter, may_follow = self.tokens, self._shorter, self._may_follow
+        tokens, shorter, pairs, may_follow = self.tokens, self._shorter, self._pairs, self._may_follow
         out: list[int] = []
         left: set[int] = set()  # places after which no token may follow
         at, before, token = 0, -1, self._longest(data, 0)
         while at < len(data):
             while token >= 0:
                 end = at + len(tokens[token])
-                if end not in left and may_follow(before, token):
-                    break
+                if end not in left:
+                    known = pairs.get(before << 32 | token)
+                    if may_follow(before, token) if known is None else known:
+                        break
                 token = shorter[token]
             if token >= 0:
                 out.append(token)
@@ -164,12 +179,27 @@ class Transducer:
 
 
 class _Words(dict):
-    """Packed token ids of words that follow a space, made when first asked for."""
+    """Packed token ids of words that follow a space, made when first asked for.
+
+    Signs after a letter are a piece of their own, so a word is encoded once, whatever signs follow it.
+    """
 
     def __init__(self, pack: Callable[[str], bytes], remembered: int):
         self.pack, self.remembered = pack, remembered
+        self._signs: dict[str, bytes] = {}
+
+    def _with_signs(self, core: str, signs: str) -> bytes:
+        own = self._signs.get(signs)
+        if own is None:
+            own = self.pack(signs)
+            if len(signs) <= 3:  # a few hundred at most
+                self._signs[signs] = own
+        return self[core] + own
 
     def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(".,;:!?")
+        if len(core) < len(word) and core[-1:].isalpha():
+            return self._with_signs(core, word[len(core) :])
         ids = self.pack(" " + word)
         if len(word) <= 40:
             if len(self) >= self.remembered:
@@ -190,6 +220,8 @@ class TextEncoder:
 
     def _pack(self, text: str) -> bytes:
         encode = self.transducer.encode
+        if self.words is not None and text.isascii() and text[1:].isalpha() and text[0] == " ":  # one piece
+            return array("i", encode(text.encode())).tobytes()
         return array("i", itertools.chain.from_iterable(encode(piece.encode()) for piece in self.pieces.findall(text))).tobytes()
 
     def packed(self, text: str) -> bytes:
@@ -245,9 +277,11 @@ def encode_text(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Col
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks, pattern)
-        ids = [encoder.packed(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        ids, ends = bytearray(), [0]  # one buffer, since a batch may hold tens of millions of ids
+        for text in texts:
+            ids += encoder.packed(text.as_py() or "")
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     # so that a query which uses the ids twice doesn't encode twice
     return encode.asNondeterministic()(text)
