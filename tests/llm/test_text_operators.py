@@ -18,7 +18,7 @@ from weekcast.llm.buckets import sifted
 from weekcast.llm.bpe import SPLIT_PATTERN, StreamDecoder, TextEncoder, decode_ids, encode_text, parse_ranks, read_ranks
 from weekcast.llm.html_text import example_pages, extract_text, fit_extractor, parse
 from weekcast.llm.id_store import PerfectHash, look_up, read_summaries, write_ids
-from weekcast.llm.language import fit_languages, identify_language
+from weekcast.llm.language import DIMENSIONS, Profiler, fit_languages, identify_language
 from weekcast.llm.mixing import mix_sources, word_count
 from weekcast.llm.near_duplicates import group_near_duplicates
 from weekcast.llm.quality import fit_quality, score_quality
@@ -82,6 +82,12 @@ def test_signs_after_words_are_encoded_like_the_library(ranks):
         assert encoder.encode(text) == known.encode_ordinary(text), text
 
 
+def test_letter_vectors_take_a_byte_a_dimension():
+    profiler = Profiler()
+    profiler.vector("The quick brown fox jumps over the lazy dog")
+    assert profiler._vectors.nbytes == len(profiler._vectors) * DIMENSIONS
+
+
 def test_stream_decoder_joins_cut_characters(ranks):
     tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
     single = {token: rank for rank, token in tokens.items() if len(token) == 1}

@@ -21,7 +21,7 @@ from weekcast.llm.samples import FIT_ROWS, labelled_sample
 DIMENSIONS = 1024
 UNKNOWN = "und"
 
-#: Most letter triples whose vectors a worker keeps (4 KB each).
+#: Most letter triples whose vectors a worker keeps (1 KB each).
 REMEMBERED = 30_000
 
 
@@ -35,12 +35,12 @@ class Profiler:
 
     def _forget(self) -> None:
         self._rows: dict[int, int] = {}
-        self._vectors = np.empty((1024, DIMENSIONS), np.float32)
+        self._vectors = np.empty((1024, DIMENSIONS), np.int8)
 
     def _letter(self, code: int) -> np.ndarray:
         if code not in self._letters:
             signs = np.random.default_rng([self.seed, code]).integers(0, 2, DIMENSIONS)
-            self._letters[code] = (2 * signs - 1).astype(np.float32)
+            self._letters[code] = (2 * signs - 1).astype(np.int8)
         return self._letters[code]
 
     def _row(self, triple: int) -> int:
@@ -69,9 +69,9 @@ class Profiler:
         if len(self._rows) > REMEMBERED:
             self._forget()
         total = np.zeros(DIMENSIONS, np.float32)
-        for at in range(0, len(triples), 4096):
-            rows = [self._row(triple) for triple in triples[at : at + 4096].tolist()]
-            total += counts[at : at + 4096].astype(np.float32) @ self._vectors[rows]
+        for at in range(0, len(triples), 512):
+            rows = [self._row(triple) for triple in triples[at : at + 512].tolist()]
+            total += counts[at : at + 512].astype(np.float32) @ self._vectors[rows].astype(np.float32)
         return total
 
 
