@@ -84,6 +84,26 @@ def test_driver_gathers_no_parameters_of_series(spark, small_dir):
         assert "SortMergeJoin [sku" in plan and "BroadcastHashJoin [sku" not in plan
 
 
+@pytest.fixture
+def narrow_partitions(spark, monkeypatch):
+    """One shuffle partition to begin with, and one more for every 50 rows."""
+    from weekcast import session
+
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 50)
+    yield lambda: int(spark.conf.get(name))
+    spark.conf.set(name, before)
+
+
+def test_shuffles_grow_with_the_feed(spark, small_dir, narrow_partitions):
+    from weekcast.sources.tables import load_tables
+
+    rows = load_tables(spark, small_dir).sales.count()
+    assert narrow_partitions() == -(-rows // 50)
+
+
 def test_only_the_fit_runs_python(spark, small_dir):
     from weekcast.config import DEFAULT
     from weekcast.operators import model

@@ -13,6 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+_SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+
+#: Rows of a table for each partition of the shuffles that aggregate it.
+ROWS_PER_PARTITION = 2_000_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -56,6 +60,17 @@ def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def widen_shuffles(spark: SparkSession, rows: int) -> None:
+    """Let the session's shuffles start with a partition for every ``ROWS_PER_PARTITION`` of ``rows``, at least.
+
+    What one task aggregates then doesn't grow with the table. A greater number stays as it is, and
+    adaptive execution still merges partitions that turn out small.
+    """
+    wanted = -(-rows // ROWS_PER_PARTITION)
+    if wanted > int(spark.conf.get(_SHUFFLE_CONF)):
+        spark.conf.set(_SHUFFLE_CONF, str(wanted))
+
+
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from weekcast.session import widen_shuffles
+
 SALES_SCHEMA = T.StructType(
     [
         T.StructField("date_key", T.IntegerType()),
@@ -112,14 +114,20 @@ class RetailTables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def _feed(self, name: str) -> DataFrame:
+        """A table of sales rows; the session's shuffles are sized by it, as jobs aggregate all of its rows."""
+        rows = self._read(name)
+        widen_shuffles(self.spark, rows.count())
+        return rows
+
     @cached_property
     def sales(self) -> DataFrame:
-        return self._read("store_sales")
+        return self._feed("store_sales")
 
     @cached_property
     def next_year_sales(self) -> DataFrame:
         """The feed of the year that the report covers."""
-        return self._read("next_year_sales")
+        return self._feed("next_year_sales")
 
     @cached_property
     def stores(self) -> DataFrame:
