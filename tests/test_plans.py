@@ -104,6 +104,20 @@ def test_shuffles_grow_with_the_feed(spark, small_dir, narrow_partitions):
     assert narrow_partitions() == -(-rows // 50)
 
 
+def test_shuffles_grow_with_a_batch_and_what_is_stored(spark, tmp_path, narrow_partitions):
+    from weekcast.streaming.feed import DedupSink
+
+    sink = DedupSink(str(tmp_path / "rows"))
+    batch = spark.range(200).selectExpr("20180101 AS date_key", "id AS item_key", "1L AS store", "1D AS units", "timestamp'2018-01-02' AS loaded_at")
+    sink(batch.unionByName(batch), 0)
+    assert narrow_partitions() == 8
+    sink(batch, 1)
+    assert narrow_partitions() == 8
+    sink(batch.unionByName(batch), 2)
+    assert narrow_partitions() == 12
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 200
+
+
 def test_only_the_fit_runs_python(spark, small_dir):
     from weekcast.config import DEFAULT
     from weekcast.operators import model

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.functions.columns import utc_date
-from weekcast.session import path_exists, remove_own
+from weekcast.session import path_exists, remove_own, widen_shuffles
 from weekcast.sources.tables import SALES_SCHEMA
 
 FEED_COLUMNS = ["date_key", "item_key", "store", "units", "loaded_at"]
@@ -118,6 +118,7 @@ class PartialsSink:
         self.late_dir = late_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        widen_shuffles(batch.sparkSession, batch.count())
         parts = weekly_partials(batch, self.products, self.calendar, self.grace_days)
         parts.write.mode("overwrite").parquet(f"{self.table_dir}/batch_id={batch_id}")
         if self.late_dir is not None and self.grace_days is not None:
@@ -167,8 +168,9 @@ class DedupSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         distinct = batch.select(*FEED_COLUMNS).dropDuplicates(FEED_COLUMNS)
-        oldest = distinct.agg(F.min("loaded_at").alias("lo")).collect()[0]["lo"]
+        rows, oldest = batch.agg(F.count(F.lit(1)), F.min("loaded_at")).first()
         stored = _stored(spark, self.out_dir, STORED_FEED_SCHEMA)
+        widen_shuffles(spark, rows + (0 if stored is None else stored.count()))
         if stored is not None and oldest is not None:
             earlier = stored.filter((F.col("batch_id") != batch_id) & (F.col("loaded_at") >= F.lit(oldest)))
             earlier = earlier.select([F.col(c).alias(f"_e_{c}") for c in FEED_COLUMNS])
