@@ -88,6 +88,17 @@ def test_letter_vectors_take_a_byte_a_dimension():
     assert profiler._vectors.nbytes == len(profiler._vectors) * DIMENSIONS
 
 
+def test_letter_vectors_are_free_again_after_use():
+    import gc
+
+    from weekcast.llm.language import LanguageModel
+
+    model = LanguageModel(("en",), np.ones((1, DIMENSIONS), np.float32) / 32, 11)
+    assert model.predict("made up for the test")[0] == "en"
+    gc.collect()
+    assert not any(isinstance(x, Profiler) for x in gc.get_objects())
+
+
 def test_stream_decoder_joins_cut_characters(ranks):
     tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
     single = {token: rank for rank, token in tokens.items() if len(token) == 1}

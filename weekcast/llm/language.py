@@ -30,17 +30,19 @@ class Profiler:
 
     def __init__(self, seed: int = 11):
         self.seed = seed
-        self._letters: dict[int, np.ndarray] = {}
+        self._letters: dict[int, tuple[np.ndarray, ...]] = {}
         self._forget()
 
     def _forget(self) -> None:
         self._rows: dict[int, int] = {}
         self._vectors = np.empty((1024, DIMENSIONS), np.int8)
 
-    def _letter(self, code: int) -> np.ndarray:
+    def _letter(self, code: int) -> tuple[np.ndarray, ...]:
+        """A letter's vector, and the same rotated by one place and by two."""
         if code not in self._letters:
             signs = np.random.default_rng([self.seed, code]).integers(0, 2, DIMENSIONS)
-            self._letters[code] = (2 * signs - 1).astype(np.int8)
+            vector = (2 * signs - 1).astype(np.int8)
+            self._letters[code] = (vector, np.roll(vector, 1), np.roll(vector, 2))
         return self._letters[code]
 
     def _row(self, triple: int) -> int:
@@ -50,7 +52,7 @@ class Profiler:
             if row == len(self._vectors):
                 self._vectors = np.concatenate([self._vectors, np.empty_like(self._vectors)])
             first, second, third = triple >> 42, triple >> 21 & 0x1FFFFF, triple & 0x1FFFFF
-            self._vectors[row] = np.roll(self._letter(first), 2) * np.roll(self._letter(second), 1) * self._letter(third)
+            self._vectors[row] = self._letter(first)[2] * self._letter(second)[1] * self._letter(third)[0]
         return row
 
     def vector(self, text: str | None) -> np.ndarray | None:
@@ -75,13 +77,6 @@ class Profiler:
         return total
 
 
-_PROFILERS: dict[int, Profiler] = {}
-
-
-def _profiler(seed: int) -> Profiler:
-    return _PROFILERS.setdefault(seed, Profiler(seed))
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A unit vector for each learned language."""
@@ -90,9 +85,12 @@ class LanguageModel:
     vectors: np.ndarray
     seed: int
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and cosine (0 if negative); ``und`` and 0 for a text without letters."""
-        vector = _profiler(self.seed).vector(text)
+    def predict(self, text: str | None, profiler: Profiler | None = None) -> tuple[str, float]:
+        """Language and cosine (0 if negative); ``und`` and 0 for a text without letters.
+
+        ``profiler`` has the model's seed; one that is used for many texts remembers letter triples.
+        """
+        vector = (profiler or Profiler(self.seed)).vector(text)
         length = 0.0 if vector is None else float(np.linalg.norm(vector))
         if not length or not self.languages:
             return UNKNOWN, 0.0
@@ -109,9 +107,10 @@ def fit_languages(documents: DataFrame, rows: int = FIT_ROWS, seed: int = 11) ->
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
+        profiler = Profiler(seed)
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"], strict=True):
-                vector = _profiler(seed).vector(text.as_py())
+                vector = profiler.vector(text.as_py())
                 if vector is not None and vector.any():
                     total = sums.setdefault(lang.as_py(), np.zeros(DIMENSIONS))
                     total += vector / np.linalg.norm(vector)
@@ -140,10 +139,12 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")
-    def identify(texts: pa.Array) -> pa.Array:
-        found = [model.predict(text.as_py()) for text in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"]
-        )
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        profiler = Profiler(model.seed)  # its memory is free again when the task ends, while the worker lives on
+        for texts in batches:
+            found = [model.predict(text.as_py(), profiler) for text in texts]
+            yield pa.StructArray.from_arrays(
+                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"]
+            )
 
     return identify(text)
